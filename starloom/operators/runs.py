@@ -62,3 +62,30 @@ def collapse_runs(obs: DataFrame, keys: list[str], ts: str, tiebreak: str, state
         F.col(f"_lo.{ts}").alias("first_ts"), F.col(f"_lo.{tiebreak}").alias("first_tb"),
         F.col(f"_hi.{ts}").alias("last_ts"), F.col(f"_hi.{tiebreak}").alias("last_tb"),
         F.col("observations").cast("bigint").alias("observations"))
+
+
+def previous_values(obs: DataFrame, keys: list[str], ts: str, tiebreak: str, values: list[str],
+                    bucket_seconds: int = DAY_SECONDS, prefix: str = "prev_") -> DataFrame:
+    """Add ``prev_<value>`` columns: the values of the key's previous observation.
+
+    ``has_prev`` tells the first observation of each key apart from one whose
+    previous values are NULL. Like :func:`collapse_runs` this works in two
+    stages, so one key's observations are spread over its time buckets: a
+    ``lag`` inside each (key, bucket), then the last observation of the
+    previous non-empty bucket fills the first row of every bucket.
+    """
+    order = [F.col(ts), F.col(tiebreak)]
+    b = obs.withColumn("_b", F.floor(F.unix_seconds(F.col(ts)) / bucket_seconds))
+    w = Window.partitionBy(*keys, "_b").orderBy(*order)
+    inner = b.select("*", F.lag(F.struct(*[F.col(v) for v in values])).over(w).alias("_lag"),
+                     F.lag(F.lit(True)).over(w).alias("_in"))
+    last = (b.groupBy(*keys, "_b")
+            .agg(F.max_by(F.struct(*[F.col(v) for v in values]), F.struct(*order)).alias("_last")))
+    wb = Window.partitionBy(*keys).orderBy("_b")
+    carried = last.select(*keys, "_b", F.lag("_last").over(wb).alias("_carry"),
+                          F.lag(F.lit(True)).over(wb).alias("_cin"))
+    joined = inner.join(carried, [*keys, "_b"], "left") if keys else inner
+    prev = F.when(F.col("_in").isNotNull(), F.col("_lag")).otherwise(F.col("_carry"))
+    has_prev = F.col("_in").isNotNull() | F.col("_cin").isNotNull()
+    return joined.select(*obs.columns, *[prev.getField(v).alias(prefix + v) for v in values],
+                         has_prev.alias("has_prev"))

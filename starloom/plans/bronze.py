@@ -60,15 +60,19 @@ def build_clubs(club_info: DataFrame) -> DataFrame:
                  F.max("fetched_at").alias("last_fetched_at")))
 
 
-def build_players(player_details: DataFrame) -> DataFrame:
-    """One row per squad listing, with the club it is listed under."""
-    e = (player_details.select(*LINEAGE, F.explode("teams").alias("t"))
-         .select(*LINEAGE, F.col("t.id").alias("club_id"), F.col("t.name").alias("club_name"),
+def build_players(player_details: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per squad listing, with the club it is listed under.
+
+    ``extra`` names further document columns to carry (such as received_at).
+    """
+    lineage = [*LINEAGE, *extra]
+    e = (player_details.select(*lineage, F.explode("teams").alias("t"))
+         .select(*lineage, F.col("t.id").alias("club_id"), F.col("t.name").alias("club_name"),
                  F.explode("t.squad").alias("p")))
     return e.select(
         F.col("p.id").alias("player_id"), F.col("p.name").alias("player_name"),
         F.col("p.position").alias("position"), F.col("p.dateOfBirth").alias("date_of_birth"),
-        F.col("p.nationality").alias("nationality"), "club_id", "club_name", *LINEAGE)
+        F.col("p.nationality").alias("nationality"), "club_id", "club_name", *lineage)
 
 
 def build_scorers(scorers: DataFrame) -> DataFrame:

@@ -42,9 +42,9 @@ def build_clubs(bronze_clubs: DataFrame, as_of, label: str = PROVIDER_LABEL) ->
         F.lit(as_of).cast("timestamp").alias("ingestion_ts"), F.lit(label).alias("data_source"))
 
 
-def clean_players(bronze_players: DataFrame) -> DataFrame:
+def clean_players(bronze_players: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned squad listings with their record hash and document lineage."""
-    cleaned = bronze_players.select(
+    cleaned = bronze_players.select(*extra,
         "player_id", "club_id", normalize("player_name").alias("player_name"),
         clean_position("position").alias("position"),
         parse_loose_date("date_of_birth").alias("date_of_birth"),

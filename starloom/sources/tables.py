@@ -31,6 +31,8 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._versions: dict[str, int] = {}
+        self.properties: dict[str, object] = {}
+        self._staged: dict[str, int] = {}
         self._load_manifest()
 
     # -- manifest ---------------------------------------------------------
@@ -53,14 +55,17 @@ class TableStore:
                 text = "".join(iter(reader.readLine, None))
             finally:
                 stream.close()
-            self._versions = {k: int(v) for k, v in json.loads(text).items()}
+            data = json.loads(text)
+            self._versions = {k: int(v) for k, v in data["tables"].items()}
+            self.properties = dict(data.get("properties", {}))
 
     def _save_manifest(self) -> None:
         fs, path, jvm = self._fs()
         tmp = jvm.org.apache.hadoop.fs.Path(self._manifest_path() + ".tmp")
         out = fs.create(tmp, True)
         try:
-            out.write(bytearray(json.dumps(self._versions, sort_keys=True).encode("utf-8")))
+            body = {"tables": self._versions, "properties": self.properties}
+            out.write(bytearray(json.dumps(body, sort_keys=True).encode("utf-8")))
         finally:
             out.close()
         if fs.exists(path):
@@ -89,6 +94,28 @@ class TableStore:
         self._versions[name] = version
         self._save_manifest()
 
+    def stage(self, name: str, df: DataFrame) -> tuple[str, int]:
+        """Write a new version of a table without making it current yet."""
+        version = max(self._versions.get(name, 0), self._staged_max(name)) + 1
+        df.write.mode("errorifexists").parquet(f"{self.root}/{name}/v{version:05d}")
+        self._staged[name] = version
+        return name, version
+
+    def _staged_max(self, name: str) -> int:
+        return getattr(self, "_staged", {}).get(name, 0)
+
+    def commit(self, staged: list[tuple[str, int]], **properties) -> None:
+        """Make staged versions current and record properties in one manifest write.
+
+        Either every staged table of a step becomes current together with
+        its properties (for example the last load applied), or none does.
+        """
+        for name, version in staged:
+            self._versions[name] = version
+        self.properties.update(properties)
+        self._save_manifest()
+        self._staged = {}
+
     # -- sinks ------------------------------------------------------------
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
         """Replace all rows (and the schema) of a table; returns the stored table."""
