@@ -130,6 +130,31 @@ def scd2_merge(target: DataFrame, source: DataFrame, key: str, tracked: list[str
             .unionByName(keyed.select(*[F.col(c).cast(types[c]).alias(c) for c in dim_cols])))
 
 
+def match_changed_rows(target: DataFrame, source: DataFrame, key: str, tracked: list[str]) -> DataFrame:
+    """Current target rows whose source row (same key) differs on a tracked column."""
+    t, s = target.alias("t"), source.alias("s")
+    cond = ((F.col(f"t.{key}") == F.col(f"s.{key}")) & F.col("t.is_current")
+            & change_predicate(tracked))
+    return t.join(s, cond, "left_semi")
+
+
+def match_new_rows(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """Source rows with no current target row of the same key (NULL keys never match)."""
+    current = target.where(F.col("is_current")).select(key)
+    return source.join(current, source[key] == current[key], "left_anti")
+
+
+def patch_where(df: DataFrame, predicate, values: dict) -> DataFrame:
+    """Override column values on rows matching ``predicate``; false or NULL keeps the old value."""
+    return df.withColumns({c: F.when(predicate, v).otherwise(F.col(c)) for c, v in values.items()})
+
+
+def fill_nulls(df: DataFrame, columns: list[str], default=0) -> DataFrame:
+    """Replace NULL by ``default`` in the listed columns (keeping each column's type)."""
+    types = dict(df.dtypes)
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(default).cast(types[c])) for c in columns})
+
+
 def current_versions(dim: DataFrame) -> DataFrame:
     """Open versions of a Type 2 dimension."""
     return dim.where(F.col("is_current"))

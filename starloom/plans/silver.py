@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starloom.functions import (clean_position, clean_venue, normalize, parse_loose_date,
                                 record_hash, trim_spaces)
 from starloom.operators.dedupe import first_per_key
+from starloom.operators.scd import fill_nulls
 from starloom.plans import bronze
 from starloom.plans.common import PROVIDER_LABEL, SECOND_LOAD, scratch_store
 from starloom.sources.feeds import read_feed
@@ -105,11 +106,10 @@ def build_scorers(bronze_scorers: DataFrame, as_of) -> DataFrame:
         bronze_scorers, ["player_id"],
         [F.col("fetched_at").desc(), F.col("fetch_id").desc(),
          F.col("goals").desc_nulls_last(), F.col("club_id").asc_nulls_last()])
-    return latest.select(
+    return fill_nulls(latest.select(
         "player_id", "club_id", F.col("playedMatches").alias("total_matches_played"), "goals",
-        F.coalesce("assists", F.lit(0).cast("bigint")).alias("assists"),
-        F.coalesce("penalties", F.lit(0).cast("bigint")).alias("penalties"),
-        F.lit(as_of).cast("timestamp").alias("ingestion_ts"))
+        "assists", "penalties", F.lit(as_of).cast("timestamp").alias("ingestion_ts")),
+        ["assists", "penalties"], 0)
 
 
 # Silver table: (bronze table, builder, appends?)
