@@ -125,7 +125,9 @@ def scd2_merge(target: DataFrame, source: DataFrame, key: str, tracked: list[str
         now.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"),
         F.lit(True).alias("is_current"), now.alias("ingestion_ts"),
         F.lit(label).cast("string").alias("source"))
-    keyed = assign_surrogate_keys(stamped, sk, next_key(target, sk), materialize)
+    # Keys follow the business-key order, so they do not depend on partitioning.
+    ordered = stamped.orderBy(F.col(key).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tracked])
+    keyed = assign_surrogate_keys(ordered, sk, next_key(target, sk), materialize)
     return (passive.unionByName(updated)
             .unionByName(keyed.select(*[F.col(c).cast(types[c]).alias(c) for c in dim_cols])))
 

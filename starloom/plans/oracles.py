@@ -69,3 +69,439 @@ ORACLE_SQL = {
     "standings_arithmetic_check": STANDINGS_ARITHMETIC_SQL,
     "repeated_squad_listings": REPEATED_SQUAD_LISTINGS_SQL,
 }
+
+# -- shared fragments ----------------------------------------------------------
+
+# Text normalization (spaces-only trim, then lower-case) and loose date parsing.
+_NORM = "lower(trim({x}, ' '))"
+_DATE = ("CASE WHEN regexp_full_match(trim({x}, ' '), '[0-9]{{4}}(-[0-9]{{2}}(-[0-9]{{2}})?)?') "
+         "THEN try_cast(CASE length(trim({x}, ' ')) WHEN 4 THEN trim({x}, ' ') || '-01-01' "
+         "WHEN 7 THEN trim({x}, ' ') || '-01' ELSE trim({x}, ' ') END AS DATE) END")
+# Season end, the default load instant of standalone silver jobs.
+_AS_OF = "TIMESTAMPTZ '2025-07-01 00:00:00+00'"
+_LABEL = "'football-data.org'"
+
+
+def _norm(x: str) -> str:
+    return _NORM.format(x=x)
+
+
+def _date(x: str) -> str:
+    return _DATE.format(x=x)
+
+
+_CLEAN_PLAYERS = f"""
+bp AS ({BRONZE_PLAYERS_SQL}),
+cp AS (SELECT player_id, club_id, {_norm('player_name')} AS player_name,
+              replace({_norm('position')}, '-', ' ') AS position,
+              {_date('date_of_birth')} AS date_of_birth, {_norm('nationality')} AS player_nationality,
+              fetch_id, fetched_at FROM bp),
+hp AS (SELECT *, sha256(concat_ws('||', player_id, club_id, player_name, position,
+                                  CAST(date_of_birth AS VARCHAR), player_nationality)) AS record_hash FROM cp)
+"""
+
+_HISTORY = f"""
+WITH {_CLEAN_PLAYERS},
+st AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY player_id, fetch_id
+                              ORDER BY club_id ASC NULLS LAST, record_hash) AS rn
+                      FROM hp WHERE player_id IS NOT NULL) WHERE rn = 1),
+fl AS (SELECT *, CASE WHEN lag(fetch_id) OVER w IS NULL OR lag(record_hash) OVER w <> record_hash
+                      THEN 1 ELSE 0 END AS starts
+       FROM st WINDOW w AS (PARTITION BY player_id ORDER BY fetched_at, fetch_id)),
+vn AS (SELECT *, sum(starts) OVER (PARTITION BY player_id ORDER BY fetched_at, fetch_id
+                                   ROWS UNBOUNDED PRECEDING) AS version_no FROM fl),
+vs AS (SELECT player_id, CAST(version_no AS INTEGER) AS version_no,
+              first(club_id ORDER BY fetched_at, fetch_id) AS club_id,
+              first(player_name ORDER BY fetched_at, fetch_id) AS player_name,
+              first(position ORDER BY fetched_at, fetch_id) AS position,
+              first(date_of_birth ORDER BY fetched_at, fetch_id) AS date_of_birth,
+              first(player_nationality ORDER BY fetched_at, fetch_id) AS player_nationality,
+              first(record_hash ORDER BY fetched_at, fetch_id) AS record_hash,
+              min(fetched_at) AS valid_from, count(*) AS documents
+       FROM vn GROUP BY player_id, version_no),
+hist AS (SELECT player_id, version_no, club_id, player_name, position, date_of_birth, player_nationality,
+                record_hash, valid_from, lead(valid_from) OVER w AS valid_to,
+                lead(valid_from) OVER w IS NULL AS is_current, documents
+         FROM vs WINDOW w AS (PARTITION BY player_id ORDER BY version_no))
+"""
+
+PLAYER_HISTORY_SQL = _HISTORY + "SELECT * FROM hist"
+
+DIM_PLAYERS_AS_OF_SQL = _HISTORY + """
+SELECT player_id, version_no, club_id, player_name, position, date_of_birth, player_nationality, valid_from
+FROM hist WHERE valid_from <= TIMESTAMPTZ '2025-03-01 00:00:00+00'
+  AND (valid_to IS NULL OR valid_to > TIMESTAMPTZ '2025-03-01 00:00:00+00')
+"""
+
+PLAYER_TRANSFERS_SQL = _HISTORY + """
+SELECT player_id, from_club, to_club, seen_at, version_no FROM (
+  SELECT player_id, lag(club_id) OVER (PARTITION BY player_id ORDER BY version_no) AS from_club,
+         club_id AS to_club, valid_from AS seen_at, version_no FROM hist)
+WHERE from_club IS NOT NULL AND to_club IS NOT NULL AND from_club <> to_club
+"""
+
+PLAYER_CLUB_DAYS_SQL = _HISTORY + """
+, sp AS (SELECT *, CASE WHEN lag(version_no) OVER w IS NULL OR lag(club_id) OVER w IS DISTINCT FROM club_id
+                        THEN 1 ELSE 0 END AS starts,
+                (epoch_us(coalesce(valid_to, TIMESTAMPTZ '2025-07-01 00:00:00+00')) - epoch_us(valid_from))
+                  / 86400e6 AS days
+         FROM hist WINDOW w AS (PARTITION BY player_id ORDER BY version_no))
+SELECT player_id, club_id, sum(starts) AS spells, sum(days) AS days
+FROM sp WHERE club_id IS NOT NULL GROUP BY player_id, club_id
+"""
+
+RECORD_HASH_COLLISIONS_SQL = _HISTORY + """
+SELECT record_hash, count(DISTINCT (player_id, club_id, player_name, position, date_of_birth,
+                                    player_nationality)) AS states, count(*) AS versions
+FROM hist GROUP BY record_hash HAVING states >= 2
+"""
+
+SILVER_PLAYERS_SQL = f"""
+WITH {_CLEAN_PLAYERS},
+r AS (SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY fetched_at DESC, fetch_id DESC,
+                                   club_id ASC NULLS LAST, record_hash) AS rn FROM hp)
+SELECT player_id, club_id, player_name, position, date_of_birth, player_nationality,
+       {_AS_OF} AS valid_from, NULL::TIMESTAMPTZ AS valid_to, true AS is_current,
+       {_AS_OF} AS ingestion_ts, {_LABEL} AS source, record_hash
+FROM r WHERE rn = 1
+"""
+
+BRONZE_MANAGERS_SQL = """
+SELECT t.coach.id AS manager_id, t.id AS club_id, t.coach.name AS manager_name,
+       t.coach.dateOfBirth AS date_of_birth, t.coach.nationality AS nationality,
+       t.coach.contract.start AS contract_start_date, t.coach.contract."until" AS contract_end_date,
+       fetch_id, fetched_at
+FROM (SELECT fetch_id, fetched_at, unnest(teams) AS t FROM teams)
+"""
+
+SILVER_MANAGERS_SQL = f"""
+WITH bm AS ({BRONZE_MANAGERS_SQL}),
+cm AS (SELECT manager_id, club_id, {_norm('manager_name')} AS manager_name,
+              {_date('date_of_birth')} AS date_of_birth, {_norm('nationality')} AS manager_nationality,
+              {_date('contract_start_date')} AS contract_start_date,
+              {_date('contract_end_date')} AS contract_end_date, fetch_id, fetched_at FROM bm),
+hm AS (SELECT *, sha256(concat_ws('||', manager_id, manager_name, manager_nationality,
+                                  CAST(date_of_birth AS VARCHAR), CAST(contract_start_date AS VARCHAR),
+                                  CAST(contract_end_date AS VARCHAR), club_id)) AS record_hash FROM cm),
+r AS (SELECT *, row_number() OVER (PARTITION BY manager_id ORDER BY fetched_at DESC, fetch_id DESC,
+                                   club_id ASC NULLS LAST, record_hash) AS rn FROM hm)
+SELECT manager_id, club_id, manager_name, date_of_birth, manager_nationality, contract_start_date,
+       contract_end_date, {_AS_OF} AS valid_from, NULL::TIMESTAMPTZ AS valid_to, true AS is_current,
+       {_AS_OF} AS ingestion_ts, {_LABEL} AS source, record_hash
+FROM r WHERE rn = 1
+"""
+
+BRONZE_SCORERS_SQL = """
+SELECT s.team.id AS club_id, s.team.name AS football_club, s.playedMatches AS playedMatches,
+       s.goals AS goals, s.assists AS assists, s.penalties AS penalties, s.player.id AS player_id,
+       s.player.name AS player_name, s.player.section AS section, fetch_id, fetched_at
+FROM (SELECT fetch_id, fetched_at, unnest(scorers) AS s FROM scorers)
+"""
+
+SILVER_SCORERS_SQL = f"""
+WITH b AS ({BRONZE_SCORERS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY fetched_at DESC, fetch_id DESC,
+                                   goals DESC NULLS LAST, club_id ASC NULLS LAST) AS rn FROM b)
+SELECT player_id, club_id, playedMatches AS total_matches_played, goals, coalesce(assists, 0) AS assists,
+       coalesce(penalties, 0) AS penalties, {_AS_OF} AS ingestion_ts
+FROM r WHERE rn = 1
+"""
+
+BRONZE_SEASON_SQL = """
+SELECT season.id AS season_id, competition.name AS season_name, filters.season AS season,
+       season.startDate AS season_start_date, season.endDate AS season_end_date,
+       season.currentMatchday AS current_matchday, season.winner AS winner, fetch_id, fetched_at
+FROM teams
+"""
+
+BRONZE_TEAM_ROSTERS_SQL = """
+WITH l AS (SELECT t, unnest(t.squad) AS p FROM (SELECT unnest(teams) AS t FROM teams))
+SELECT t.id AS id, t.name AS name, t.shortName AS shortName, t.tla AS tla, t.crest AS crest,
+       t.founded AS founded, t.venue AS venue, t.address AS address, t.website AS website,
+       t.coach.name AS coach, t.coach.nationality AS nationality,
+       coalesce(list_sort(list(p.name) FILTER (WHERE p.name IS NOT NULL)), []::VARCHAR[]) AS players
+FROM l
+GROUP BY t.id, t.name, t.shortName, t.tla, t.crest, t.founded, t.venue, t.address, t.website,
+         t.coach.name, t.coach.nationality
+"""
+
+BRONZE_CLUBS_SQL = """
+WITH l AS (SELECT fetched_at, t, unnest(t.runningCompetitions) AS c
+           FROM (SELECT fetched_at, unnest(teams) AS t FROM club_info))
+SELECT t.id AS id, t.name AS name, t.shortName AS shortName, t.tla AS TLA, t.crest AS crest,
+       t.address AS address, t.website AS website, t.founded AS founded, t.clubColors AS clubColors,
+       t.venue AS venue,
+       coalesce(list_sort(list(DISTINCT c.name) FILTER (WHERE c.name IS NOT NULL)), []::VARCHAR[])
+         AS runningCompetitions,
+       max(fetched_at) AS last_fetched_at
+FROM l
+GROUP BY t.id, t.name, t.shortName, t.tla, t.crest, t.address, t.website, t.founded, t.clubColors, t.venue
+"""
+
+SILVER_CLUBS_SQL = f"""
+WITH b AS ({BRONZE_CLUBS_SQL})
+SELECT id AS club_id, {_norm('shortName')} AS football_club, trim(TLA, ' ') AS club_abbreviation,
+       trim(crest, ' ') AS club_logo, {_norm('address')} AS club_address,
+       trim(website, ' ') AS club_website, founded,
+       regexp_replace({_norm('venue')}, '[''-]', '', 'g') AS venue, last_fetched_at,
+       {_AS_OF} AS ingestion_ts, {_LABEL} AS data_source
+FROM b
+"""
+
+_LATEST = """
+{name}_docs AS (SELECT DISTINCT ON (fetch_id) * FROM {feed} WHERE competition.id IS NOT NULL),
+{name}_latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY competition.id
+                                        ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+                                 FROM {name}_docs) WHERE rn = 1)
+"""
+
+LATEST_STANDINGS_SQL = "WITH " + _LATEST.format(name="s", feed="standings") + """,
+tabs AS (SELECT competition.id AS competition_id, fetch_id, fetched_at, unnest(standings) AS st FROM s_latest),
+ent AS (SELECT competition_id, fetch_id, fetched_at, st."group" AS group_name, unnest(st."table") AS e
+        FROM tabs WHERE st.type = 'TOTAL')
+SELECT competition_id, fetch_id, fetched_at, group_name, e.position AS position, e.team.id AS team_id,
+       lower(trim(e.team.shortName, ' ')) AS short_name, e.playedGames AS played_games, e.won AS won,
+       e.draw AS draw, e.lost AS lost, e.points AS points, e.goalsFor AS goals_for,
+       e.goalsAgainst AS goals_against, e.goalDifference AS goal_difference
+FROM ent
+"""
+
+TOP_SCORERS_LATEST_SQL = "WITH " + _LATEST.format(name="c", feed="scorers") + """,
+ent AS (SELECT competition.id AS competition_id, unnest(scorers) AS s FROM c_latest),
+rk AS (SELECT *, row_number() OVER (PARTITION BY competition_id ORDER BY s.goals DESC,
+                  s.playedMatches ASC NULLS LAST, s.player.id ASC NULLS LAST) AS rank
+       FROM ent WHERE s.goals IS NOT NULL)
+SELECT competition_id, CAST(rank AS INTEGER) AS rank, s.player.id AS player_id,
+       lower(trim(s.player.name, ' ')) AS player_name, s.team.id AS club_id, s.goals AS goals,
+       coalesce(s.assists, 0) AS assists, s.playedMatches AS played_matches
+FROM rk WHERE rank <= 10
+"""
+
+_ENTRIES = """
+sd AS (SELECT DISTINCT ON (fetch_id) * FROM standings),
+tb AS (SELECT competition.id AS competition_id, fetch_id, fetched_at, unnest(standings) AS st FROM sd),
+en AS (SELECT competition_id, fetch_id, fetched_at, st.type AS table_type, st."group" AS group_name,
+              unnest(st."table") AS e FROM tb)
+"""
+
+LEAGUE_POSITION_MOVEMENT_SQL = "WITH " + _ENTRIES + """,
+x AS (SELECT competition_id, e.team.id AS team_id, fetch_id, fetched_at, e.position AS position FROM en
+      WHERE table_type = 'TOTAL' AND group_name IS NULL AND e.team.id IS NOT NULL
+        AND competition_id IS NOT NULL)
+SELECT competition_id, team_id, fetch_id, fetched_at, position, lag(position) OVER w AS prev_position,
+       lag(position) OVER w - position AS moved
+FROM x WINDOW w AS (PARTITION BY competition_id, team_id ORDER BY fetched_at, fetch_id)
+"""
+
+STANDINGS_RANK_RECHECK_SQL = "WITH " + _ENTRIES + """,
+r AS (SELECT fetch_id, group_name, e.team.id AS team_id, e.position AS position,
+             row_number() OVER (PARTITION BY fetch_id, group_name ORDER BY e.points DESC NULLS LAST,
+               e.goalsFor - e.goalsAgainst DESC NULLS LAST, e.goalsFor DESC NULLS LAST,
+               e.team.id ASC NULLS LAST) AS computed_position
+      FROM en WHERE table_type = 'TOTAL')
+SELECT * FROM r WHERE position IS NULL OR position <> computed_position
+"""
+
+HOME_AWAY_CONSISTENCY_SQL = "WITH " + _ENTRIES + """,
+x AS (SELECT fetch_id, table_type, e.team.id AS team_id, e FROM en
+      WHERE group_name IS NULL AND e.team.id IS NOT NULL AND table_type IN ('TOTAL', 'HOME', 'AWAY'))
+SELECT a.fetch_id, a.team_id, a.e.points AS points_total, h.e.points AS points_home,
+       w.e.points AS points_away,
+       (a.e.won = h.e.won + w.e.won) AND (a.e.draw = h.e.draw + w.e.draw)
+       AND (a.e.lost = h.e.lost + w.e.lost) AND (a.e.goalsFor = h.e.goalsFor + w.e.goalsFor)
+       AND (a.e.goalsAgainst = h.e.goalsAgainst + w.e.goalsAgainst)
+       AND (a.e.points = h.e.points + w.e.points) AS consistent
+FROM x a JOIN x h ON h.fetch_id = a.fetch_id AND h.team_id = a.team_id AND h.table_type = 'HOME'
+         JOIN x w ON w.fetch_id = a.fetch_id AND w.team_id = a.team_id AND w.table_type = 'AWAY'
+WHERE a.table_type = 'TOTAL'
+"""
+
+SEASON_PROGRESS_SQL = """
+WITH d AS (SELECT DISTINCT ON (fetch_id) * FROM teams WHERE season.id IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY season.id ORDER BY fetched_at DESC, fetch_id DESC) AS rn,
+             row_number() OVER (PARTITION BY season.id ORDER BY season.winner IS NULL,
+                                fetched_at DESC, fetch_id DESC) AS wn
+      FROM d)
+SELECT season.id AS season_id, max(CASE WHEN rn = 1 THEN competition.id END) AS competition_id,
+       count(*) AS documents, min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch,
+       max(season.currentMatchday) AS max_matchday,
+       max(CASE WHEN wn = 1 THEN season.winner END) AS winner
+FROM r GROUP BY season.id
+"""
+
+CLUB_COMPETITIONS_SQL = """
+WITH l AS (SELECT fetch_id, fetched_at, unnest(teams) AS t FROM club_info),
+k AS (SELECT t.id AS club_id, fetch_id, fetched_at, t.runningCompetitions AS rc FROM l WHERE t.id IS NOT NULL),
+best AS (SELECT club_id, fetch_id FROM (SELECT club_id, fetch_id, row_number() OVER (PARTITION BY club_id
+                 ORDER BY fetched_at DESC, fetch_id DESC) AS rn FROM k) WHERE rn = 1),
+ids AS (SELECT club_id, c.id AS cid FROM (SELECT k.club_id, unnest(k.rc) AS c FROM k
+        JOIN best ON best.club_id = k.club_id AND best.fetch_id = k.fetch_id))
+SELECT b.club_id, count(DISTINCT i.cid) AS competitions,
+       coalesce(list_sort(list(DISTINCT i.cid) FILTER (WHERE i.cid IS NOT NULL)), []::BIGINT[]) AS competition_ids
+FROM best b LEFT JOIN ids i ON i.club_id = b.club_id GROUP BY b.club_id
+"""
+
+MANAGER_TENURES_SQL = """
+WITH d AS (SELECT DISTINCT ON (fetch_id) * FROM teams),
+l AS (SELECT fetch_id, fetched_at, unnest(teams) AS t, generate_subscripts(teams, 1) AS pos FROM d),
+x AS (SELECT t.id AS club_id, fetched_at, fetch_id, pos, t.coach.id AS mid,
+             lower(trim(t.coach.name, ' ')) AS mname FROM l WHERE t.id IS NOT NULL),
+y AS (SELECT *, CASE WHEN lag(pos) OVER w IS NULL OR lag(mid) OVER w IS DISTINCT FROM mid THEN 1 ELSE 0 END AS st
+      FROM x WINDOW w AS (PARTITION BY club_id ORDER BY fetched_at, fetch_id, pos)),
+z AS (SELECT *, sum(st) OVER (PARTITION BY club_id ORDER BY fetched_at, fetch_id, pos
+                              ROWS UNBOUNDED PRECEDING) AS run FROM y)
+SELECT club_id, first(mid ORDER BY fetched_at, fetch_id, pos) AS manager_id,
+       first(mname ORDER BY fetched_at, fetch_id, pos) AS manager_name, min(fetched_at) AS first_seen,
+       max(fetched_at) AS last_seen, count(*) AS documents
+FROM z GROUP BY club_id, run
+"""
+
+SQUAD_ROSTER_CHANGES_SQL = """
+WITH d AS (SELECT DISTINCT ON (fetch_id) * FROM player_details),
+l AS (SELECT fetch_id, fetched_at, unnest(teams) AS t FROM d),
+docs AS (SELECT DISTINCT t.id AS club_id, fetch_id, fetched_at FROM l WHERE t.id IS NOT NULL),
+mem AS (SELECT DISTINCT club_id, fetch_id, p.id AS pid
+        FROM (SELECT t.id AS club_id, fetch_id, unnest(t.squad) AS p FROM l WHERE t.id IS NOT NULL)
+        WHERE p.id IS NOT NULL),
+seq AS (SELECT *, lag(fetch_id) OVER (PARTITION BY club_id ORDER BY fetched_at, fetch_id) AS prev FROM docs),
+added AS (SELECT s.club_id, s.fetch_id, count(*) AS n FROM seq s
+          JOIN mem m ON m.club_id = s.club_id AND m.fetch_id = s.fetch_id
+          WHERE s.prev IS NOT NULL AND NOT EXISTS (SELECT 1 FROM mem q WHERE q.club_id = s.club_id
+                AND q.fetch_id = s.prev AND q.pid = m.pid)
+          GROUP BY s.club_id, s.fetch_id),
+removed AS (SELECT s.club_id, s.fetch_id, count(*) AS n FROM seq s
+            JOIN mem m ON m.club_id = s.club_id AND m.fetch_id = s.prev
+            WHERE NOT EXISTS (SELECT 1 FROM mem q WHERE q.club_id = s.club_id
+                  AND q.fetch_id = s.fetch_id AND q.pid = m.pid)
+            GROUP BY s.club_id, s.fetch_id)
+SELECT s.club_id, s.fetch_id, s.fetched_at, coalesce(a.n, 0) AS added, coalesce(r.n, 0) AS removed
+FROM seq s LEFT JOIN added a ON a.club_id = s.club_id AND a.fetch_id = s.fetch_id
+LEFT JOIN removed r ON r.club_id = s.club_id AND r.fetch_id = s.fetch_id
+WHERE s.prev IS NOT NULL AND (coalesce(a.n, 0) > 0 OR coalesce(r.n, 0) > 0)
+"""
+
+_DOCUMENTS = """
+rows_all AS (
+  SELECT 'standings' AS feed, fetch_id, fetched_at, received_at, competition.id AS competition_id FROM standings
+  UNION ALL SELECT 'teams', fetch_id, fetched_at, received_at, competition.id FROM teams
+  UNION ALL SELECT 'club_info', fetch_id, fetched_at, received_at, competition.id FROM club_info
+  UNION ALL SELECT 'player_details', fetch_id, fetched_at, received_at, competition.id FROM player_details
+  UNION ALL SELECT 'scorers', fetch_id, fetched_at, received_at, competition.id FROM scorers),
+docs AS (SELECT DISTINCT feed, fetch_id, fetched_at, received_at, competition_id FROM rows_all)
+"""
+
+LATE_DOCUMENT_REPORT_SQL = "WITH " + _DOCUMENTS + """,
+late AS (SELECT * FROM docs WHERE epoch_us(received_at) - epoch_us(fetched_at) > 86400000000)
+SELECT l.feed, l.fetch_id, l.competition_id, l.fetched_at, l.received_at,
+       (epoch_us(l.received_at) - epoch_us(l.fetched_at)) / 3600e6 AS delay_hours,
+       (SELECT count(*) FROM docs d WHERE d.feed = l.feed AND d.competition_id = l.competition_id
+          AND d.fetched_at > l.fetched_at AND d.received_at < l.received_at) AS overtaken
+FROM late l
+"""
+
+POLL_COVERAGE_SQL = "WITH " + _DOCUMENTS + """,
+kd AS (SELECT * FROM docs WHERE competition_id IS NOT NULL),
+o AS (SELECT *, CASE WHEN lag(fetched_at) OVER w IS NULL
+                       OR epoch_us(fetched_at) - epoch_us(lag(fetched_at) OVER w) > 300000000
+                     THEN 1 ELSE 0 END AS s
+      FROM kd WINDOW w AS (PARTITION BY competition_id ORDER BY fetched_at)),
+p AS (SELECT *, sum(s) OVER (PARTITION BY competition_id ORDER BY fetched_at
+                             ROWS UNBOUNDED PRECEDING) AS poll FROM o),
+polls AS (SELECT competition_id, count(DISTINCT poll) AS polls FROM p GROUP BY competition_id),
+feeds AS (SELECT unnest(['standings', 'teams', 'club_info', 'player_details', 'scorers']) AS feed),
+cov AS (SELECT competition_id, feed, count(*) AS documents, count(DISTINCT poll) AS covered
+        FROM p GROUP BY competition_id, feed)
+SELECT polls.competition_id, feeds.feed, polls.polls, coalesce(cov.documents, 0) AS documents,
+       polls.polls - coalesce(cov.covered, 0) AS missed
+FROM polls CROSS JOIN feeds
+LEFT JOIN cov ON cov.competition_id = polls.competition_id AND cov.feed = feeds.feed
+"""
+
+FEED_INGEST_VALIDATION_SQL = " UNION ALL ".join(f"""
+SELECT '{feed}' AS feed, fetch_id, any_value(fetched_at) AS fetched_at,
+       any_value(competition.id) AS competition_id, count(*) AS copies,
+       CASE WHEN bool_or(competition IS NULL OR competition.id IS NULL) OR bool_or({arr} IS NULL)
+            THEN 'quarantined' ELSE 'ok' END AS status,
+       CASE WHEN bool_or(competition IS NULL OR competition.id IS NULL) THEN 'no_competition'
+            WHEN bool_or({arr} IS NULL) THEN 'no_payload' END AS reason
+FROM {feed} GROUP BY fetch_id""" for feed, arr in (
+    ("standings", "standings"), ("teams", "teams"), ("club_info", "teams"),
+    ("player_details", "teams"), ("scorers", "scorers")))
+
+DOCUMENT_AUDIT_SAMPLE_SQL = """
+WITH d AS (SELECT DISTINCT ON (fetch_id) * FROM player_details
+           WHERE substr(sha256(CAST(fetch_id AS VARCHAR)), 1, 1) = '0')
+SELECT p.id AS player_id, p.name AS player_name, p.position AS position, p.dateOfBirth AS date_of_birth,
+       p.nationality AS nationality, club_id, club_name, fetch_id, fetched_at
+FROM (SELECT fetch_id, fetched_at, t.id AS club_id, t.name AS club_name, unnest(t.squad) AS p
+      FROM (SELECT fetch_id, fetched_at, unnest(teams) AS t FROM d))
+"""
+
+MALFORMED_DATES_SQL = f"""
+WITH bp AS ({BRONZE_PLAYERS_SQL}), bm AS ({BRONZE_MANAGERS_SQL}),
+v AS (SELECT 'player_birth' AS field, date_of_birth AS raw_value, player_id AS person FROM bp
+      UNION ALL SELECT 'manager_birth', date_of_birth, manager_id FROM bm
+      UNION ALL SELECT 'contract_start', contract_start_date, manager_id FROM bm
+      UNION ALL SELECT 'contract_end', contract_end_date, manager_id FROM bm)
+SELECT field, raw_value, count(*) AS rows, count(DISTINCT person) AS people
+FROM v WHERE raw_value IS NOT NULL AND {_date('raw_value')} IS NULL
+GROUP BY field, raw_value
+"""
+
+CLUB_NAME_VARIANTS_SQL = """
+WITH n AS (
+  SELECT e.team.id AS club_id, e.team.name AS name
+    FROM (SELECT unnest(st."table") AS e FROM (SELECT unnest(standings) AS st FROM standings))
+  UNION ALL SELECT s.team.id, s.team.name FROM (SELECT unnest(scorers) AS s FROM scorers)
+  UNION ALL SELECT t.id, t.name FROM (SELECT unnest(teams) AS t FROM teams)
+  UNION ALL SELECT t.id, t.name FROM (SELECT unnest(teams) AS t FROM club_info)
+  UNION ALL SELECT t.id, t.name FROM (SELECT unnest(teams) AS t FROM player_details)),
+k AS (SELECT DISTINCT club_id, name,
+             regexp_replace(regexp_replace(lower(trim(name, ' ')), '\\s+fc$', ''), '[&-]', '', 'g') AS clean
+      FROM n WHERE club_id IS NOT NULL AND name IS NOT NULL)
+SELECT club_id, count(DISTINCT name) AS raw_variants, count(DISTINCT clean) AS clean_variants,
+       list_sort(list(DISTINCT clean)) AS clean_names
+FROM k GROUP BY club_id
+"""
+
+NATIONALITY_MIX_SQL = "WITH " + _LATEST.format(name="p", feed="player_details") + """,
+l AS (SELECT competition_id, p.id AS pid, lower(trim(p.nationality, ' ')) AS nationality
+      FROM (SELECT competition.id AS competition_id, unnest(t.squad) AS p
+            FROM (SELECT competition, unnest(teams) AS t FROM p_latest)) WHERE p.id IS NOT NULL),
+tot AS (SELECT competition_id, count(DISTINCT pid) AS n FROM l GROUP BY competition_id)
+SELECT l.competition_id, nationality, count(DISTINCT pid) AS players, count(DISTINCT pid) / any_value(tot.n) AS share
+FROM l JOIN tot ON tot.competition_id = l.competition_id GROUP BY l.competition_id, nationality
+"""
+
+ORACLE_SQL.update({
+    "bronze_managers": BRONZE_MANAGERS_SQL,
+    "bronze_scorers": BRONZE_SCORERS_SQL,
+    "bronze_season": BRONZE_SEASON_SQL,
+    "bronze_team_rosters": BRONZE_TEAM_ROSTERS_SQL,
+    "bronze_clubs": BRONZE_CLUBS_SQL,
+    "silver_clubs": SILVER_CLUBS_SQL,
+    "silver_players": SILVER_PLAYERS_SQL,
+    "silver_managers": SILVER_MANAGERS_SQL,
+    "silver_scorers": SILVER_SCORERS_SQL,
+    "player_history_by_fetch_time": PLAYER_HISTORY_SQL,
+    "dim_players_as_of": DIM_PLAYERS_AS_OF_SQL,
+    "player_transfers": PLAYER_TRANSFERS_SQL,
+    "player_club_days": PLAYER_CLUB_DAYS_SQL,
+    "record_hash_collisions": RECORD_HASH_COLLISIONS_SQL,
+    "latest_standings": LATEST_STANDINGS_SQL,
+    "top_scorers_latest": TOP_SCORERS_LATEST_SQL,
+    "league_position_movement": LEAGUE_POSITION_MOVEMENT_SQL,
+    "standings_rank_recheck": STANDINGS_RANK_RECHECK_SQL,
+    "home_away_consistency": HOME_AWAY_CONSISTENCY_SQL,
+    "season_progress": SEASON_PROGRESS_SQL,
+    "club_competitions": CLUB_COMPETITIONS_SQL,
+    "manager_tenures": MANAGER_TENURES_SQL,
+    "squad_roster_changes": SQUAD_ROSTER_CHANGES_SQL,
+    "late_document_report": LATE_DOCUMENT_REPORT_SQL,
+    "poll_coverage": POLL_COVERAGE_SQL,
+    "feed_ingest_validation": FEED_INGEST_VALIDATION_SQL,
+    "document_audit_sample": DOCUMENT_AUDIT_SAMPLE_SQL,
+    "malformed_dates": MALFORMED_DATES_SQL,
+    "club_name_variants": CLUB_NAME_VARIANTS_SQL,
+    "nationality_mix": NATIONALITY_MIX_SQL,
+})
