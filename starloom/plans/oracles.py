@@ -505,3 +505,138 @@ ORACLE_SQL.update({
     "club_name_variants": CLUB_NAME_VARIANTS_SQL,
     "nationality_mix": NATIONALITY_MIX_SQL,
 })
+
+# -- gold layer: the two-load scenario -------------------------------------------
+
+_T1 = "TIMESTAMPTZ '2025-01-01 00:00:00+00'"
+_T2 = "TIMESTAMPTZ '2025-07-01 00:00:00+00'"
+
+
+def _type2_two_loads(clean: str, key: str, tracked: list[str], columns: list[str], sk: str,
+                     label: str, ints: list[str]) -> str:
+    """Two Type 2 loads (T1 over rows fetched before T1, T2 over all rows), keys in key order."""
+    differs = " OR ".join(f"v1.{c} IS DISTINCT FROM s2.{c}" for c in tracked)
+    cols = ", ".join(f"CAST({c} AS INTEGER) AS {c}" if c in ints else c for c in columns)
+    order = "ORDER BY fetched_at DESC, fetch_id DESC, club_id ASC NULLS LAST, record_hash"
+    return f"""
+WITH {clean},
+s1 AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {key} {order}) AS rn
+                                   FROM src WHERE fetched_at < {_T1}) WHERE rn = 1),
+s2 AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {key} {order}) AS rn
+                                   FROM src) WHERE rn = 1),
+v1 AS (SELECT row_number() OVER (ORDER BY {key} NULLS FIRST) AS {sk}, * FROM s1),
+chg AS (SELECT v1.{key} FROM v1 JOIN s2 ON s2.{key} = v1.{key} WHERE {differs}),
+opened AS (SELECT * FROM s2 WHERE {key} IS NULL
+           OR {key} NOT IN (SELECT {key} FROM v1 WHERE {key} IS NOT NULL)
+           OR {key} IN (SELECT {key} FROM chg)),
+v2 AS (SELECT (SELECT count(*) FROM v1) + row_number() OVER (ORDER BY {key} NULLS FIRST) AS {sk}, *
+       FROM opened),
+first_load AS (SELECT v1.*, v1.{key} IN (SELECT {key} FROM chg) AS changed FROM v1)
+SELECT {sk}, {cols}, {_T1} AS valid_from, CASE WHEN changed THEN {_T2} END AS valid_to,
+       NOT coalesce(changed, false) AS is_current, CASE WHEN changed THEN {_T2} ELSE {_T1} END AS ingestion_ts,
+       '{label}' AS source, record_hash
+FROM first_load
+UNION ALL
+SELECT {sk}, {cols}, {_T2}, NULL, true, {_T2}, '{label}', record_hash FROM v2
+"""
+
+
+_PLAYER_SOURCE = _CLEAN_PLAYERS + ", src AS (SELECT * FROM hp)"
+_MANAGER_SOURCE = f"""
+bm AS ({BRONZE_MANAGERS_SQL}),
+cm AS (SELECT manager_id, club_id, {_norm('manager_name')} AS manager_name,
+              {_date('date_of_birth')} AS date_of_birth, {_norm('nationality')} AS manager_nationality,
+              {_date('contract_start_date')} AS contract_start_date,
+              {_date('contract_end_date')} AS contract_end_date, fetch_id, fetched_at FROM bm),
+src AS (SELECT *, sha256(concat_ws('||', manager_id, manager_name, manager_nationality,
+                                   CAST(date_of_birth AS VARCHAR), CAST(contract_start_date AS VARCHAR),
+                                   CAST(contract_end_date AS VARCHAR), club_id)) AS record_hash FROM cm)
+"""
+
+GOLD_DIM_PLAYERS_SQL = _type2_two_loads(
+    _PLAYER_SOURCE, "player_id",
+    ["club_id", "player_name", "position", "date_of_birth", "player_nationality", "record_hash"],
+    ["player_id", "club_id", "player_name", "position", "date_of_birth", "player_nationality"],
+    "player_sk", "silver_players", ["player_id", "club_id"])
+
+GOLD_DIM_MANAGERS_SQL = _type2_two_loads(
+    _MANAGER_SOURCE, "manager_id",
+    ["club_id", "manager_name", "date_of_birth", "manager_nationality", "contract_start_date",
+     "contract_end_date", "record_hash"],
+    ["manager_id", "club_id", "manager_name", "date_of_birth", "manager_nationality",
+     "contract_start_date", "contract_end_date"],
+    "manager_sk", "silver_managers", ["manager_id", "club_id"])
+
+GOLD_FACT_SCORERS_SQL = f"""
+WITH dim AS ({GOLD_DIM_PLAYERS_SQL}), sc AS ({SILVER_SCORERS_SQL})
+SELECT dim.player_sk, sc.player_id, sc.club_id, sc.total_matches_played, sc.goals, sc.assists,
+       sc.penalties, {_T2} AS updated_at
+FROM sc JOIN dim ON dim.player_id = sc.player_id
+"""
+
+FACT_SCORERS_CURRENT_ONLY_SQL = f"""
+WITH dim AS ({GOLD_DIM_PLAYERS_SQL}), sc AS ({SILVER_SCORERS_SQL})
+SELECT dim.player_sk, sc.player_id, sc.club_id, dim.club_id AS dim_club_id, dim.player_name,
+       sc.total_matches_played, sc.goals, sc.assists, sc.penalties, {_T2} AS updated_at
+FROM sc JOIN dim ON dim.player_id = sc.player_id AND dim.is_current
+"""
+
+CURRENT_SQUADS_SQL = f"""
+WITH dim AS ({GOLD_DIM_PLAYERS_SQL})
+SELECT club_id, count(*) AS players, count(DISTINCT player_id) AS distinct_players,
+       coalesce(list_sort(list(player_name) FILTER (WHERE player_name IS NOT NULL)), []::VARCHAR[]) AS names
+FROM dim WHERE is_current AND club_id IS NOT NULL GROUP BY club_id
+"""
+
+CONTRACTS_EXPIRING_SQL = f"""
+WITH dim AS ({GOLD_DIM_MANAGERS_SQL})
+SELECT manager_id, club_id, manager_name, contract_end_date,
+       CAST(contract_end_date - DATE '2025-07-01' AS INTEGER) AS days_left
+FROM dim WHERE is_current AND contract_end_date BETWEEN DATE '2025-07-01' AND DATE '2025-12-31'
+"""
+
+STANDINGS_FACT_FANOUT_SQL = f"""
+WITH pd AS ({GOLD_DIM_PLAYERS_SQL}), md AS ({GOLD_DIM_MANAGERS_SQL}), st AS ({SILVER_STANDINGS_SQL}),
+s AS (SELECT club_id, count(*) AS n FROM st WHERE club_id IS NOT NULL GROUP BY club_id),
+m AS (SELECT club_id, count(*) AS n FROM md WHERE club_id IS NOT NULL GROUP BY club_id),
+p AS (SELECT club_id, count(*) AS n FROM pd WHERE club_id IS NOT NULL GROUP BY club_id)
+SELECT s.club_id, s.n AS standings_rows, coalesce(m.n, 0) AS manager_versions,
+       coalesce(p.n, 0) AS player_versions, s.n * coalesce(m.n, 0) * coalesce(p.n, 0) AS fact_rows
+FROM s LEFT JOIN m ON m.club_id = s.club_id LEFT JOIN p ON p.club_id = s.club_id
+"""
+
+_CLUB_SOURCE = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY club_id ORDER BY last_fetched_at DESC NULLS LAST,
+                               football_club ASC NULLS FIRST, venue ASC NULLS FIRST) AS rn
+  FROM ({silver})) WHERE rn = 1
+"""
+
+GOLD_DIM_CLUBS_SQL = f"""
+WITH c1 AS ({_CLUB_SOURCE.format(silver=SILVER_CLUBS_SQL.replace('FROM club_info', f'FROM club_info WHERE fetched_at < {_T1}'))}),
+c2 AS ({_CLUB_SOURCE.format(silver=SILVER_CLUBS_SQL)}),
+d1 AS (SELECT CAST(club_id AS VARCHAR) AS club_id, football_club, club_abbreviation, club_logo, club_address,
+              club_website, CAST(founded AS INTEGER) AS founded, venue, data_source,
+              {_T1} AS created_at, NULL::TIMESTAMPTZ AS updated_at FROM c1),
+s2 AS (SELECT CAST(club_id AS VARCHAR) AS club_id, football_club, club_abbreviation, club_logo, club_address,
+              club_website, CAST(founded AS INTEGER) AS founded, venue, data_source FROM c2)
+SELECT d1.club_id, s2.football_club, s2.club_abbreviation, s2.club_logo, s2.club_address, s2.club_website,
+       s2.founded, s2.venue, s2.data_source, d1.created_at, {_T2} AS updated_at
+FROM d1 JOIN s2 ON s2.club_id = d1.club_id
+UNION ALL
+SELECT * FROM d1 WHERE club_id IS NULL OR club_id NOT IN (SELECT club_id FROM s2 WHERE club_id IS NOT NULL)
+UNION ALL
+SELECT s2.*, {_T2}, NULL FROM s2
+WHERE club_id IS NULL OR club_id NOT IN (SELECT club_id FROM d1 WHERE club_id IS NOT NULL)
+"""
+
+ORACLE_SQL.update({
+    "gold_dim_players": GOLD_DIM_PLAYERS_SQL,
+    "gold_dim_managers": GOLD_DIM_MANAGERS_SQL,
+    "gold_fact_scorers": GOLD_FACT_SCORERS_SQL,
+    "fact_scorers_current_only": FACT_SCORERS_CURRENT_ONLY_SQL,
+    "current_squads": CURRENT_SQUADS_SQL,
+    "contracts_expiring": CONTRACTS_EXPIRING_SQL,
+    "standings_fact_fanout": STANDINGS_FACT_FANOUT_SQL,
+    "gold_dim_clubs": GOLD_DIM_CLUBS_SQL,
+})

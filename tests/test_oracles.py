@@ -1,39 +1,53 @@
 """Spark queries compared with DuckDB statements of the same result."""
 
+import datetime
+import decimal
 import os
 
 import duckdb
 import pytest
 
-from starloom.plans import analytics, bronze, quality, silver
+from starloom.plans import (analytics, bronze, gold, history, landing, quality, reports, silver)
 from starloom.plans.oracles import ORACLE_SQL
 from starloom.sources.feeds import FEEDS
 
-QUERIES = {
-    "bronze_standings": bronze.bronze_standings,
-    "bronze_players": bronze.bronze_players,
-    "silver_standings": silver.silver_standings,
-    "standings_arithmetic_check": analytics.standings_arithmetic_check,
-    "repeated_squad_listings": quality.repeated_squad_listings,
-}
+MODULES = (bronze, silver, gold, analytics, history, landing, quality, reports)
 
 
-def normalize(rows):
-    return sorted(tuple("" if v is None else str(v) for v in r) for r in rows)
+def query(name):
+    for module in MODULES:
+        fn = getattr(module, name, None)
+        if callable(fn):
+            return fn
+    raise LookupError(name)
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_duckdb(spark, data_root, name):
+def as_text(v):
+    if v is None:
+        return ""
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v.isoformat(sep=" ")
+    if isinstance(v, (float, decimal.Decimal)):
+        return f"{float(v):.9g}"
+    if isinstance(v, (list, tuple)):
+        return "[" + ",".join(as_text(x) for x in v) + "]"
+    return str(v)
+
+
+@pytest.fixture(scope="module")
+def duck(data_root):
     folder = os.path.join(data_root, "sf0.001")
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for feed in FEEDS:
         con.execute(f"CREATE VIEW {feed} AS SELECT * FROM read_parquet('{folder}/{feed}.parquet')")
-    expected = con.execute(ORACLE_SQL[name]).fetchall()
-    got = QUERIES[name](spark, folder)
-    rows = [tuple(r) for r in got.collect()]
-    as_text = [tuple(v.replace(tzinfo=None).isoformat(sep=" ") if hasattr(v, "isoformat") and hasattr(v, "hour") else v
-                     for v in r) for r in rows]
-    exp_text = [tuple(v.replace(tzinfo=None).isoformat(sep=" ") if hasattr(v, "isoformat") and hasattr(v, "hour") else v
-                      for v in r) for r in expected]
-    assert normalize(as_text) == normalize(exp_text)
+    return con
+
+
+@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+def test_query_matches_duckdb(spark, sample_dir, duck, name):
+    expected = sorted(tuple(as_text(v) for v in r) for r in duck.execute(ORACLE_SQL[name]).fetchall())
+    got = sorted(tuple(as_text(v) for v in r) for r in query(name)(spark, sample_dir).collect())
+    assert got == expected
