@@ -640,3 +640,193 @@ ORACLE_SQL.update({
     "standings_fact_fanout": STANDINGS_FACT_FANOUT_SQL,
     "gold_dim_clubs": GOLD_DIM_CLUBS_SQL,
 })
+
+# -- more reports -----------------------------------------------------------------
+
+SILVER_SEASON_SQL = f"SELECT *, {_AS_OF} AS ingestion_ts, {_LABEL} AS source FROM ({BRONZE_SEASON_SQL})"
+
+_SEASON_SOURCE = """
+SELECT CAST(season_id AS INTEGER) AS season_id, season_name, season, season_start_date, season_end_date,
+       current_matchday, winner, 'football-data.org' AS source
+FROM (SELECT *, row_number() OVER (PARTITION BY season_id ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+      FROM ({bronze})) WHERE rn = 1
+"""
+
+GOLD_DIM_SEASON_SQL = f"""
+WITH c1 AS ({_SEASON_SOURCE.format(bronze=BRONZE_SEASON_SQL.replace('FROM teams', f'FROM teams WHERE fetched_at < {_T1}'))}),
+s2 AS ({_SEASON_SOURCE.format(bronze=BRONZE_SEASON_SQL)}),
+d1 AS (SELECT *, {_T1} AS created_at, NULL::TIMESTAMPTZ AS updated_at FROM c1)
+SELECT d1.season_id, s2.season_name, s2.season, s2.season_start_date, s2.season_end_date,
+       s2.current_matchday, s2.winner, s2.source, d1.created_at, {_T2} AS updated_at
+FROM d1 JOIN s2 ON s2.season_id = d1.season_id
+UNION ALL
+SELECT * FROM d1 WHERE season_id IS NULL OR season_id NOT IN (SELECT season_id FROM s2 WHERE season_id IS NOT NULL)
+UNION ALL
+SELECT s2.*, {_T2}, NULL FROM s2
+WHERE season_id IS NULL OR season_id NOT IN (SELECT season_id FROM d1 WHERE season_id IS NOT NULL)
+"""
+
+ORPHAN_SCORER_FACTS_SQL = f"""
+WITH dim AS ({GOLD_DIM_PLAYERS_SQL}), sc AS ({SILVER_SCORERS_SQL})
+SELECT player_id, club_id, goals, CASE WHEN player_id IS NULL THEN 'null_key' ELSE 'unknown_player' END AS reason
+FROM sc WHERE player_id IS NULL OR player_id NOT IN (SELECT player_id FROM dim WHERE player_id IS NOT NULL)
+"""
+
+CLUBS_WITH_SEVERAL_CURRENT_MANAGERS_SQL = f"""
+WITH dim AS ({GOLD_DIM_MANAGERS_SQL})
+SELECT club_id, count(*) AS current_versions, list_sort(list(manager_id), 'ASC', 'NULLS LAST') AS manager_ids
+FROM dim WHERE is_current AND club_id IS NOT NULL GROUP BY club_id HAVING count(*) >= 2
+"""
+
+SCD2_LOAD_SUMMARY_SQL = f"""
+WITH dim AS ({GOLD_DIM_PLAYERS_SQL}),
+f AS (SELECT player_id, min(valid_from) AS first_from FROM dim WHERE player_id IS NOT NULL GROUP BY player_id),
+d AS (SELECT dim.*, f.first_from FROM dim LEFT JOIN f ON f.player_id = dim.player_id),
+loads AS (SELECT 1 AS load_no, {_T1} AS t UNION ALL SELECT 2, {_T2})
+SELECT load_no, t AS load_time,
+       count(*) FILTER (WHERE valid_from = t AND (player_id IS NULL OR first_from = t)) AS opened_new,
+       count(*) FILTER (WHERE valid_from = t AND NOT (player_id IS NULL OR first_from = t)) AS opened_changed,
+       count(*) FILTER (WHERE valid_to = t) AS closed,
+       count(*) FILTER (WHERE valid_from < t AND (valid_to IS NULL OR valid_to > t)) AS untouched
+FROM loads, d GROUP BY load_no, t
+"""
+
+LATEST_STANDINGS_WITH_STAFF_SQL = f"""
+WITH md AS ({GOLD_DIM_MANAGERS_SQL}), pd AS ({GOLD_DIM_PLAYERS_SQL}),
+tb AS (SELECT competition.id AS competition_id, fetch_id, fetched_at, unnest(standings) AS st FROM standings),
+en AS (SELECT competition_id, fetch_id, fetched_at, unnest(st."table") AS e FROM tb WHERE st.type = 'TOTAL'),
+x AS (SELECT e.team.id AS club_id, competition_id, fetched_at, e.position AS position, e.points AS points,
+             e.goalDifference AS goal_difference,
+             row_number() OVER (PARTITION BY e.team.id ORDER BY fetched_at DESC, fetch_id DESC,
+                                e.position ASC NULLS LAST) AS rn
+      FROM en WHERE e.team.id IS NOT NULL),
+cur AS (SELECT club_id, manager_sk, manager_name FROM md WHERE is_current AND club_id IS NOT NULL),
+sq AS (SELECT club_id, count(*) AS n FROM pd WHERE is_current AND club_id IS NOT NULL GROUP BY club_id)
+SELECT x.club_id, competition_id, fetched_at, position, points, goal_difference, cur.manager_sk,
+       cur.manager_name, coalesce(sq.n, 0) AS current_players
+FROM x LEFT JOIN cur ON cur.club_id = x.club_id LEFT JOIN sq ON sq.club_id = x.club_id
+WHERE rn = 1
+"""
+
+SCORER_GOAL_SHARE_SQL = "WITH " + _LATEST.format(name="c", feed="scorers") + f""",
+ent AS (SELECT competition.id AS competition_id, unnest(scorers) AS s FROM c_latest),
+ls AS ({LATEST_STANDINGS_SQL}),
+cg AS (SELECT competition_id, team_id, max(goals_for) AS club_goals FROM ls
+       WHERE team_id IS NOT NULL GROUP BY competition_id, team_id)
+SELECT e.competition_id, s.player.id AS player_id, s.team.id AS club_id, s.goals AS goals, cg.club_goals,
+       CASE WHEN s.playedMatches <> 0 THEN s.goals / s.playedMatches END AS goals_per_match,
+       CASE WHEN cg.club_goals <> 0 THEN s.goals / cg.club_goals END AS share
+FROM ent e LEFT JOIN cg ON cg.competition_id = e.competition_id AND cg.team_id = e.s.team.id
+WHERE s.player.id IS NOT NULL
+"""
+
+SQUAD_PROFILE_BY_CLUB_SQL = "WITH " + _LATEST.format(name="p", feed="player_details") + f""",
+tl AS (SELECT competition.id AS competition_id, fetch_id, unnest(teams) AS t,
+              generate_subscripts(teams, 1) AS tpos FROM p_latest),
+li AS (SELECT competition_id, fetch_id, tpos, t.id AS club_id, unnest(t.squad) AS p,
+              generate_subscripts(t.squad, 1) AS spos FROM tl WHERE t.id IS NOT NULL),
+firsts AS (SELECT fetch_id, p.id AS pid, first(p.dateOfBirth ORDER BY tpos, spos) AS dob
+           FROM li WHERE p.id IS NOT NULL GROUP BY fetch_id, p.id),
+ages AS (SELECT fetch_id, pid, {_date('dob')} AS born FROM firsts),
+pl AS (SELECT DISTINCT li.competition_id, li.club_id, li.fetch_id, li.p.id AS pid FROM li WHERE li.p.id IS NOT NULL),
+agg AS (SELECT pl.competition_id, pl.club_id, count(*) AS players, count(ages.born) AS dated,
+               avg(2024 - year(ages.born) - CASE WHEN month(ages.born) > 7 OR (month(ages.born) = 7
+                   AND day(ages.born) > 1) THEN 1 ELSE 0 END) AS avg_age
+        FROM pl LEFT JOIN ages ON ages.fetch_id = pl.fetch_id AND ages.pid = pl.pid
+        GROUP BY pl.competition_id, pl.club_id),
+clubs AS (SELECT competition_id, t.id AS club_id, sum(len(coalesce(t.squad, []))) AS listings
+          FROM tl WHERE t.id IS NOT NULL GROUP BY competition_id, t.id)
+SELECT clubs.competition_id, clubs.club_id, clubs.listings, coalesce(agg.players, 0) AS players,
+       coalesce(agg.dated, 0) AS dated, agg.avg_age
+FROM clubs LEFT JOIN agg ON agg.competition_id = clubs.competition_id AND agg.club_id = clubs.club_id
+"""
+
+NULL_BUSINESS_KEYS_SQL = f"""
+SELECT 'league_standing' AS table_name, 'id' AS key_column, count(*) FILTER (WHERE id IS NULL) AS null_rows,
+       count(*) AS total_rows FROM ({BRONZE_STANDINGS_SQL})
+UNION ALL SELECT 'clubs_info', 'id', count(*) FILTER (WHERE id IS NULL), count(*) FROM ({BRONZE_CLUBS_SQL})
+UNION ALL SELECT 'players_details', 'player_id', count(*) FILTER (WHERE player_id IS NULL), count(*)
+          FROM ({BRONZE_PLAYERS_SQL})
+UNION ALL SELECT 'top_scorers', 'player_id', count(*) FILTER (WHERE player_id IS NULL), count(*)
+          FROM ({BRONZE_SCORERS_SQL})
+UNION ALL SELECT 'managers_info', 'manager_id', count(*) FILTER (WHERE manager_id IS NULL), count(*)
+          FROM ({BRONZE_MANAGERS_SQL})
+UNION ALL SELECT 'season_info', 'season_id', count(*) FILTER (WHERE season_id IS NULL), count(*)
+          FROM ({BRONZE_SEASON_SQL})
+"""
+
+PLAYER_VERSION_HISTORY_SQL = f"""
+WITH dim AS ({GOLD_DIM_PLAYERS_SQL}),
+pid AS (SELECT min(player_id) AS p FROM (SELECT player_id FROM dim WHERE player_id IS NOT NULL
+        GROUP BY player_id HAVING count(*) >= 2))
+SELECT player_id, player_name, valid_from, valid_to, is_current FROM dim, pid
+WHERE player_id = pid.p ORDER BY valid_from, player_sk
+"""
+
+GOLD_FACT_STANDINGS_SQL = f"""
+WITH md AS ({GOLD_DIM_MANAGERS_SQL}), pd AS ({GOLD_DIM_PLAYERS_SQL}), st AS ({SILVER_STANDINGS_SQL})
+SELECT md.manager_sk, pd.player_sk, st.*, {_T2} AS updated_at
+FROM st JOIN md ON md.club_id = st.club_id JOIN pd ON pd.club_id = st.club_id
+"""
+
+DIM_PLAYERS_DIRECT_INSERT_SQL = f"""
+WITH dim AS ({GOLD_DIM_PLAYERS_SQL})
+SELECT (SELECT max(player_sk) FROM dim) + 1 AS player_sk, 445 AS player_id, 57 AS club_id,
+       'Ardo Velm' AS player_name, 'midfielder' AS position, DATE '2000-12-30' AS date_of_birth,
+       'germany' AS player_nationality, TIMESTAMPTZ '2025-12-27 18:19:49+00' AS valid_from,
+       NULL::TIMESTAMPTZ AS valid_to, true AS is_current,
+       TIMESTAMPTZ '2025-12-27 18:19:49+00' AS ingestion_ts, 'manual' AS source,
+       'sljkhshbs8979' AS record_hash
+"""
+
+ORACLE_SQL.update({
+    "silver_season": SILVER_SEASON_SQL,
+    "gold_dim_season": GOLD_DIM_SEASON_SQL,
+    "orphan_scorer_facts": ORPHAN_SCORER_FACTS_SQL,
+    "clubs_with_several_current_managers": CLUBS_WITH_SEVERAL_CURRENT_MANAGERS_SQL,
+    "scd2_load_summary": SCD2_LOAD_SUMMARY_SQL,
+    "latest_standings_with_staff": LATEST_STANDINGS_WITH_STAFF_SQL,
+    "scorer_goal_share": SCORER_GOAL_SHARE_SQL,
+    "squad_profile_by_club": SQUAD_PROFILE_BY_CLUB_SQL,
+    "null_business_keys": NULL_BUSINESS_KEYS_SQL,
+    "player_version_history": PLAYER_VERSION_HISTORY_SQL,
+    "gold_fact_standings": GOLD_FACT_STANDINGS_SQL,
+    "dim_players_direct_insert": DIM_PLAYERS_DIRECT_INSERT_SQL,
+})
+
+# -- final results of the streaming jobs ---------------------------------------------
+
+STREAM_BRONZE_PLAYERS_SQL = BRONZE_PLAYERS_SQL.replace(
+    "FROM player_details", "FROM (SELECT DISTINCT ON (fetch_id) * FROM player_details)")
+
+STREAM_LATE_DOCUMENT_ALERTS_SQL = "WITH " + _DOCUMENTS + """
+SELECT feed, fetch_id, competition_id, fetched_at, received_at,
+       (epoch_us(received_at) - epoch_us(fetched_at)) / 3600e6 AS delay_hours
+FROM docs WHERE epoch_us(received_at) - epoch_us(fetched_at) > 86400000000
+"""
+
+STREAM_DAILY_POLL_COUNTS_SQL = "WITH " + _DOCUMENTS + """
+SELECT feed, competition_id, CAST(fetched_at AS DATE) AS day, count(DISTINCT fetch_id) AS documents,
+       count(*) AS copies
+FROM rows_all GROUP BY feed, competition_id, CAST(fetched_at AS DATE)
+"""
+
+STREAM_LATEST_SCORER_TOTALS_SQL = """
+WITH e AS (SELECT competition.id AS competition_id, fetched_at, fetch_id, unnest(scorers) AS s FROM scorers),
+r AS (SELECT competition_id, s.player.id AS player_id, s.team.id AS club_id, s.goals AS goals,
+             s.assists AS assists, s.penalties AS penalties, s.playedMatches AS played_matches, fetched_at,
+             row_number() OVER (PARTITION BY competition_id, s.player.id ORDER BY fetched_at DESC,
+               fetch_id DESC, s.team.id DESC NULLS LAST, s.goals DESC NULLS LAST, s.assists DESC NULLS LAST,
+               s.penalties DESC NULLS LAST, s.playedMatches DESC NULLS LAST) AS rn
+      FROM e WHERE competition_id IS NOT NULL AND s.player.id IS NOT NULL)
+SELECT competition_id, player_id, club_id, goals, assists, penalties, played_matches, fetched_at
+FROM r WHERE rn = 1
+"""
+
+ORACLE_SQL.update({
+    "stream_bronze_players": STREAM_BRONZE_PLAYERS_SQL,
+    "stream_late_document_alerts": STREAM_LATE_DOCUMENT_ALERTS_SQL,
+    "stream_daily_poll_counts": STREAM_DAILY_POLL_COUNTS_SQL,
+    "stream_latest_scorer_totals": STREAM_LATEST_SCORER_TOTALS_SQL,
+    "stream_player_change_feed": PLAYER_HISTORY_SQL,
+})
