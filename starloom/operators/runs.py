@@ -89,3 +89,30 @@ def previous_values(obs: DataFrame, keys: list[str], ts: str, tiebreak: str, val
     has_prev = F.col("_in").isNotNull() | F.col("_cin").isNotNull()
     return joined.select(*obs.columns, *[prev.getField(v).alias(prefix + v) for v in values],
                          has_prev.alias("has_prev"))
+
+
+def gap_sessions(obs: DataFrame, keys: list[str], ts: str, tiebreak: str, gap_seconds: float,
+                 bucket_seconds: int = DAY_SECONDS, name: str = "session_start") -> DataFrame:
+    """Assign each observation the start time of its gap-based session.
+
+    A session is a maximal run of a key's observations, sorted by time, in
+    which each is at most ``gap_seconds`` after the previous one. Like the
+    other operators here it runs in two stages: session starts come from
+    :func:`previous_values`, then each observation takes the latest start at
+    or before it, first inside its (key, time bucket) and otherwise carried
+    from the key's earlier buckets, so a busy key is spread over its buckets.
+    """
+    prev = previous_values(obs, keys, ts, tiebreak, [ts], bucket_seconds, prefix="_prev_")
+    gap = F.unix_micros(F.col(ts)) - F.unix_micros(F.col(f"_prev_{ts}"))
+    starts = prev.withColumn(
+        "_start", F.when(~F.col("has_prev") | (gap > F.lit(int(gap_seconds * 1_000_000))), F.col(ts)))
+    bucketed = starts.withColumn("_b", F.floor(F.unix_seconds(F.col(ts)) / bucket_seconds))
+    inside = Window.partitionBy(*keys, "_b").orderBy(F.col(ts), F.col(tiebreak)).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    within = bucketed.withColumn("_within", F.max("_start").over(inside))
+    per_bucket = (bucketed.groupBy(*keys, "_b").agg(F.max("_start").alias("_m"))
+                  .withColumn("_carry", F.max("_m").over(
+                      Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)))
+                  .drop("_m"))
+    joined = within.join(per_bucket, [*keys, "_b"], "left")
+    return joined.select(*obs.columns, F.coalesce("_within", "_carry").alias(name))

@@ -30,13 +30,22 @@ def latest_per_competition(docs: DataFrame) -> DataFrame:
     return distinct_documents(chosen)
 
 
-def table_entries(standings: DataFrame) -> DataFrame:
-    """One row per entry of every table: document, table type and group, entry fields."""
-    return (standings.select("fetch_id", "fetched_at", F.col("competition.id").alias("competition_id"),
-                             F.explode("standings").alias("st"))
-            .select("fetch_id", "fetched_at", "competition_id",
-                    F.col("st.type").alias("table_type"), F.col("st.group").alias("group_name"),
-                    F.explode("st.table").alias("e")))
+def table_entries(standings: DataFrame, distinct: bool = False) -> DataFrame:
+    """One row per entry of every table: document, table type and group, entry fields.
+
+    With ``distinct`` each document counts once: copies are dropped on the
+    flattened rows by (fetch_id, table position, entry position), so only
+    these narrow rows are shuffled (and copies meeting in one task are
+    dropped before the shuffle), never whole documents.
+    """
+    entries = (standings.select("fetch_id", "fetched_at", F.col("competition.id").alias("competition_id"),
+                                F.posexplode("standings").alias("st_pos", "st"))
+               .select("fetch_id", "fetched_at", "competition_id", "st_pos",
+                       F.col("st.type").alias("table_type"), F.col("st.group").alias("group_name"),
+                       F.posexplode("st.table").alias("e_pos", "e")))
+    if distinct:
+        entries = entries.dropDuplicates(["fetch_id", "st_pos", "e_pos"])
+    return entries
 
 
 # -- standings ---------------------------------------------------------------
@@ -56,8 +65,7 @@ def latest_standings(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def league_position_movement(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Each club's position in successive overall tables and how far it moved."""
-    docs = distinct_documents(read_feed(spark, feeds_dir, "standings"))
-    e = (table_entries(docs)
+    e = (table_entries(read_feed(spark, feeds_dir, "standings"), distinct=True)
          .where((F.col("table_type") == "TOTAL") & F.col("group_name").isNull()
                 & F.col("e.team.id").isNotNull() & F.col("competition_id").isNotNull())
          .select("competition_id", F.col("e.team.id").alias("team_id"), "fetch_id", "fetched_at",
@@ -70,8 +78,8 @@ def league_position_movement(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def standings_rank_recheck(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Entries of overall tables whose delivered position disagrees with the recomputed rank."""
-    docs = distinct_documents(read_feed(spark, feeds_dir, "standings"))
-    e = table_entries(docs).where(F.col("table_type") == "TOTAL")
+    e = table_entries(read_feed(spark, feeds_dir, "standings"), distinct=True).where(
+        F.col("table_type") == "TOTAL")
     w = Window.partitionBy("fetch_id", "group_name").orderBy(
         F.col("e.points").desc_nulls_last(),
         (F.col("e.goalsFor") - F.col("e.goalsAgainst")).desc_nulls_last(),
@@ -85,8 +93,7 @@ def standings_rank_recheck(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def home_away_consistency(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Whether each club's overall record equals home plus away, per document."""
-    docs = distinct_documents(read_feed(spark, feeds_dir, "standings"))
-    e = (table_entries(docs)
+    e = (table_entries(read_feed(spark, feeds_dir, "standings"), distinct=True)
          .where(F.col("group_name").isNull() & F.col("table_type").isin("TOTAL", "HOME", "AWAY")
                 & F.col("e.team.id").isNotNull()))
     fields = ["won", "draw", "lost", "goalsFor", "goalsAgainst", "points"]
@@ -108,8 +115,7 @@ def home_away_consistency(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def standings_arithmetic_check(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Table entries whose games, points or goal difference do not add up."""
-    docs = distinct_documents(read_feed(spark, feeds_dir, "standings"))
-    e = table_entries(docs)
+    e = table_entries(read_feed(spark, feeds_dir, "standings"), distinct=True)
 
     def g(field: str):
         return F.col(f"e.{field}")
@@ -172,13 +178,21 @@ def scorer_goal_share(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 # -- squads and clubs ----------------------------------------------------------
 
-def squad_listings(player_details: DataFrame) -> DataFrame:
-    """Squad listings with document, club and array positions."""
+def squad_listings(player_details: DataFrame, distinct: bool = False) -> DataFrame:
+    """Squad listings with document, club and array positions.
+
+    A club with a NULL or empty squad gives one row with NULL ``p``. With
+    ``distinct`` each document counts once (copies dropped on the flattened
+    rows by their array positions, never by shuffling whole documents).
+    """
     teams = player_details.select(F.col("competition.id").alias("competition_id"), "fetch_id",
                                   "fetched_at", F.posexplode("teams").alias("team_pos", "t"))
-    return teams.select("competition_id", "fetch_id", "fetched_at", "team_pos",
-                        F.col("t.id").alias("club_id"),
+    rows = teams.select("competition_id", "fetch_id", "fetched_at", "team_pos",
+                        F.col("t.id").alias("club_id"), F.col("t.name").alias("club_name"),
                         F.posexplode_outer("t.squad").alias("squad_pos", "p"))
+    if distinct:
+        rows = rows.dropDuplicates(["fetch_id", "team_pos", "squad_pos"])
+    return rows
 
 
 def whole_years(born, on_year: int, on_month: int, on_day: int):
@@ -226,8 +240,8 @@ def nationality_mix(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def squad_roster_changes(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Players added to and removed from each club's listing between its documents."""
-    docs = distinct_documents(read_feed(spark, feeds_dir, "player_details"))
-    rosters = (squad_listings(docs).where(F.col("club_id").isNotNull())
+    rosters = (squad_listings(read_feed(spark, feeds_dir, "player_details"), distinct=True)
+               .where(F.col("club_id").isNotNull())
                .groupBy("club_id", "fetch_id", "fetched_at")
                .agg(F.array_sort(F.collect_set(F.col("p.id"))).alias("roster")))
     prev = previous_values(rosters, ["club_id"], "fetched_at", "fetch_id", ["roster"])
@@ -240,13 +254,14 @@ def squad_roster_changes(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def manager_tenures(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Runs of the same coach at each club across successive teams documents."""
-    docs = distinct_documents(read_feed(spark, feeds_dir, "teams"))
-    listings = (docs.select("fetch_id", "fetched_at", F.posexplode("teams").alias("pos", "t"))
+    listings = (read_feed(spark, feeds_dir, "teams")
+                .select("fetch_id", "fetched_at", F.posexplode("teams").alias("pos", "t"))
                 .where(F.col("t.id").isNotNull())
-                .select(F.col("t.id").alias("club_id"), "fetched_at",
-                        F.struct("fetch_id", "pos").alias("order_in_time"),
+                .select(F.col("t.id").alias("club_id"), "fetched_at", "fetch_id", "pos",
                         F.col("t.coach.id").alias("manager_id"),
-                        normalize(F.col("t.coach.name")).alias("manager_name")))
+                        normalize(F.col("t.coach.name")).alias("manager_name"))
+                .dropDuplicates(["fetch_id", "pos"])
+                .withColumn("order_in_time", F.struct("fetch_id", "pos")))
     runs = collapse_runs(listings, ["club_id"], "fetched_at", "order_in_time", "manager_id",
                          carry=["manager_name"])
     return runs.select("club_id", "manager_id", "manager_name",
@@ -256,12 +271,13 @@ def manager_tenures(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def season_progress(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Per season: documents, fetch span, latest matchday and winner from teams documents."""
-    docs = (distinct_documents(read_feed(spark, feeds_dir, "teams"))
+    docs = (read_feed(spark, feeds_dir, "teams")
             .where(F.col("season.id").isNotNull())
             .select(F.col("season.id").alias("season_id"), "fetch_id", "fetched_at",
                     F.col("competition.id").alias("competition_id"),
                     F.col("season.currentMatchday").alias("matchday"),
-                    F.col("season.winner").alias("winner")))
+                    F.col("season.winner").alias("winner"))
+            .dropDuplicates(["fetch_id"]))
     at = F.struct("fetched_at", "fetch_id")
     return docs.groupBy("season_id").agg(
         F.max_by("competition_id", at).alias("competition_id"),

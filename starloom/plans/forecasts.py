@@ -41,8 +41,8 @@ def fit_least_squares(rows: DataFrame, features: list[str], target: str) -> list
 
 
 def _league_entries(standings: DataFrame) -> DataFrame:
-    docs = distinct_documents(standings.where(F.col("competition.type") == "LEAGUE"))
-    return (table_entries(docs)
+    docs = standings.where(F.col("competition.type") == "LEAGUE")
+    return (table_entries(docs, distinct=True)
             .where((F.col("table_type") == "TOTAL") & F.col("group_name").isNull()
                    & F.col("e.team.id").isNotNull())
             .select("competition_id", "fetch_id", "fetched_at", F.col("e.team.id").alias("team_id"),

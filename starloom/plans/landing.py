@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import seconds_between, sha256_first_hex
-from starloom.plans import bronze
+from starloom.operators.runs import gap_sessions
+from starloom.plans.analytics import squad_listings
 from starloom.plans.common import scratch_store
-from starloom.sources.feeds import FEEDS, MAIN_ARRAY, distinct_documents, read_feed
+from starloom.sources.feeds import FEEDS, MAIN_ARRAY, read_feed
 
 DAY_SECONDS = 86400.0
 POLL_GAP_SECONDS = 300
@@ -110,22 +111,19 @@ def poll_coverage(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Per competition and feed: polls, documents, and polls the feed missed.
 
     A poll is a maximal run of a competition's documents (all feeds) whose
-    sorted fetch times are at most five minutes apart: a session window over
-    fetch time whose gap is five minutes plus one microsecond (a session
-    window joins events strictly closer than its gap).
+    sorted fetch times are each at most five minutes after the previous one.
+    Polls are found with the two-stage gap-session operator, so the busiest
+    competition is spread over its days instead of sorted in one task.
     """
-    docs = documents(spark, feeds_dir).where(F.col("competition_id").isNotNull())
-    gap = f"{POLL_GAP_SECONDS * 1_000_000 + 1} microseconds"
-    polls = (docs.groupBy("competition_id", F.session_window("fetched_at", gap).alias("poll"))
-             .agg(F.collect_set("feed").alias("feeds")))
-    per_competition = polls.groupBy("competition_id").agg(F.count(F.lit(1)).alias("polls"))
-    covered = (polls.select("competition_id", F.explode("feeds").alias("feed"))
-               .groupBy("competition_id", "feed").agg(F.count(F.lit(1)).alias("covered")))
-    counts = docs.groupBy("competition_id", "feed").agg(F.count(F.lit(1)).alias("documents"))
+    docs = (documents(spark, feeds_dir).where(F.col("competition_id").isNotNull())
+            .withColumn("_order", F.struct("feed", "fetch_id")))
+    polled = gap_sessions(docs, ["competition_id"], "fetched_at", "_order", POLL_GAP_SECONDS, name="poll")
+    per_competition = polled.groupBy("competition_id").agg(F.count_distinct("poll").alias("polls"))
+    per_feed = polled.groupBy("competition_id", "feed").agg(
+        F.count(F.lit(1)).alias("documents"), F.count_distinct("poll").alias("covered"))
     grid = per_competition.select("competition_id", "polls",
                                   F.explode(F.array(*[F.lit(f) for f in FEEDS])).alias("feed"))
-    return (grid.join(counts, ["competition_id", "feed"], "left")
-            .join(covered, ["competition_id", "feed"], "left")
+    return (grid.join(per_feed, ["competition_id", "feed"], "left")
             .select("competition_id", "feed", F.col("polls").cast("bigint").alias("polls"),
                     F.coalesce("documents", F.lit(0)).cast("bigint").alias("documents"),
                     (F.col("polls") - F.coalesce("covered", F.lit(0))).cast("bigint").alias("missed")))
@@ -153,5 +151,10 @@ def document_audit_sample(spark: SparkSession, feeds_dir: str) -> DataFrame:
     starts with the hex digit 0, so the sample depends only on the id.
     """
     docs = read_feed(spark, feeds_dir, "player_details")
-    sampled = distinct_documents(docs.where(sha256_first_hex(F.col("fetch_id")) == "0"))
-    return bronze.build_players(sampled)
+    sampled = docs.where(sha256_first_hex(F.col("fetch_id")) == "0")
+    rows = (squad_listings(sampled, distinct=True)
+            .where(F.col("p").isNotNull()))
+    return rows.select(
+        F.col("p.id").alias("player_id"), F.col("p.name").alias("player_name"),
+        F.col("p.position").alias("position"), F.col("p.dateOfBirth").alias("date_of_birth"),
+        F.col("p.nationality").alias("nationality"), "club_id", "club_name", "fetch_id", "fetched_at")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions import clean_club_name, normalize, parse_loose_date
 from starloom.plans import bronze
 from starloom.plans.analytics import squad_listings
-from starloom.sources.feeds import distinct_documents, read_feed
+from starloom.sources.feeds import read_feed
 
 
 def malformed_dates(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -49,8 +49,8 @@ def null_business_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def repeated_squad_listings(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Players listed more than once in one player_details document."""
-    docs = distinct_documents(read_feed(spark, feeds_dir, "player_details"))
-    rows = squad_listings(docs).where(F.col("p.id").isNotNull())
+    rows = (squad_listings(read_feed(spark, feeds_dir, "player_details"), distinct=True)
+            .where(F.col("p.id").isNotNull()))
     return (rows.groupBy("fetch_id", F.col("p.id").alias("player_id"))
             .agg(F.first("competition_id").alias("competition_id"),
                  F.count(F.lit(1)).alias("listings"), F.count_distinct("club_id").alias("clubs"))

@@ -99,3 +99,21 @@ def test_surrogate_keys_dense_and_unique(spark):
     keys = sorted(r.sk for r in keyed.collect())
     assert keys == list(range(42, 1042))
     assert keyed.columns == ["sk", "id", "x"]
+
+
+def test_gap_sessions_match_sorted_scan(spark):
+    from starloom.operators.runs import gap_sessions
+
+    rows = observations(5)
+    df = spark.createDataFrame(rows, "k int, ts timestamp, fid bigint, state string, c string")
+    gap = 5 * 3600
+    for bucket in (3600, 86400):
+        got = {r.fid: r.session_start for r in
+               gap_sessions(df, ["k"], "ts", "fid", gap, bucket_seconds=bucket).collect()}
+        for k in {r[0] for r in rows}:
+            seq = sorted([r for r in rows if r[0] == k], key=lambda r: (r[1], r[2]))
+            start = None
+            for i, r in enumerate(seq):
+                if i == 0 or (r[1] - seq[i - 1][1]).total_seconds() > gap:
+                    start = r[1]
+                assert got[r[2]] == start
