@@ -830,3 +830,49 @@ ORACLE_SQL.update({
     "stream_latest_scorer_totals": STREAM_LATEST_SCORER_TOTALS_SQL,
     "stream_player_change_feed": PLAYER_HISTORY_SQL,
 })
+
+# -- full load row counts and manager lookups -------------------------------------------
+
+WAREHOUSE_FULL_LOAD_SQL = f"""
+WITH bs AS ({BRONZE_STANDINGS_SQL}), bt AS ({BRONZE_TEAM_ROSTERS_SQL}), bc AS ({BRONZE_CLUBS_SQL}),
+bp AS ({BRONZE_PLAYERS_SQL}), bsc AS ({BRONZE_SCORERS_SQL}), bm AS ({BRONZE_MANAGERS_SQL}),
+bse AS ({BRONZE_SEASON_SQL}), sp AS ({SILVER_PLAYERS_SQL}), sm AS ({SILVER_MANAGERS_SQL}),
+ssc AS ({SILVER_SCORERS_SQL}),
+mc AS (SELECT club_id, count(*) AS n FROM sm WHERE club_id IS NOT NULL GROUP BY club_id),
+pc AS (SELECT club_id, count(*) AS n FROM sp WHERE club_id IS NOT NULL GROUP BY club_id)
+SELECT 'bronze' AS layer, 'league_standing' AS table_name, (SELECT count(*) FROM bs) AS row_count
+UNION ALL SELECT 'bronze', 'teams_info', (SELECT count(*) FROM bt)
+UNION ALL SELECT 'bronze', 'clubs_info', (SELECT count(*) FROM bc)
+UNION ALL SELECT 'bronze', 'players_details', (SELECT count(*) FROM bp)
+UNION ALL SELECT 'bronze', 'top_scorers', (SELECT count(*) FROM bsc)
+UNION ALL SELECT 'bronze', 'managers_info', (SELECT count(*) FROM bm)
+UNION ALL SELECT 'bronze', 'season_info', (SELECT count(*) FROM bse)
+UNION ALL SELECT 'silver', 'dim_football_clubs', (SELECT count(*) FROM bc)
+UNION ALL SELECT 'silver', 'dim_players', (SELECT count(*) FROM sp)
+UNION ALL SELECT 'silver', 'dim_managers', (SELECT count(*) FROM sm)
+UNION ALL SELECT 'silver', 'dim_season', (SELECT count(*) FROM bse)
+UNION ALL SELECT 'silver', 'fact_league_standing', (SELECT count(*) FROM bs)
+UNION ALL SELECT 'silver', 'fact_top_scorers', (SELECT count(*) FROM ssc)
+UNION ALL SELECT 'gold', 'dim_clubs', (SELECT count(DISTINCT coalesce(CAST(id AS VARCHAR), 'null')) FROM bc)
+UNION ALL SELECT 'gold', 'dim_season', (SELECT count(DISTINCT coalesce(CAST(season_id AS VARCHAR), 'null')) FROM bse)
+UNION ALL SELECT 'gold', 'dim_players', (SELECT count(*) FROM sp)
+UNION ALL SELECT 'gold', 'dim_managers', (SELECT count(*) FROM sm)
+UNION ALL SELECT 'gold', 'fact_top_scorers', (SELECT count(*) FROM ssc JOIN sp ON sp.player_id = ssc.player_id)
+UNION ALL SELECT 'gold', 'fact_league_standing',
+          (SELECT coalesce(sum(mc.n * pc.n), 0) FROM bs JOIN mc ON mc.club_id = bs.id JOIN pc ON pc.club_id = bs.id)
+"""
+
+MANAGER_POINT_LOOKUP_SQL = f"""
+WITH dim AS ({GOLD_DIM_MANAGERS_SQL}),
+mid AS (SELECT max(manager_id) AS m FROM dim),
+nm AS (SELECT manager_name AS n FROM dim WHERE manager_id = (SELECT min(manager_id) FROM dim)
+       ORDER BY valid_from DESC, manager_sk DESC LIMIT 1)
+SELECT manager_id, club_id, manager_name, date_of_birth, manager_nationality, contract_start_date,
+       contract_end_date, valid_from, valid_to, is_current, ingestion_ts
+FROM dim WHERE manager_id = (SELECT m FROM mid) OR manager_name = (SELECT n FROM nm)
+"""
+
+ORACLE_SQL.update({
+    "warehouse_full_load": WAREHOUSE_FULL_LOAD_SQL,
+    "manager_point_lookup": MANAGER_POINT_LOOKUP_SQL,
+})

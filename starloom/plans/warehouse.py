@@ -197,7 +197,8 @@ def replay_players(spark: SparkSession, feeds_dir: str, store: TableStore | None
         new_dim, latest = apply_load_chunk(store.read("dim_players"), store.read("replay_best"),
                                            in_chunk, chunk)
         staged = [store.stage("dim_players", new_dim), store.stage("replay_best", latest)]
-        store.commit(staged, last_load=chunk[-1].isoformat())
+        applied = list(store.properties.get("committed_loads", [])) + [d.isoformat() for d in chunk]
+        store.commit(staged, last_load=chunk[-1].isoformat(), committed_loads=applied)
         commits += 1
     return store.read("dim_players")
 
