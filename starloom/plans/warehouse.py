@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from starloom.functions import utc_date
 from starloom.operators.dedupe import first_per_key
-from starloom.operators.keys import assign_surrogate_keys, next_key
+from starloom.operators.keys import assign_surrogate_keys, next_key, reliable_checkpoint
 from starloom.plans import bronze, silver
 from starloom.plans.common import PLAYERS_LABEL, SECOND_LOAD, scratch_store
 from starloom.plans.gold import (DIM_PLAYERS, GOLD_DIMENSIONS, PLAYER_TRACKED, GoldTargetNotEmpty,
@@ -83,8 +83,8 @@ ATTRS = ["player_id", "club_id", "player_name", "position", "date_of_birth",
          "player_nationality", "record_hash"]
 
 
-def apply_load_chunk(dim: DataFrame, best: DataFrame, cands: DataFrame,
-                     days: list[date]) -> tuple[DataFrame, DataFrame]:
+def apply_load_chunk(dim: DataFrame, best: DataFrame, cands: DataFrame, days: list[date],
+                     start_key: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply consecutive daily loads to the player dimension in one pass.
 
     ``best`` holds, per player id (NULL included), the newest listing seen
@@ -106,7 +106,9 @@ def apply_load_chunk(dim: DataFrame, best: DataFrame, cands: DataFrame,
              .select("player_id", "ord", payload.alias("cand")))
     seq = prior.unionByName(fresh)
     w = Window.partitionBy("player_id").orderBy("ord").rowsBetween(Window.unboundedPreceding, 0)
-    running = seq.withColumn("state", F.max("cand").over(w))
+    # Every output of the chunk reads the running states, so they are
+    # materialized once (reliable checkpoint in the shared folder).
+    running = reliable_checkpoint(seq.withColumn("state", F.max("cand").over(w)))
 
     # Keyed players: a version opens where the state differs from the one before.
     keyed = running.where(F.col("player_id").isNotNull())
@@ -148,7 +150,8 @@ def apply_load_chunk(dim: DataFrame, best: DataFrame, cands: DataFrame,
         F.lit(PLAYERS_LABEL).alias("source"))
     ordered = conform(new_versions, StructType(DIM_PLAYERS.fields[1:])).orderBy(
         "valid_from", F.col("player_id").asc_nulls_first())
-    keyed_new = assign_surrogate_keys(ordered, "player_sk", next_key(dim, "player_sk"))
+    start = next_key(dim, "player_sk") if start_key is None else start_key
+    keyed_new = assign_surrogate_keys(ordered, "player_sk", start)
 
     closes = F.col("is_current") & F.col("closes_at").isNotNull()
     cur = dim.join(first_open.withColumn("player_id", F.col("player_id").cast("int")), "player_id", "left")
@@ -165,7 +168,7 @@ def apply_load_chunk(dim: DataFrame, best: DataFrame, cands: DataFrame,
 
 
 def replay_players(spark: SparkSession, feeds_dir: str, store: TableStore | None = None,
-                   loads_per_commit: int = 31, stop_after_commits: int | None = None) -> DataFrame:
+                   loads_per_commit: int = 92, stop_after_commits: int | None = None) -> DataFrame:
     """Replay the player dimension one load per arrival day, resumable.
 
     Loads are the distinct UTC arrival dates; the load for day d runs at
@@ -173,7 +176,9 @@ def replay_players(spark: SparkSession, feeds_dir: str, store: TableStore | None
     applied in chunks; after each chunk the dimension and the newest-listing
     table are written as new versions and committed in one manifest write
     together with the last applied load, so a stopped run resumes after the
-    last committed load and never applies a load twice.
+    last committed load and never applies a load twice. ``loads_per_commit``
+    trades resume granularity against the fixed cost of a commit (a quarter
+    of daily loads by default); results do not depend on it.
     """
     store = store or scratch_store(spark, "replay")
     docs = read_feed(spark, feeds_dir, "player_details")
@@ -186,19 +191,26 @@ def replay_players(spark: SparkSession, feeds_dir: str, store: TableStore | None
         empty = daily_candidates(docs).limit(0).select(
             "player_id", "fetched_at", "fetch_id", *ATTRS[1:])
         store.overwrite("replay_best", empty)
-    cands = store.overwrite("replay_candidates", daily_candidates(docs)) \
-        if not store.exists("replay_candidates") else store.read("replay_candidates")
+    # Candidates are stored range-clustered by arrival day: every file
+    # covers a disjoint range of days, so Parquet statistics let each chunk
+    # skip the files of other days.
+    cands = (store.overwrite("replay_candidates",
+                             daily_candidates(docs).repartitionByRange("day").sortWithinPartitions("day"))
+             if not store.exists("replay_candidates") else store.read("replay_candidates"))
     commits = 0
     for start in range(0, len(pending), loads_per_commit):
         if stop_after_commits is not None and commits >= stop_after_commits:
             break
         chunk = pending[start:start + loads_per_commit]
         in_chunk = cands.where(F.col("day").between(F.lit(chunk[0]), F.lit(chunk[-1])))
-        new_dim, latest = apply_load_chunk(store.read("dim_players"), store.read("replay_best"),
-                                           in_chunk, chunk)
+        dim = store.read("dim_players")
+        start_key = store.properties.get("next_key")
+        new_dim, latest = apply_load_chunk(dim, store.read("replay_best"), in_chunk, chunk,
+                                           None if start_key is None else int(start_key))
         staged = [store.stage("dim_players", new_dim), store.stage("replay_best", latest)]
+        after = next_key(store.spark.read.parquet(store.staged_path("dim_players")), "player_sk")
         applied = list(store.properties.get("committed_loads", [])) + [d.isoformat() for d in chunk]
-        store.commit(staged, last_load=chunk[-1].isoformat(), committed_loads=applied)
+        store.commit(staged, last_load=chunk[-1].isoformat(), committed_loads=applied, next_key=after)
         commits += 1
     return store.read("dim_players")
 

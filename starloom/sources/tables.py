@@ -101,6 +101,10 @@ class TableStore:
         self._staged[name] = version
         return name, version
 
+    def staged_path(self, name: str) -> str:
+        """Folder of the version of ``name`` staged but not yet committed."""
+        return f"{self.root}/{name}/v{self._staged[name]:05d}"
+
     def _staged_max(self, name: str) -> int:
         return getattr(self, "_staged", {}).get(name, 0)
 
@@ -117,10 +121,17 @@ class TableStore:
         self._staged = {}
 
     # -- sinks ------------------------------------------------------------
-    def overwrite(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace all rows (and the schema) of a table; returns the stored table."""
+    def overwrite(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Replace all rows (and the schema) of a table; returns the stored table.
+
+        ``partition_by`` lays the table out in one folder per value, so
+        filters on those columns read only the matching folders.
+        """
         path, version = self._next_path(name)
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         self._commit(name, version)
         return self.read(name)
 
