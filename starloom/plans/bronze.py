@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.nested import collect_distinct_sorted, collect_sorted
+from starloom.operators.nested import (collect_distinct_sorted, collect_sorted, explode_nested,
+                                       project_nested)
 from starloom.plans.common import scratch_store
 from starloom.sources.feeds import read_feed
 from starloom.sources.tables import TableStore
@@ -20,17 +21,18 @@ from starloom.sources.tables import TableStore
 LINEAGE = ["fetch_id", "fetched_at"]
 
 
+STANDING_MEASURES = ("playedGames", "won", "draw", "lost", "points", "goalsFor", "goalsAgainst",
+                     "goalDifference")
+
+
 def build_standings(standings: DataFrame) -> DataFrame:
     """One row per entry of every standings table of every document."""
-    e = (standings.select(*LINEAGE, F.explode("standings").alias("st"))
-         .select(*LINEAGE, F.explode("st.table").alias("e")))
-    return e.select(
-        F.col("e.position").alias("position"), F.col("e.team.id").alias("id"),
-        F.col("e.team.name").alias("name"), F.col("e.team.shortName").alias("shortName"),
-        F.col("e.team.tla").alias("tla"), F.col("e.team.crest").alias("crest"),
-        *[F.col(f"e.{m}").alias(m) for m in ("playedGames", "won", "draw", "lost", "points",
-                                             "goalsFor", "goalsAgainst", "goalDifference")],
-        *LINEAGE)
+    e = explode_nested(standings, [("standings", "st"), ("st.table", "e")], keep=LINEAGE)
+    return project_nested(e, {
+        "position": "e.position", "id": "e.team.id", "name": "e.team.name",
+        "shortName": "e.team.shortName", "tla": "e.team.tla", "crest": "e.team.crest",
+        **{m: f"e.{m}" for m in STANDING_MEASURES},
+        **{c: c for c in LINEAGE}})
 
 
 TEAM_GROUP = ["id", "name", "shortName", "tla", "crest", "founded", "venue", "address", "website"]
@@ -77,25 +79,22 @@ def build_players(player_details: DataFrame, extra: tuple[str, ...] = ()) -> Dat
 
 def build_scorers(scorers: DataFrame) -> DataFrame:
     """One row per scorer entry of every scorers document."""
-    e = scorers.select(*LINEAGE, F.explode("scorers").alias("s"))
-    return e.select(
-        F.col("s.team.id").alias("club_id"), F.col("s.team.name").alias("football_club"),
-        F.col("s.playedMatches").alias("playedMatches"), F.col("s.goals").alias("goals"),
-        F.col("s.assists").alias("assists"), F.col("s.penalties").alias("penalties"),
-        F.col("s.player.id").alias("player_id"), F.col("s.player.name").alias("player_name"),
-        F.col("s.player.section").alias("section"), *LINEAGE)
+    e = explode_nested(scorers, [("scorers", "s")], keep=LINEAGE)
+    return project_nested(e, {
+        "club_id": "s.team.id", "football_club": "s.team.name", "playedMatches": "s.playedMatches",
+        "goals": "s.goals", "assists": "s.assists", "penalties": "s.penalties",
+        "player_id": "s.player.id", "player_name": "s.player.name", "section": "s.player.section",
+        **{c: c for c in LINEAGE}})
 
 
 def build_managers(teams: DataFrame) -> DataFrame:
     """One row per team listing: its coach (NULL fields when absent) and contract dates."""
-    e = teams.select(*LINEAGE, F.explode("teams").alias("t"))
-    return e.select(
-        F.col("t.coach.id").alias("manager_id"), F.col("t.id").alias("club_id"),
-        F.col("t.coach.name").alias("manager_name"),
-        F.col("t.coach.dateOfBirth").alias("date_of_birth"),
-        F.col("t.coach.nationality").alias("nationality"),
-        F.col("t.coach.contract.start").alias("contract_start_date"),
-        F.col("t.coach.contract.until").alias("contract_end_date"), *LINEAGE)
+    e = explode_nested(teams, [("teams", "t")], keep=LINEAGE)
+    return project_nested(e, {
+        "manager_id": "t.coach.id", "club_id": "t.id", "manager_name": "t.coach.name",
+        "date_of_birth": "t.coach.dateOfBirth", "nationality": "t.coach.nationality",
+        "contract_start_date": "t.coach.contract.start", "contract_end_date": "t.coach.contract.until",
+        **{c: c for c in LINEAGE}})
 
 
 def build_season(teams: DataFrame) -> DataFrame:

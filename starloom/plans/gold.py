@@ -74,7 +74,7 @@ class Warehouse:
         self.label = label
 
     # -- inputs -----------------------------------------------------------
-    def documents(self, feed: str, as_of=None, upto=None) -> DataFrame:
+    def documents(self, feed: str, upto=None) -> DataFrame:
         """A feed's documents, optionally only those fetched before ``upto``."""
         docs = read_feed(self.spark, self.feeds_dir, feed)
         return docs if upto is None else before(docs, upto)
