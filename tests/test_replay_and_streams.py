@@ -103,3 +103,71 @@ def test_stream_restart_matches_batch(spark, sample_dir):
     expected_feed = history.build_history(bronze.build_players(docs))
     cols = expected_feed.columns
     assert as_text(got_feed.select(*cols)) == as_text(expected_feed)
+
+
+def test_keyed_streams_survive_restarts(spark, sample_dir):
+    from starloom.plans import landing
+    from starloom.sources.feeds import FEEDS
+
+    root = tempfile.mkdtemp(prefix="streams-")
+    landings = {f: os.path.join(root, "landing", f) for f in FEEDS}
+    parts = {f: land_in_arrival_order(spark, sample_dir, f, 2)[1] for f in FEEDS}
+
+    def run():
+        alerts = jobs.run_late_document_alerts(spark, landings, f"{root}/alerts", f"{root}/alerts_ckpt",
+                                               files_per_batch=1)
+        daily = jobs.run_daily_poll_counts(spark, landings, f"{root}/daily", f"{root}/daily_ckpt",
+                                           files_per_batch=1)
+        totals = jobs.run_latest_scorer_totals(spark, landings["scorers"], f"{root}/totals",
+                                               f"{root}/totals_ckpt", files_per_batch=1)
+        return alerts, daily, totals
+
+    for f in FEEDS:
+        move_into(parts[f][0], landings[f], "a.parquet")
+    run()
+    for f in FEEDS:
+        move_into(parts[f][1], landings[f], "b.parquet")
+    alerts, daily, totals = run()
+    # A third run with nothing new changes nothing.
+    again = run()
+
+    expected_alerts = landing.late_documents(spark, sample_dir)
+    assert as_text(alerts) == as_text(expected_alerts.select(*alerts.columns))
+    docs = landing.landing_rows(spark, sample_dir)
+    day = utc_date("fetched_at")
+    expected_daily = docs.groupBy("feed", "competition_id", day.alias("day")).agg(
+        F.countDistinct("fetch_id").alias("documents"), F.count(F.lit(1)).alias("copies"))
+    assert as_text(daily) == as_text(expected_daily)
+    assert as_text(again[1]) == as_text(daily)
+    scorers = spark.read.schema(FEED_SCHEMAS["scorers"]).parquet(feed_path(sample_dir, "scorers"))
+    entries = (scorers.select(F.col("competition.id").alias("competition_id"), "fetched_at", "fetch_id",
+                              F.explode("scorers").alias("s"))
+               .where(F.col("competition_id").isNotNull() & F.col("s.player.id").isNotNull()))
+    newest = (entries.groupBy("competition_id", F.col("s.player.id").alias("player_id"))
+              .agg(F.max(F.struct("fetched_at", "fetch_id", F.col("s.team.id").alias("club_id"),
+                                  F.col("s.goals").alias("goals"), F.col("s.assists").alias("assists"),
+                                  F.col("s.penalties").alias("penalties"),
+                                  F.col("s.playedMatches").alias("played_matches"))).alias("e"))
+              .select("competition_id", "player_id", "e.club_id", "e.goals", "e.assists", "e.penalties",
+                      "e.played_matches", "e.fetched_at"))
+    assert as_text(totals) == as_text(newest)
+
+
+def test_batch_merge_skips_replayed_batches(spark, sample_dir):
+    from starloom.functions import utc
+    from starloom.streaming.jobs import BatchPlayerMerge
+
+    docs = spark.read.schema(FEED_SCHEMAS["player_details"]).parquet(feed_path(sample_dir, "player_details"))
+    store = TableStore(spark, tempfile.mkdtemp(prefix="merge-"))
+    ticks = iter([utc(2025, 1, 1), utc(2025, 2, 1), utc(2025, 3, 1)])
+    merge = BatchPlayerMerge(spark, store, clock=lambda: next(ticks))
+    early = docs.where(F.col("fetched_at") < F.lit(utc(2024, 12, 1)))
+    merge.apply(early, 0)
+    first = as_text(store.read("dim_players"))
+    merge.apply(early, 0)
+    assert as_text(store.read("dim_players")) == first
+    merge.apply(docs, 1)
+    dim = store.read("dim_players")
+    assert dim.where(F.col("player_id").isNotNull() & F.col("is_current")).groupBy("player_id").count() \
+        .where(F.col("count") > 1).count() == 0
+    assert dim.select("player_sk").distinct().count() == dim.count()
