@@ -66,6 +66,8 @@ def final_points_forecast(spark: SparkSession, feeds_dir: str, mid_season=MID_SE
     mid_docs = latest_documents(before(standings, mid_season), F.col("competition.id"), "competition_id")
     end_docs = latest_documents(standings, F.col("competition.id"), "competition_id")
     entries = _league_entries(standings)
+    # Leagues whose latest document precedes mid-season have nothing to forecast.
+    end_docs = end_docs.join(mid_docs, ["competition_id", "fetch_id"], "left_anti")
     mid = entries.join(mid_docs, ["competition_id", "fetch_id"], "left_semi")
     end = entries.join(end_docs, ["competition_id", "fetch_id"], "left_semi")
     clubs = mid.groupBy("competition_id").agg(F.count(F.lit(1)).alias("clubs"))
@@ -92,53 +94,67 @@ def final_points_forecast(spark: SparkSession, feeds_dir: str, mid_season=MID_SE
 def top_scorer_forecast(spark: SparkSession, feeds_dir: str, cutoff=MID_SEASON) -> DataFrame:
     """Forecast each competition's final top scorer from documents available at ``cutoff``.
 
-    A player's goals at the cutoff are projected over the season's matchdays
-    (twice the number of clubs minus one for leagues, from the competition's
-    latest squad document before the cutoff; the current matchday for cups),
-    and the player with the most projected goals is the forecast. The actual
-    top scorer comes from the competition's latest scorers document.
+    Features per player at the cutoff: goals so far, and the goals their
+    scoring rate would add over the competition's remaining matchdays (twice
+    the number of clubs minus one for leagues, from the competition's latest
+    squad document before the cutoff; none for cups). A least-squares model
+    of final goals on these features is fitted on half of the competitions
+    (by a hash of the id) and applied to all; ``held_out`` marks the others.
+    The player with the most predicted goals is the forecast;
+    ``leader_player_id`` is the cutoff's leader, the naive forecast to
+    compare with. The actual top scorer comes from the competition's latest
+    scorers document.
     """
     scorers = read_feed(spark, feeds_dir, "scorers")
+
+    def entries_of(docs_at: DataFrame) -> DataFrame:
+        chosen = scorers.join(docs_at, (scorers["competition.id"] == docs_at["competition_id"])
+                              & (scorers["fetch_id"] == docs_at["fetch_id"]), "left_semi")
+        return (distinct_documents(chosen)
+                .select(F.col("competition.id").alias("competition_id"),
+                        F.col("competition.type").alias("ctype"),
+                        F.col("season.currentMatchday").alias("matchday"), F.explode("scorers").alias("s"))
+                .where(F.col("s.player.id").isNotNull() & F.col("s.goals").isNotNull()))
+
     at_cut = latest_documents(before(scorers, cutoff), F.col("competition.id"), "competition_id")
-    cut_docs = distinct_documents(scorers.join(
-        at_cut, (scorers["competition.id"] == at_cut["competition_id"]) & (scorers["fetch_id"] == at_cut["fetch_id"]),
-        "left_semi"))
     squads = read_feed(spark, feeds_dir, "player_details")
     squad_doc = latest_documents(before(squads, cutoff), F.col("competition.id"), "competition_id")
     clubs = (squads.join(squad_doc, (squads["competition.id"] == squad_doc["competition_id"])
                          & (squads["fetch_id"] == squad_doc["fetch_id"]), "left_semi")
              .select(F.col("competition.id").alias("competition_id"), F.explode("teams.id").alias("club"))
              .groupBy("competition_id").agg(F.count_distinct("club").alias("clubs")))
-    entries = (cut_docs.select(F.col("competition.id").alias("competition_id"),
-                               F.col("competition.type").alias("ctype"),
-                               F.col("season.currentMatchday").alias("matchday"),
-                               F.explode("scorers").alias("s"))
-               .where(F.col("s.player.id").isNotNull() & F.col("s.goals").isNotNull())
-               .join(clubs, "competition_id", "left"))
     season_days = F.when((F.col("ctype") == "LEAGUE") & F.col("clubs").isNotNull(),
                          2 * (F.col("clubs") - 1)).otherwise(F.col("matchday"))
-    projected = F.when(F.col("matchday") > 0,
-                       F.col("s.goals") * F.greatest(season_days, F.col("matchday")) / F.col("matchday")) \
-        .otherwise(F.col("s.goals").cast("double"))
-    scored = entries.select("competition_id", F.col("s.player.id").alias("player_id"),
-                            F.col("s.player.name").alias("player_name"),
-                            F.col("s.goals").alias("goals_at_cutoff"), projected.alias("projected_goals"))
-    pick = scored.groupBy("competition_id").agg(F.max_by(
-        F.struct("player_id", "player_name", "goals_at_cutoff", "projected_goals"),
-        F.struct("projected_goals", "goals_at_cutoff", F.negative("player_id"))).alias("f"))
-    end_doc = latest_documents(scorers, F.col("competition.id"), "competition_id")
-    final = (distinct_documents(scorers.join(
-        end_doc, (scorers["competition.id"] == end_doc["competition_id"]) & (scorers["fetch_id"] == end_doc["fetch_id"]),
-        "left_semi"))
-        .select(F.col("competition.id").alias("competition_id"), F.explode("scorers").alias("s"))
-        .where(F.col("s.goals").isNotNull())
-        .groupBy("competition_id")
-        .agg(F.max_by(F.struct(F.col("s.player.id").alias("id"), F.col("s.goals").alias("goals")),
-                      F.struct(F.col("s.goals"), F.negative(F.col("s.player.id")))).alias("a")))
-    return (pick.join(final, "competition_id", "left")
+    remaining = F.greatest(F.coalesce(season_days - F.col("matchday"), F.lit(0)), F.lit(0))
+    rate = F.when(F.col("s.playedMatches") > 0, F.col("s.goals") / F.col("s.playedMatches")).otherwise(0.0)
+    features = (entries_of(at_cut).join(clubs, "competition_id", "left")
+                .select("competition_id", F.col("s.player.id").alias("player_id"),
+                        F.col("s.player.name").alias("player_name"),
+                        F.col("s.goals").cast("double").alias("goals_at_cutoff"),
+                        (rate * remaining).alias("extra"),
+                        (F.abs(F.xxhash64("competition_id")) % 2 == 0).alias("held_out")))
+    finals = (entries_of(latest_documents(scorers, F.col("competition.id"), "competition_id"))
+              .groupBy("competition_id", F.col("s.player.id").alias("player_id"))
+              .agg(F.max("s.goals").alias("final_goals")))
+    training = features.where(~F.col("held_out")).join(finals, ["competition_id", "player_id"])
+    coef = fit_least_squares(training, ["goals_at_cutoff", "extra"], "final_goals")
+    predicted = features.withColumn(
+        "predicted_goals", F.lit(coef[0]) + F.lit(coef[1]) * F.col("goals_at_cutoff")
+        + F.lit(coef[2]) * F.col("extra"))
+    pick = predicted.groupBy("competition_id").agg(
+        F.first("held_out").alias("held_out"),
+        F.max_by("player_id", F.struct("goals_at_cutoff", F.negative("player_id"))).alias("leader"),
+        F.max_by(F.struct("player_id", "player_name", "goals_at_cutoff", "predicted_goals"),
+                 F.struct("predicted_goals", "goals_at_cutoff", F.negative("player_id"))).alias("f"))
+    actual = finals.groupBy("competition_id").agg(
+        F.max_by(F.struct(F.col("player_id").alias("id"), F.col("final_goals").alias("goals")),
+                 F.struct("final_goals", F.negative("player_id"))).alias("a"))
+    return (pick.join(actual, "competition_id", "left")
             .select("competition_id", F.col("f.player_id").alias("forecast_player_id"),
                     F.col("f.player_name").alias("forecast_player_name"),
-                    F.col("f.goals_at_cutoff").alias("goals_at_cutoff"),
-                    F.col("f.projected_goals").alias("projected_goals"),
+                    F.col("f.goals_at_cutoff").cast("bigint").alias("goals_at_cutoff"),
+                    F.col("f.predicted_goals").alias("predicted_goals"),
+                    F.col("leader").alias("leader_player_id"),
                     F.col("a.id").alias("actual_player_id"), F.col("a.goals").alias("actual_goals"),
-                    (F.col("f.player_id") == F.col("a.id")).alias("correct")))
+                    (F.col("f.player_id") == F.col("a.id")).alias("correct"),
+                    (F.col("leader") == F.col("a.id")).alias("leader_correct"), "held_out"))
