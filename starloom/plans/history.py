@@ -1,4 +1,4 @@
-"""Player history from the documents themselves, with fetch-time validity.
+"""Player and coach histories from the documents themselves, with fetch-time validity.
 
 Unlike the Type 2 dimension, whose validity comes from load times, this
 history places every state at the time it was fetched: a version starts at
@@ -25,33 +25,59 @@ AS_OF_SNAPSHOT = utc(2025, 3, 1)
 SEASON_END = utc(2025, 7, 1)
 
 
-def document_states(bronze_players: DataFrame) -> DataFrame:
-    """One cleaned state per (player, document); NULL player ids are ignored.
+MANAGER_STATE = ["club_id", "manager_name", "date_of_birth", "manager_nationality",
+                 "contract_start_date", "contract_end_date"]
+
 
-    A player listed several times in one document takes the listing with
-    the smaller club id (NULL last), then the smaller record hash.
+def states_by_document(cleaned: DataFrame, key: str, state: list[str]) -> DataFrame:
+    """One state per (key, document); NULL keys are ignored.
+
+    A key listed several times in one document takes the listing with the
+    smaller club id (NULL last), then the smaller record hash.
     """
-    cleaned = silver.clean_players(bronze_players).where(F.col("player_id").isNotNull())
     pick = F.struct(F.col("club_id").isNull().alias("_nc"), F.col("club_id").alias("_c"),
                     F.col("record_hash").alias("_h"))
-    return (cleaned.groupBy("player_id", "fetch_id", "fetched_at")
-            .agg(F.min_by(F.struct(*STATE, "record_hash"), pick).alias("s"))
-            .select("player_id", "fetch_id", "fetched_at", "s.*"))
+    return (cleaned.where(F.col(key).isNotNull())
+            .groupBy(key, "fetch_id", "fetched_at")
+            .agg(F.min_by(F.struct(*state, "record_hash"), pick).alias("s"))
+            .select(key, "fetch_id", "fetched_at", "s.*"))
 
 
-def build_history(bronze_players: DataFrame) -> DataFrame:
-    """Version history per player: a new version whenever the record hash changes."""
-    runs = collapse_runs(document_states(bronze_players), ["player_id"], "fetched_at", "fetch_id",
-                         "record_hash", carry=STATE)
-    w = Window.partitionBy("player_id").orderBy("run_no")
+def versions_by_fetch_time(states: DataFrame, key: str, state: list[str]) -> DataFrame:
+    """Versions per key: a new version whenever the record hash changes, valid from its first document."""
+    runs = collapse_runs(states, [key], "fetched_at", "fetch_id", "record_hash", carry=state)
+    w = Window.partitionBy(key).orderBy("run_no")
     return runs.select(
-        "player_id", F.col("run_no").alias("version_no"), *STATE, "record_hash",
+        key, F.col("run_no").alias("version_no"), *state, "record_hash",
         F.col("first_ts").alias("valid_from"),
         F.lead("first_ts").over(w).alias("valid_to"),
         F.lead("first_ts").over(w).isNull().alias("is_current"),
         F.col("observations").alias("documents"))
 
 
+def document_states(bronze_players: DataFrame) -> DataFrame:
+    """One cleaned player state per (player, document)."""
+    return states_by_document(silver.clean_players(bronze_players), "player_id", STATE)
+
+
+def build_history(bronze_players: DataFrame) -> DataFrame:
+    """Version history per player: a new version whenever the record hash changes."""
+    return versions_by_fetch_time(document_states(bronze_players), "player_id", STATE)
+
+
+def manager_history_by_fetch_time(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each coach's versions with validity taken from teams document fetch times.
+
+    The coach counterpart of the player history: listings are cleaned as in
+    the silver manager table (names, three dates, record hash), and a version
+    starts whenever a coach's record hash changes between successive
+    documents listing them, so late arrivals never reorder the history.
+    """
+    cleaned = silver.clean_managers(bronze.build_managers(read_feed(spark, feeds_dir, "teams")))
+    states = states_by_document(cleaned, "manager_id", MANAGER_STATE)
+    return versions_by_fetch_time(states, "manager_id", MANAGER_STATE)
+
+
 def history(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return build_history(bronze.build_players(read_feed(spark, feeds_dir, "player_details")))
 

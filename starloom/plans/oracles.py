@@ -876,3 +876,31 @@ ORACLE_SQL.update({
     "warehouse_full_load": WAREHOUSE_FULL_LOAD_SQL,
     "manager_point_lookup": MANAGER_POINT_LOOKUP_SQL,
 })
+
+MANAGER_HISTORY_SQL = f"""
+WITH {_MANAGER_SOURCE},
+st AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY manager_id, fetch_id
+                              ORDER BY club_id ASC NULLS LAST, record_hash) AS rn
+                      FROM src WHERE manager_id IS NOT NULL) WHERE rn = 1),
+fl AS (SELECT *, CASE WHEN lag(fetch_id) OVER w IS NULL OR lag(record_hash) OVER w <> record_hash
+                      THEN 1 ELSE 0 END AS starts
+       FROM st WINDOW w AS (PARTITION BY manager_id ORDER BY fetched_at, fetch_id)),
+vn AS (SELECT *, sum(starts) OVER (PARTITION BY manager_id ORDER BY fetched_at, fetch_id
+                                   ROWS UNBOUNDED PRECEDING) AS version_no FROM fl),
+vs AS (SELECT manager_id, CAST(version_no AS INTEGER) AS version_no,
+              first(club_id ORDER BY fetched_at, fetch_id) AS club_id,
+              first(manager_name ORDER BY fetched_at, fetch_id) AS manager_name,
+              first(date_of_birth ORDER BY fetched_at, fetch_id) AS date_of_birth,
+              first(manager_nationality ORDER BY fetched_at, fetch_id) AS manager_nationality,
+              first(contract_start_date ORDER BY fetched_at, fetch_id) AS contract_start_date,
+              first(contract_end_date ORDER BY fetched_at, fetch_id) AS contract_end_date,
+              first(record_hash ORDER BY fetched_at, fetch_id) AS record_hash,
+              min(fetched_at) AS valid_from, count(*) AS documents
+       FROM vn GROUP BY manager_id, version_no)
+SELECT manager_id, version_no, club_id, manager_name, date_of_birth, manager_nationality,
+       contract_start_date, contract_end_date, record_hash, valid_from,
+       lead(valid_from) OVER w AS valid_to, lead(valid_from) OVER w IS NULL AS is_current, documents
+FROM vs WINDOW w AS (PARTITION BY manager_id ORDER BY version_no)
+"""
+
+ORACLE_SQL["manager_history_by_fetch_time"] = MANAGER_HISTORY_SQL
