@@ -7,12 +7,13 @@ import os
 import duckdb
 import pytest
 
-from starloom.plans import (analytics, bronze, gold, history, landing, quality, reports, silver)
+from starloom.plans import (analytics, bronze, gold, history, landing, quality, reports, silver,
+                            warehouse)
 from starloom.plans.oracles import ORACLE_SQL
 from starloom.streaming import jobs as streaming
 from starloom.sources.feeds import FEEDS
 
-MODULES = (bronze, silver, gold, analytics, history, landing, quality, reports, streaming)
+MODULES = (bronze, silver, gold, analytics, history, landing, quality, reports, warehouse, streaming)
 
 
 def query(name):
