@@ -11,6 +11,7 @@ its own folder, so a later process can reopen it.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -36,41 +37,58 @@ class TableStore:
         self._load_manifest()
 
     # -- manifest ---------------------------------------------------------
-    def _manifest_path(self) -> str:
+    # The manifest is a sequence of numbered JSON files; the highest number
+    # is current. An update writes the next number (through a temporary
+    # name and a rename) and never deletes or rewrites an earlier file.
+    def _manifest_dir(self) -> str:
         return f"{self.root}/_manifest"
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self._manifest_path())
+        path = jvm.org.apache.hadoop.fs.Path(self._manifest_dir())
         return path.getFileSystem(conf), path, jvm
 
+    def _manifest_numbers(self) -> list[int]:
+        fs, folder, _ = self._fs()
+        if not fs.exists(folder):
+            return []
+        numbers = []
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if name.endswith(".json") and name[:-5].isdigit():
+                numbers.append(int(name[:-5]))
+        return sorted(numbers)
+
     def _load_manifest(self) -> None:
-        fs, path, _ = self._fs()
-        if fs.exists(path):
-            stream = fs.open(path)
-            try:
-                reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                    self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-                text = "".join(iter(reader.readLine, None))
-            finally:
-                stream.close()
-            data = json.loads(text)
-            self._versions = {k: int(v) for k, v in data["tables"].items()}
-            self.properties = dict(data.get("properties", {}))
+        numbers = self._manifest_numbers()
+        if not numbers:
+            return
+        fs, _, jvm = self._fs()
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{self._manifest_dir()}/{numbers[-1]:08d}.json"))
+        try:
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            text = "".join(iter(reader.readLine, None))
+        finally:
+            stream.close()
+        data = json.loads(text)
+        self._versions = {k: int(v) for k, v in data["tables"].items()}
+        self.properties = dict(data.get("properties", {}))
 
     def _save_manifest(self) -> None:
-        fs, path, jvm = self._fs()
-        tmp = jvm.org.apache.hadoop.fs.Path(self._manifest_path() + ".tmp")
-        out = fs.create(tmp, True)
+        fs, _, jvm = self._fs()
+        numbers = self._manifest_numbers()
+        number = (numbers[-1] + 1) if numbers else 1
+        final = jvm.org.apache.hadoop.fs.Path(f"{self._manifest_dir()}/{number:08d}.json")
+        tmp = jvm.org.apache.hadoop.fs.Path(f"{self._manifest_dir()}/.{number:08d}.json.{uuid.uuid4().hex}")
+        out = fs.create(tmp, False)
         try:
             body = {"tables": self._versions, "properties": self.properties}
             out.write(bytearray(json.dumps(body, sort_keys=True).encode("utf-8")))
         finally:
             out.close()
-        if fs.exists(path):
-            fs.delete(path, False)
-        fs.rename(tmp, path)
+        if not fs.rename(tmp, final):
+            raise RuntimeError(f"could not commit manifest {number} of {self.root}")
 
     # -- locations --------------------------------------------------------
     def path(self, name: str) -> str | None:
@@ -210,9 +228,14 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 def replace_table(spark: SparkSession, database: str, name: str, df: DataFrame,
                   location: str) -> DataFrame:
-    """Replace a catalog table's rows and schema (staging tables of facts)."""
+    """Replace a catalog table's rows and schema (staging tables of facts).
+
+    Each replacement writes to a new folder under ``location`` and points the
+    external table at it, so no earlier data folder is removed.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    (df.write.mode("overwrite").format("parquet").option("path", location)
+    folder = f"{location.rstrip('/')}/{uuid.uuid4().hex}"
+    (df.write.mode("overwrite").format("parquet").option("path", folder)
      .saveAsTable(f"{database}.{name}"))
     return spark.table(f"{database}.{name}")
 

@@ -100,3 +100,17 @@ def test_star_join_multiplies(spark):
     out = star_join(fact, [(managers, "club_id", "manager_sk"), (players, "club_id", "player_sk")])
     assert out.count() == 6
     assert out.columns == ["manager_sk", "player_sk", "club_id", "points"]
+
+
+def test_full_load_refuses_a_filled_gold_table(spark, sample_dir):
+    import tempfile
+
+    from starloom.plans.gold import DIM_SEASON, GoldTargetNotEmpty, Warehouse
+    from starloom.plans.warehouse import full_load
+    from starloom.sources.tables import TableStore
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="wh-"))
+    row = spark.createDataFrame([(1, "x", "2024", None, None, 1, None, "s", None, None)], DIM_SEASON)
+    store.overwrite("dim_season", row)
+    with pytest.raises(GoldTargetNotEmpty):
+        full_load(Warehouse(spark, sample_dir, store=store))
