@@ -806,9 +806,9 @@ FROM docs WHERE epoch_us(received_at) - epoch_us(fetched_at) > 86400000000
 """
 
 STREAM_DAILY_POLL_COUNTS_SQL = "WITH " + _DOCUMENTS + """
-SELECT feed, competition_id, CAST(fetched_at AS DATE) AS day, count(DISTINCT fetch_id) AS documents,
-       count(*) AS copies
-FROM rows_all GROUP BY feed, competition_id, CAST(fetched_at AS DATE)
+SELECT feed, competition_id, CAST(timezone('UTC', fetched_at) AS DATE) AS day,
+       count(DISTINCT fetch_id) AS documents, count(*) AS copies
+FROM rows_all GROUP BY feed, competition_id, CAST(timezone('UTC', fetched_at) AS DATE)
 """
 
 STREAM_LATEST_SCORER_TOTALS_SQL = """
