@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions import utc
+from starloom.functions import clean_venue, normalize, record_hash, trim_spaces, utc
 from starloom.operators.graph import connected_components
 from starloom.operators.runs import collapse_runs
 from starloom.plans import bronze, silver
@@ -78,6 +78,34 @@ def manager_history_by_fetch_time(spark: SparkSession, feeds_dir: str) -> DataFr
     return versions_by_fetch_time(states, "manager_id", MANAGER_STATE)
 
 
+CLUB_STATE = ["football_club", "club_abbreviation", "club_logo", "club_address", "club_website",
+              "founded", "venue"]
+
+
+def club_listings(club_info: DataFrame) -> DataFrame:
+    """Every club listing of every club_info document, cleaned as in the silver club table."""
+    listed = club_info.select("fetch_id", "fetched_at", F.explode("teams").alias("t"))
+    cleaned = listed.select(
+        F.col("t.id").alias("club_id"), normalize(F.col("t.shortName")).alias("football_club"),
+        trim_spaces(F.col("t.tla")).alias("club_abbreviation"), trim_spaces(F.col("t.crest")).alias("club_logo"),
+        normalize(F.col("t.address")).alias("club_address"), trim_spaces(F.col("t.website")).alias("club_website"),
+        F.col("t.founded").alias("founded"), clean_venue(F.col("t.venue")).alias("venue"), "fetch_id", "fetched_at")
+    return cleaned.withColumn("record_hash", record_hash(*CLUB_STATE))
+
+
+def club_history_by_fetch_time(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each club's attribute versions with validity taken from club_info fetch times.
+
+    Listings are cleaned as in the silver club table (short name, code, crest,
+    address, website, founding year, venue) and hashed; a version starts
+    whenever a club's hash changes between successive documents listing it,
+    so the history tells which name or venue a club had at any instant.
+    """
+    states = states_by_document(club_listings(read_feed(spark, feeds_dir, "club_info")), "club_id",
+                                CLUB_STATE)
+    return versions_by_fetch_time(states, "club_id", CLUB_STATE)
+
+
 def history(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return build_history(bronze.build_players(read_feed(spark, feeds_dir, "player_details")))
 

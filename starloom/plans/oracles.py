@@ -904,3 +904,37 @@ FROM vs WINDOW w AS (PARTITION BY manager_id ORDER BY version_no)
 """
 
 ORACLE_SQL["manager_history_by_fetch_time"] = MANAGER_HISTORY_SQL
+
+CLUB_HISTORY_SQL = f"""
+WITH l AS (SELECT fetch_id, fetched_at, unnest(teams) AS t FROM club_info),
+c AS (SELECT t.id AS club_id, {_norm('t.shortName')} AS football_club, trim(t.tla, ' ') AS club_abbreviation,
+             trim(t.crest, ' ') AS club_logo, {_norm('t.address')} AS club_address,
+             trim(t.website, ' ') AS club_website, t.founded AS founded,
+             regexp_replace({_norm('t.venue')}, '[''-]', '', 'g') AS venue, fetch_id, fetched_at FROM l),
+h AS (SELECT *, sha256(concat_ws('||', football_club, club_abbreviation, club_logo, club_address,
+                                 club_website, founded, venue)) AS record_hash FROM c),
+st AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY club_id, fetch_id ORDER BY record_hash) AS rn
+                      FROM h WHERE club_id IS NOT NULL) WHERE rn = 1),
+fl AS (SELECT *, CASE WHEN lag(fetch_id) OVER w IS NULL OR lag(record_hash) OVER w <> record_hash
+                      THEN 1 ELSE 0 END AS starts
+       FROM st WINDOW w AS (PARTITION BY club_id ORDER BY fetched_at, fetch_id)),
+vn AS (SELECT *, sum(starts) OVER (PARTITION BY club_id ORDER BY fetched_at, fetch_id
+                                   ROWS UNBOUNDED PRECEDING) AS version_no FROM fl),
+vs AS (SELECT club_id, CAST(version_no AS INTEGER) AS version_no,
+              first(football_club ORDER BY fetched_at, fetch_id) AS football_club,
+              first(club_abbreviation ORDER BY fetched_at, fetch_id) AS club_abbreviation,
+              first(club_logo ORDER BY fetched_at, fetch_id) AS club_logo,
+              first(club_address ORDER BY fetched_at, fetch_id) AS club_address,
+              first(club_website ORDER BY fetched_at, fetch_id) AS club_website,
+              first(founded ORDER BY fetched_at, fetch_id) AS founded,
+              first(venue ORDER BY fetched_at, fetch_id) AS venue,
+              first(record_hash ORDER BY fetched_at, fetch_id) AS record_hash,
+              min(fetched_at) AS valid_from, count(*) AS documents
+       FROM vn GROUP BY club_id, version_no)
+SELECT club_id, version_no, football_club, club_abbreviation, club_logo, club_address, club_website,
+       founded, venue, record_hash, valid_from, lead(valid_from) OVER w AS valid_to,
+       lead(valid_from) OVER w IS NULL AS is_current, documents
+FROM vs WINDOW w AS (PARTITION BY club_id ORDER BY version_no)
+"""
+
+ORACLE_SQL["club_history_by_fetch_time"] = CLUB_HISTORY_SQL
