@@ -116,3 +116,36 @@ def gap_sessions(obs: DataFrame, keys: list[str], ts: str, tiebreak: str, gap_se
                   .drop("_m"))
     joined = within.join(per_bucket, [*keys, "_b"], "left")
     return joined.select(*obs.columns, F.coalesce("_within", "_carry").alias(name))
+
+
+def as_of_join(left: DataFrame, right: DataFrame, keys: list[str], ts: str, right_cols: list[str],
+               bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Attach to each left row the right row of the same key with the latest time at or before it.
+
+    ``right`` must hold at most one row per (key, ``ts``). Both sides are
+    unioned and ordered by time per key (right rows first on ties); each left
+    row takes the last right row before it. As elsewhere this runs in two
+    stages: a running "last value" inside each (key, time bucket), and, for
+    left rows with no right row earlier in their bucket, the last right row of
+    the key's earlier buckets. Left rows with no such right row get NULLs.
+    """
+    lcols = [c for c in left.columns if c not in keys and c != ts]
+    payload = F.struct(*[F.col(c) for c in right_cols])
+    r = right.select(*keys, ts, F.lit(0).alias("_side"), payload.alias("_r"),
+                     *[F.lit(None).cast(left.schema[c].dataType).alias(c) for c in lcols])
+    lft = left.select(*keys, ts, F.lit(1).alias("_side"), F.lit(None).cast(r.schema["_r"].dataType).alias("_r"),
+                      *lcols)
+    both = r.unionByName(lft).withColumn("_b", F.floor(F.unix_seconds(F.col(ts)) / bucket_seconds))
+    inside = Window.partitionBy(*keys, "_b").orderBy(F.col(ts), F.col("_side")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    within = both.withColumn("_within", F.last("_r", ignorenulls=True).over(inside))
+    # Every bucket of the key (left-only ones included, with no right row)
+    # so that each can receive the carry from earlier buckets.
+    last_per_bucket = (both.groupBy(*keys, "_b")
+                       .agg(F.max_by("_r", F.when(F.col("_side") == 0, F.col(ts))).alias("_m")))
+    carried = last_per_bucket.withColumn("_carry", F.last("_m", ignorenulls=True).over(
+        Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))).drop("_m")
+    joined = (within.where(F.col("_side") == 1)
+              .join(carried, [*keys, "_b"], "left"))
+    match = F.coalesce(F.col("_within"), F.col("_carry"))
+    return joined.select(*keys, ts, *lcols, *[match.getField(c).alias(c) for c in right_cols])

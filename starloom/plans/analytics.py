@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import normalize, parse_loose_date
-from starloom.operators.dedupe import latest_documents
-from starloom.operators.runs import collapse_runs, previous_values
+from starloom.operators.dedupe import first_per_key, latest_documents
+from starloom.operators.runs import as_of_join, collapse_runs, previous_values
 from starloom.sources.feeds import distinct_documents, read_feed
 
 MEASURES = {"playedGames": "played_games", "won": "won", "draw": "draw", "lost": "lost",
@@ -301,3 +301,36 @@ def club_competitions(spark: SparkSession, feeds_dir: str) -> DataFrame:
            .groupBy("club_id").agg(F.array_sort(F.collect_set("cid")).alias("competition_ids")))
     return ids.select("club_id", F.size("competition_ids").cast("bigint").alias("competitions"),
                       "competition_ids")
+
+
+def standings_snapshot_fact(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Additive standings fact: one row per overall-table entry of every document, with its coach.
+
+    Each club's entry in a document's overall (TOTAL) tables is one row keyed
+    by (competition, fetch_id, club), so points can be summed or averaged per
+    snapshot without the fan-out of the version-keyed fact. The coach is the
+    one listed for the club in the latest teams document fetched at or
+    before the standings document (an as-of join on fetch time).
+    """
+    entries = (table_entries(read_feed(spark, feeds_dir, "standings"), distinct=True)
+               .where((F.col("table_type") == "TOTAL") & F.col("e.team.id").isNotNull()
+                      & F.col("competition_id").isNotNull())
+               .select("competition_id", "fetch_id", "fetched_at", "group_name",
+                       F.col("e.team.id").alias("club_id"), F.col("e.position").alias("position"),
+                       F.col("e.playedGames").alias("played_games"), F.col("e.points").alias("points"),
+                       F.col("e.goalDifference").alias("goal_difference")))
+    entries = first_per_key(entries, ["fetch_id", "club_id"], [F.col("position").asc_nulls_last()])
+    coaches = (read_feed(spark, feeds_dir, "teams")
+               .select("fetch_id", "fetched_at", F.posexplode("teams").alias("pos", "t"))
+               .where(F.col("t.id").isNotNull())
+               .select(F.col("t.id").alias("club_id"), "fetched_at", "fetch_id", "pos",
+                       F.col("t.coach.id").alias("manager_id"),
+                       normalize(F.col("t.coach.name")).alias("manager_name")))
+    coaches = first_per_key(coaches, ["club_id", "fetched_at"],
+                            [F.col("fetch_id").desc(), F.col("pos").asc()])
+    coaches = coaches.select("club_id", "fetched_at", "manager_id", "manager_name",
+                             F.col("fetched_at").alias("coach_seen_at"))
+    return as_of_join(entries, coaches, ["club_id"], "fetched_at",
+                      ["manager_id", "manager_name", "coach_seen_at"]).select(
+        "competition_id", "fetch_id", "fetched_at", "club_id", "group_name", "position", "played_games",
+        "points", "goal_difference", "manager_id", "manager_name", "coach_seen_at")

@@ -938,3 +938,23 @@ FROM vs WINDOW w AS (PARTITION BY club_id ORDER BY version_no)
 """
 
 ORACLE_SQL["club_history_by_fetch_time"] = CLUB_HISTORY_SQL
+
+STANDINGS_SNAPSHOT_FACT_SQL = "WITH " + _ENTRIES + """,
+e AS (SELECT * FROM (
+        SELECT competition_id, fetch_id, fetched_at, group_name, e.team.id AS club_id, e.position AS position,
+               e.playedGames AS played_games, e.points AS points, e.goalDifference AS goal_difference,
+               row_number() OVER (PARTITION BY fetch_id, e.team.id ORDER BY e.position ASC NULLS LAST) AS rn
+        FROM en WHERE table_type = 'TOTAL' AND e.team.id IS NOT NULL AND competition_id IS NOT NULL)
+      WHERE rn = 1),
+l AS (SELECT fetch_id, fetched_at, unnest(teams) AS t, generate_subscripts(teams, 1) AS pos FROM teams),
+co AS (SELECT * FROM (
+         SELECT t.id AS club_id, fetched_at, t.coach.id AS manager_id, lower(trim(t.coach.name, ' ')) AS manager_name,
+                row_number() OVER (PARTITION BY t.id, fetched_at ORDER BY fetch_id DESC, pos) AS rn
+         FROM l WHERE t.id IS NOT NULL)
+       WHERE rn = 1)
+SELECT e.competition_id, e.fetch_id, e.fetched_at, e.club_id, e.group_name, e.position, e.played_games,
+       e.points, e.goal_difference, co.manager_id, co.manager_name, co.fetched_at AS coach_seen_at
+FROM e ASOF LEFT JOIN co ON e.club_id = co.club_id AND e.fetched_at >= co.fetched_at
+"""
+
+ORACLE_SQL["standings_snapshot_fact"] = STANDINGS_SNAPSHOT_FACT_SQL

@@ -117,3 +117,23 @@ def test_gap_sessions_match_sorted_scan(spark):
                 if i == 0 or (r[1] - seq[i - 1][1]).total_seconds() > gap:
                     start = r[1]
                 assert got[r[2]] == start
+
+
+def test_as_of_join_matches_brute_force(spark):
+    from starloom.operators.runs import as_of_join
+
+    rng = random.Random(9)
+    base = datetime(2024, 8, 1)
+    right = {(k, base + timedelta(hours=rng.randrange(0, 24 * 15))): f"r{k}-{i}"
+             for k in range(4) for i in range(12)}
+    left = [(k, base + timedelta(hours=rng.randrange(0, 24 * 15)), i) for k in range(5) for i in range(30)]
+    # One left row exactly at a right time: the right row counts (at or before).
+    k0, t0 = next(iter(right))
+    left.append((k0, t0, 999))
+    rdf = spark.createDataFrame([(k, t, v) for (k, t), v in right.items()], "k int, ts timestamp, v string")
+    ldf = spark.createDataFrame(left, "k int, ts timestamp, n int")
+    for bucket in (3600, 86400):
+        got = {(r.k, r.n): r.v for r in as_of_join(ldf, rdf, ["k"], "ts", ["v"], bucket).collect()}
+        for k, t, n in left:
+            earlier = [(rt, v) for (rk, rt), v in right.items() if rk == k and rt <= t]
+            assert got[(k, n)] == (max(earlier)[1] if earlier else None)

@@ -23,7 +23,8 @@ def plan_text(df) -> str:
 def test_plans_have_no_cartesian_products_or_python(spark, sample_dir):
     for fn in (analytics.latest_standings, analytics.league_position_movement,
                analytics.squad_roster_changes, landing.late_document_report, landing.poll_coverage,
-               history.player_history_by_fetch_time, analytics.manager_tenures):
+               history.player_history_by_fetch_time, analytics.manager_tenures,
+               analytics.standings_snapshot_fact, history.club_history_by_fetch_time):
         text = plan_text(fn(spark, sample_dir))
         for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
                        "ArrowEvalPython"):
