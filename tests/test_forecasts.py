@@ -1,4 +1,4 @@
-"""Forecasts judged on held-out competitions."""
+"""Forecasts evaluated on held-out competitions."""
 
 import os
 

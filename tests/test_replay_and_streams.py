@@ -39,7 +39,7 @@ def rows(df):
 def test_replay_equals_sequential_loads_and_resumes(spark, sample_dir):
     folder = small_feed(spark, sample_dir, days=5)
     docs = spark.read.schema(FEED_SCHEMAS["player_details"]).parquet(feed_path(folder, "player_details"))
-    # Sequential reference: one real Type 2 load per arrival day.
+    # Sequential baseline: one real Type 2 load per arrival day.
     wh = Warehouse(spark, folder)
     for d in arrival_days(docs):
         as_of = _midnight(d + timedelta(days=1))
