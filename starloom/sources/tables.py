@@ -233,7 +233,8 @@ def replace_table(spark: SparkSession, database: str, name: str, df: DataFrame,
     Each replacement writes to a new folder under ``location`` and points the
     external table at it, so no earlier data folder is removed.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    # The database lives beside its tables, never in the process's working folder.
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location.rstrip('/')}/_database'")
     folder = f"{location.rstrip('/')}/{uuid.uuid4().hex}"
     (df.write.mode("overwrite").format("parquet").option("path", folder)
      .saveAsTable(f"{database}.{name}"))
