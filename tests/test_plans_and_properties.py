@@ -89,3 +89,23 @@ def test_type2_invariants(spark, sequence):
     again = conform(scd2_merge(dim, last, "player_id", TRACKED, utc(2025, 2, 1), "player_sk", "t"),
                     DIM_PLAYERS)
     assert sorted(map(str, again.collect())) == sorted(map(str, dim.collect()))
+
+
+def test_results_do_not_depend_on_partitioning(spark, sample_dir):
+    from starloom.plans import gold
+
+    def snapshot():
+        out = []
+        for fn in (gold.gold_dim_players, history.player_history_by_fetch_time, landing.poll_coverage):
+            out.append(sorted(tuple(str(v) for v in r) for r in fn(spark, sample_dir).collect()))
+        return out
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = snapshot()
+        spark.conf.set("spark.sql.shuffle.partitions", "7")
+        seven = snapshot()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == seven
