@@ -191,9 +191,10 @@ class PlayerChangeFeed:
     """Fetch-time version history maintained batch by batch.
 
     Each micro-batch appends its documents' player states to an observation
-    table (the per-player state), then recomputes the history of only the
-    players it touched and upserts all their versions; a late document can
-    therefore split, merge or shorten versions already emitted.
+    table (the per-player state), then reads back only the touched players'
+    observations, recomputes their histories and upserts all their versions;
+    a late document can therefore split, merge or shorten versions already
+    emitted.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -205,7 +206,7 @@ class PlayerChangeFeed:
         states = document_states(bronze.build_players(docs))
         self.observations.write(states, batch_id)
         touched = states.select("player_id").distinct()
-        seen = self.observations.read().join(touched, "player_id", "left_semi")
+        seen = self.observations.read(only=touched)
         runs = collapse_runs(seen, ["player_id"], "fetched_at", "fetch_id", "record_hash", carry=STATE)
         w = Window.partitionBy("player_id").orderBy("run_no")
         versions = runs.select(

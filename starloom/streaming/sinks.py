@@ -56,14 +56,22 @@ class KeyedBatchLog:
         rows.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.parquet(
             f"{self.root}/batch-{batch_id:012d}-{attempt}")
 
-    def read(self, schema=None) -> DataFrame:
-        """Latest rows per key over all committed batches."""
+    def read(self, schema=None, only: DataFrame | None = None) -> DataFrame:
+        """Latest rows per key over all committed batches.
+
+        ``only`` restricts the read to rows whose key columns it contains
+        (a semi-join applied before the per-key window, so only those keys'
+        rows are shuffled).
+        """
         paths = [p for _, p in self._committed()]
         if not paths:
             if schema is None:
                 raise ValueError("no committed batches and no schema given")
             return self.spark.createDataFrame([], schema)
         rows = self.spark.read.parquet(*paths)
+        if only is not None:
+            shared = [c for c in only.columns if c in rows.columns]
+            rows = rows.join(only.select(*shared).distinct(), shared, "left_semi")
         newest = F.max("_batch").over(Window.partitionBy(*self.keys))
         return (rows.withColumn("_newest", newest).where(F.col("_batch") == F.col("_newest"))
                 .drop("_batch", "_newest"))
