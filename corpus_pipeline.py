@@ -1,3 +1,76 @@
-"""Cleaning a collection of documents for language-model training, stage by stage."""
+"""Cleaning a collection of documents for language-model training, stage by stage.
 
-STAGES = []
+Each stage takes the documents that the one before it kept and returns the same
+columns; the last one returns token ids. ``run`` writes every stage's result to
+the shared folder, so a lost executor never costs more than one stage.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starloom.llm import bpe, decontamination, passages, similarity, toxicity
+from starloom.llm.texts import read_documents
+from starloom.session import new_run_folder
+
+
+def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that are more likely toxic than not, by a model learnt from the labelled ones."""
+    labels = read_documents(spark, sf_dir, "labels").where(~toxicity.held_out())
+    scored = toxicity.score(docs, "text", toxicity.learn(docs, labels), "_toxicity")
+    return scored.where("_toxicity < 0.5").select(*docs.columns)
+
+
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document of smallest id of each class of near duplicates."""
+    return similarity.drop_near_duplicates(docs).select(*docs.columns)
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut passages of 400 bytes or more that occur elsewhere out of the texts; no document goes.
+
+    A character that is cut through goes as a whole. Null texts stay null.
+    """
+    kept = passages.remove_repeats(docs.withColumn("_null", F.col("text").isNull()), "doc_id", "text", "_kept")
+    text = F.regexp_replace(F.make_valid_utf8(F.col("_kept").cast("string")), "�", "")
+    changed = (kept.withColumn("text", F.when(F.col("_null"), F.lit(None)).when(F.col("n_removed") > 0, text)
+                               .otherwise(F.col("_kept").cast("string"))))
+    return changed.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+                              .cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that hold a passage of a benchmark item."""
+    found = decontamination.find_leaks(docs, "text", read_documents(spark, sf_dir, "benchmark"))
+    return found.where(F.size("hit_words") == 0).select(*docs.columns)
+
+
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Encode the texts; ``text`` is what the ids decode to, which equals the text that went in."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = bpe.encode(docs, "text", path, drop=("text",))
+    return (bpe.decode(encoded, "token_ids", path, out="text")
+            .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("bigint"))
+            .select(*docs.columns, "token_ids", "n_tokens"))
+
+
+STAGES = [
+    ("toxicity", reject_toxic),
+    ("near duplicates", keep_one_of_near_duplicates),
+    ("repeated passages", cut_repeated_passages),
+    ("benchmark leaks", drop_benchmark_leaks),
+    ("tokens", tokenize),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents in ``sf_dir`` and return the tokenized result."""
+    docs, folder = read_documents(spark, sf_dir), new_run_folder(spark, "pipeline")
+    for number, (_, stage) in enumerate(STAGES):
+        path = f"{folder}/{number}"
+        stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs
