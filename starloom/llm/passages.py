@@ -163,12 +163,13 @@ def _store(df: DataFrame) -> DataFrame:
 def repeated_spans(texts: DataFrame, packed: DataFrame, store: Callable[[DataFrame], DataFrame] = _store) -> DataFrame:
     """Spans ``(key, low, high)`` of repeated windows, which may overlap; in bytes."""
     every = runs(texts)
-    again = every.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    # Stored, so that the joins read both sides from plain exchanges, where a hot core can be split.
+    again = store(every.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"))
     live = store(every.join(again, "core"))
     kinds = store(live.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "low", "more")).alias("one")))
     whole = (live.join(kinds.where("n > 1").select("core", "whole"), ["core", "whole"])
              .select("key", "low", (F.col("low") + F.col("more") + LENGTH).alias("high")))
-    shared = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    shared = store(kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1"))
     wanted = (kinds.join(shared, "core")
               .select("one.key", F.struct("core", "one.low", "one.more", (F.col("n") > 1).alias("known"),
                                           (F.col("kinds") > CROWDED).alias("crowded")).alias("run")))
