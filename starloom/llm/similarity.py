@@ -17,7 +17,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.texts import add_columns, read_documents, slices, words_of
@@ -192,7 +192,9 @@ def near_duplicates(df: DataFrame, row_id: str, text: str,
             .join(found, "set_key", "left").join(degree, "set_key", "left")
             .select("key", "id", F.coalesce("component", "set_key", "key").alias("component"),
                     F.coalesce("copies", F.lit(1)).alias("copies"), F.coalesce("links", F.lit(0)).alias("links")))
-    names = rows.groupBy("component").agg(F.min("id").alias("class_id"), F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("_first"))
+    # Written first, so that the join below can split a very large class.
+    names = materialize(rows.groupBy("component").agg(
+        F.min("id").alias("class_id"), F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("_first")))
     return (rows.join(names, "component")
             .select("key", "id", "class_id", "copies", "links", (F.col("_first.key") == F.col("key")).alias("first")))
 
@@ -200,8 +202,6 @@ def near_duplicates(df: DataFrame, row_id: str, text: str,
 def drop_near_duplicates(df: DataFrame, row_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Keep one row of each class of near duplicates, the one with the smallest id, with all its columns."""
     kept = near_duplicates(df, row_id, text).where("first").select(F.col("key").alias("_key"))
-    from pyspark.sql import Window
-
     rows = df.withColumn("_key", F.xxhash64(row_id, text)).join(kept, "_key", "left_semi")
     return (rows.withColumn("_copy", F.row_number().over(Window.partitionBy("_key").orderBy("_key")))
             .where("_copy = 1").drop("_key", "_copy"))
