@@ -29,7 +29,7 @@ from starloom.llm.texts import add_columns, read_documents, slices
 #: Words in the compiled lexicon, and so an upper bound of what reaches the driver.
 LEXICON_WORDS = 65_536
 #: Words that a worker remembers before it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 NO_MERGE = np.int64(1) << 40
 
 

@@ -24,12 +24,13 @@ LONGEST = 64
 @lru_cache(1)
 def character_classes() -> np.ndarray:
     """The class of every code point."""
-    categories = np.frombuffer("".join(map(unicodedata.category, map(chr, range(0x110000)))).encode(), "S2")
     table = np.full(0x110000, OTHER, np.uint8)
-    major = categories.astype("S1")
-    table[major == b"L"], table[major == b"N"] = LETTER, NUMBER
-    # White space: separators, tab to carriage return, and next line.
-    table[(major == b"Z")], table[9:14], table[0x85] = SPACE, SPACE, SPACE
+    for start in range(0, 0x110000, 0x10000):
+        names = "".join(unicodedata.category(chr(c))[0] for c in range(start, start + 0x10000))
+        major = np.frombuffer(names.encode(), np.uint8)
+        for letter, kind in (("L", LETTER), ("N", NUMBER), ("Z", SPACE)):
+            table[start:start + 0x10000][major == ord(letter)] = kind
+    table[9:14], table[0x85] = SPACE, SPACE  # tab to carriage return, next line
     return table
 
 

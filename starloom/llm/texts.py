@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 #: Bytes of text that are worked on at once; numpy scratch arrays are a small multiple of this.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 #: Words are runs of digits, lower-case ASCII letters and non-ASCII characters once A-Z is
 #: lower-cased. Every byte of a non-ASCII character is above 0x7F, so bytes decide alone.
