@@ -20,7 +20,7 @@ GRAMS = (3, 4, 5, 6)  # bytes, with the space on either side of a word
 SLOTS = 18  # log2 of the number of embeddings
 SIZE = 8  # of one embedding
 #: Labelled texts to learn from, for each label, and their greatest length in characters.
-SAMPLE_ROWS = 2500
+SAMPLE_ROWS = 1500
 SAMPLE_CHARS = 20_000
 STEPS = 40
 _MIX = np.uint64(0x9E3779B97F4A7C15)
