@@ -11,7 +11,6 @@ from starloom.operators.keys import reliable_checkpoint
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 10_000,
                          materialize: Callable[[DataFrame], DataFrame] = reliable_checkpoint
                          ) -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
@@ -20,8 +19,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     label among itself and its neighbours. All work is joins and
     aggregations with map-side partial minima (a hub vertex with many edges
     is reduced before the shuffle); labels are checkpointed every round so
-    the plan does not grow. Rounds stop when no label changes, after at most
-    the graph's diameter plus one. Returns ``(vertex, component)``.
+    the plan does not grow. Each round also replaces every label by its
+    label's label, which shortens long chains quickly. Rounds go on until no
+    label changes. Returns ``(vertex, component)``.
     """
     both = (edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
             .select(F.col(src).alias("a"), F.col(dst).alias("b")))
@@ -29,7 +29,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                       .where(F.col("a") != F.col("b")).distinct())
     vertices = both.select(F.col("a").alias("v")).union(both.select(F.col("b").alias("v"))).distinct()
     labels = materialize(vertices.select("v", F.col("v").alias("label")))
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         offered = (adj.join(labels.withColumnRenamed("v", "a"), "a")
                    .select(F.col("b").alias("v"), F.col("label").alias("offer")))
         best = offered.groupBy("v").agg(F.min("offer").alias("offer"))
@@ -39,6 +40,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         new = materialize(new)
         changed = new.where(F.col("_changed")).limit(1).count()
         labels = new.drop("_changed")
-        if not changed:
-            break
+        if changed:
+            further = labels.select(F.col("v").alias("label"), F.col("label").alias("_next"))
+            labels = materialize(labels.join(further, "label").select("v", F.col("_next").alias("label")))
     return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))

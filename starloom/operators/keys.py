@@ -16,9 +16,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.session import shared_root
+
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialize to the shared checkpoint folder, cutting lineage."""
+    shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

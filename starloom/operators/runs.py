@@ -18,7 +18,9 @@ The result equals a single ordered pass over each key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DAY_SECONDS = 86400
@@ -84,7 +86,9 @@ def previous_values(obs: DataFrame, keys: list[str], ts: str, tiebreak: str, val
     wb = Window.partitionBy(*keys).orderBy("_b")
     carried = last.select(*keys, "_b", F.lag("_last").over(wb).alias("_carry"),
                           F.lag(F.lit(True)).over(wb).alias("_cin"))
-    joined = inner.join(carried, [*keys, "_b"], "left") if keys else inner
+    carried = carried.select([F.col(c).alias(f"_k_{c}") if c in (*keys, "_b") else F.col(c) for c in carried.columns])
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in (*keys, "_b")])
+    joined = inner.join(carried, same, "left")
     prev = F.when(F.col("_in").isNotNull(), F.col("_lag")).otherwise(F.col("_carry"))
     has_prev = F.col("_in").isNotNull() | F.col("_cin").isNotNull()
     return joined.select(*obs.columns, *[prev.getField(v).alias(prefix + v) for v in values],

@@ -287,7 +287,7 @@ en AS (SELECT competition_id, fetch_id, fetched_at, st.type AS table_type, st."g
 LEAGUE_POSITION_MOVEMENT_SQL = "WITH " + _ENTRIES + """,
 x AS (SELECT competition_id, e.team.id AS team_id, fetch_id, fetched_at, e.position AS position FROM en
       WHERE table_type = 'TOTAL' AND group_name IS NULL AND e.team.id IS NOT NULL
-        AND competition_id IS NOT NULL)
+       )
 SELECT competition_id, team_id, fetch_id, fetched_at, position, lag(position) OVER w AS prev_position,
        lag(position) OVER w - position AS moved
 FROM x WINDOW w AS (PARTITION BY competition_id, team_id ORDER BY fetched_at, fetch_id)

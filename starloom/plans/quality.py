@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.keys import reliable_checkpoint
 from starloom.functions import clean_club_name, normalize, parse_loose_date
 from starloom.plans import bronze
 from starloom.plans.analytics import squad_listings
@@ -101,7 +102,7 @@ def approx_frequent_nationalities(spark: SparkSession, feeds_dir: str,
     """
     rows = squad_nationalities(spark, feeds_dir)
     counts = rows.groupBy("nationality").agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.checkpoint(eager=True)
+    counts = reliable_checkpoint(counts)
     total = counts.agg(F.sum("n")).first()[0] or 0
     return (counts.where(F.col("nationality").isNotNull())
             .where(F.col("n") >= F.lit(support * total))

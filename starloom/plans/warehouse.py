@@ -24,7 +24,7 @@ SILVER_ORDER = ["dim_football_clubs", "dim_players", "dim_managers", "dim_season
 
 def full_load(wh: Warehouse, as_of=SECOND_LOAD) -> DataFrame:
     """Run every bronze, silver and gold job once at one ``as_of``; report row counts."""
-    for name in GOLD_DIMENSIONS:
+    for name in (*GOLD_DIMENSIONS, "gold_fact_top_scorers", "gold_fact_league_standing"):
         if wh.store.exists(name) and wh.store.read(name).limit(1).count():
             raise GoldTargetNotEmpty(f"gold table {name!r} already holds rows")
     b = wh.load_bronze()
@@ -168,7 +168,8 @@ def apply_load_chunk(dim: DataFrame, best: DataFrame, cands: DataFrame, days: li
 
 
 def replay_players(spark: SparkSession, feeds_dir: str, store: TableStore | None = None,
-                   loads_per_commit: int = 92, stop_after_commits: int | None = None) -> DataFrame:
+                   loads_per_commit: int = 92, stop_after_commits: int | None = None,
+                   today: date | None = None) -> DataFrame:
     """Replay the player dimension one load per arrival day, resumable.
 
     Loads are the distinct UTC arrival dates; the load for day d runs at
@@ -178,13 +179,15 @@ def replay_players(spark: SparkSession, feeds_dir: str, store: TableStore | None
     together with the last applied load, so a stopped run resumes after the
     last committed load and never applies a load twice. ``loads_per_commit``
     trades resume granularity against the fixed cost of a commit (a quarter
-    of daily loads by default); results do not depend on it.
+    of daily loads by default); results do not depend on it. A later run
+    applies the days that landed since; ``today`` (UTC) isn't over and waits.
     """
     store = store or scratch_store(spark, "replay")
     docs = read_feed(spark, feeds_dir, "player_details")
     days = arrival_days(docs)
     done = store.properties.get("last_load")
-    pending = [d for d in days if done is None or d.isoformat() > done]
+    today = today or datetime.now(timezone.utc).date()
+    pending = [d for d in days if (done is None or d.isoformat() > done) and d < today]
     if not store.exists("dim_players"):
         store.create_if_absent("dim_players", DIM_PLAYERS)
     if not store.exists("replay_best"):
@@ -194,9 +197,9 @@ def replay_players(spark: SparkSession, feeds_dir: str, store: TableStore | None
     # Candidates are stored range-clustered by arrival day: every file
     # covers a disjoint range of days, so Parquet statistics let each chunk
     # skip the files of other days.
-    cands = (store.overwrite("replay_candidates",
-                             daily_candidates(docs).repartitionByRange("day").sortWithinPartitions("day"))
-             if not store.exists("replay_candidates") else store.read("replay_candidates"))
+    if pending:
+        new = daily_candidates(docs).where(F.col("day") >= F.lit(pending[0]))
+        cands = store.overwrite("replay_candidates", new.repartitionByRange("day").sortWithinPartitions("day"))
     commits = 0
     for start in range(0, len(pending), loads_per_commit):
         if stop_after_commits is not None and commits >= stop_after_commits:

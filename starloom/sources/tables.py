@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starloom.session import path_exists
+
 
 class SchemaMismatch(ValueError):
     """An append whose columns or types differ from the stored table."""
@@ -105,7 +107,10 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     def _next_path(self, name: str) -> tuple[str, int]:
+        """A folder no write has used: one that stopped before its commit leaves its folder behind."""
         version = self._versions.get(name, 0) + 1
+        while path_exists(self.spark, f"{self.root}/{name}/v{version:05d}"):
+            version += 1
         return f"{self.root}/{name}/v{version:05d}", version
 
     def _commit(self, name: str, version: int) -> None:
@@ -114,8 +119,8 @@ class TableStore:
 
     def stage(self, name: str, df: DataFrame) -> tuple[str, int]:
         """Write a new version of a table without making it current yet."""
-        version = max(self._versions.get(name, 0), self._staged_max(name)) + 1
-        df.write.mode("errorifexists").parquet(f"{self.root}/{name}/v{version:05d}")
+        path, version = self._next_path(name)
+        df.write.mode("errorifexists").parquet(path)
         self._staged[name] = version
         return name, version
 
@@ -123,9 +128,6 @@ class TableStore:
         """Folder of the version of ``name`` staged but not yet committed."""
         return f"{self.root}/{name}/v{self._staged[name]:05d}"
 
-    def _staged_max(self, name: str) -> int:
-        return getattr(self, "_staged", {}).get(name, 0)
-
     def commit(self, staged: list[tuple[str, int]], **properties) -> None:
         """Make staged versions current and record properties in one manifest write.
 

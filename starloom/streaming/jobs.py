@@ -27,7 +27,7 @@ from starloom.plans.common import PLAYERS_LABEL
 from starloom.plans.gold import DIM_PLAYERS, PLAYER_TRACKED
 from starloom.plans.history import STATE, document_states
 from starloom.operators.scd import scd2_merge
-from starloom.session import new_run_folder
+from starloom.session import is_folder, new_run_folder
 from starloom.sources.feeds import FEED_SCHEMAS, FEEDS
 from starloom.sources.tables import TableStore, conform
 from starloom.streaming.sinks import KeyedBatchLog
@@ -40,9 +40,12 @@ def read_landed(spark: SparkSession, source: str, feed: str, files_per_batch: in
 
     ``source`` is a landing folder of Parquet files, optionally followed by
     ``::`` and a file-name pattern selecting the feed's files in a shared
-    folder (for example ``/landing::scorers*.parquet``).
+    folder (for example ``/landing::scorers*.parquet``). Where the pattern is
+    the name of a folder, as Spark writes a table, its part files are read.
     """
     folder, _, pattern = source.partition("::")
+    if pattern and is_folder(spark, f"{folder}/{pattern}"):
+        folder, pattern = f"{folder}/{pattern}", ""
     reader = spark.readStream.schema(FEED_SCHEMAS[feed])
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
@@ -72,13 +75,10 @@ def run_bronze_players(spark: SparkSession, source: str, output: str, checkpoint
                        files_per_batch: int | None = None) -> DataFrame:
     """Flatten landed player_details documents, each fetch_id once, into an append sink.
 
-    Copies of a document are identical rows (same received_at), so the
-    duplicate check keys on (fetch_id, received_at) and its state is dropped
-    once the arrival-time watermark has passed.
+    The ids already seen are kept without a time limit: files may land in
+    any order, such as a backfill of an old one, and lose nothing.
     """
-    docs = (read_landed(spark, source, "player_details", files_per_batch)
-            .withWatermark("received_at", "1 day")
-            .dropDuplicates(["fetch_id", "received_at"]))
+    docs = read_landed(spark, source, "player_details", files_per_batch).dropDuplicates(["fetch_id"])
     rows = bronze.build_players(docs)
     _run(rows.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
     return spark.read.schema(rows.schema).parquet(output)
@@ -92,10 +92,20 @@ def stream_bronze_players(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 # -- late document alerts --------------------------------------------------------
 
-def landed_documents(spark: SparkSession, sources: dict[str, str], files_per_batch: int | None = None) -> DataFrame:
-    parts = [read_landed(spark, path, feed, files_per_batch).select(
-        F.lit(feed).alias("feed"), "fetch_id", F.col("competition.id").alias("competition_id"),
-        "fetched_at", "received_at") for feed, path in sources.items()]
+def landed_documents(spark: SparkSession, sources: dict[str, str], files_per_batch: int | None = None,
+                     late_by: str | None = None) -> DataFrame:
+    """Landing columns of all feeds as one stream.
+
+    ``late_by`` bounds how late documents may be by fetch time. Every feed has
+    its own watermark, and the slowest feed's holds, so that a feed whose
+    files land faster doesn't make the others' documents late.
+    """
+    parts = []
+    for feed, path in sources.items():
+        docs = read_landed(spark, path, feed, files_per_batch)
+        docs = docs.withWatermark("fetched_at", late_by) if late_by else docs
+        parts.append(docs.select(F.lit(feed).alias("feed"), "fetch_id", F.col("competition.id").alias("competition_id"),
+                                 "fetched_at", "received_at"))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -105,8 +115,7 @@ def run_late_document_alerts(spark: SparkSession, sources: dict[str, str], outpu
     delay = seconds_between("received_at", "fetched_at")
     alerts = (landed_documents(spark, sources, files_per_batch)
               .where(delay > LATE_AFTER_SECONDS)
-              .withWatermark("received_at", "1 day")
-              .dropDuplicates(["feed", "fetch_id", "received_at"])
+              .dropDuplicates(["feed", "fetch_id"])  # only late documents are remembered
               .select("feed", "fetch_id", "competition_id", "fetched_at", "received_at",
                       (delay / 3600.0).alias("delay_hours")))
     _run(alerts.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
@@ -134,8 +143,7 @@ def run_daily_poll_counts(spark: SparkSession, sources: dict[str, str], output:
     days late. Updated counts are upserted into a keyed log; the daily
     report aggregates it.
     """
-    per_doc = (landed_documents(spark, sources, files_per_batch)
-               .withWatermark("fetched_at", "30 days")
+    per_doc = (landed_documents(spark, sources, files_per_batch, late_by="30 days")
                .groupBy("feed", "competition_id", F.window("fetched_at", "1 day").alias("w"), "fetch_id")
                .agg(F.count(F.lit(1)).alias("copies"))
                .select("feed", "competition_id", F.col("w.start").alias("day_start"), "fetch_id", "copies"))
