@@ -21,6 +21,7 @@ from starloom.operators.scd import scd1_merge, scd2_merge
 from starloom.plans import bronze, silver
 from starloom.plans.common import (FIRST_LOAD, MANAGERS_LABEL, PLAYERS_LABEL, PROVIDER_LABEL,
                                    SECOND_LOAD, scratch_store)
+from starloom.session import path_exists
 from starloom.sources.feeds import before, read_feed
 from starloom.sources.tables import TableStore, conform, replace_table
 
@@ -147,8 +148,14 @@ class Warehouse:
         return loader(second)
 
     def publish(self, name: str, folder: str) -> DataFrame:
-        """Copy a dimension, history included, to a new folder in the store's gold area."""
-        return self.store.publish(name, f"{self.store.root}/gold/{folder}")
+        """Copy a dimension, history included, to the store's gold area.
+
+        Every run publishes into the next numbered folder, so it can run again.
+        """
+        number = 1
+        while path_exists(self.spark, f"{self.store.root}/gold/{folder}/v{number:05d}"):
+            number += 1
+        return self.store.publish(name, f"{self.store.root}/gold/{folder}/v{number:05d}")
 
     # -- facts ------------------------------------------------------------
     def _staging(self, name: str, rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from starloom.plans.gold import Warehouse
 from starloom.plans.warehouse import replay_players
 from starloom.session import new_run_folder
 from starloom.sources.feeds import FEEDS, read_feed
@@ -60,3 +61,12 @@ def test_a_later_replay_adds_the_new_days(spark, data_root):
     assert grown.select(columns).exceptAll(fresh.select(columns)).isEmpty()
     waiting = replay_players(spark, f"{root}/nine", TableStore(spark, f"{root}/waiting"), today=days[4])
     assert waiting.count() < fresh.count() and isinstance(days[4], date)
+
+
+def test_a_dimension_can_be_published_again(spark, data_root):
+    store = TableStore(spark, new_run_folder(spark, "publish"))
+    store.overwrite("dim_clubs", spark.range(2))
+    warehouse = Warehouse(spark, data_root, store)
+    assert warehouse.publish("dim_clubs", "clubs").count() == 2
+    store.overwrite("dim_clubs", spark.range(3))
+    assert warehouse.publish("dim_clubs", "clubs").count() == 3
