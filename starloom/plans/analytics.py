@@ -22,6 +22,17 @@ MEASURES = {"playedGames": "played_games", "won": "won", "draw": "draw", "lost":
             "goalDifference": "goal_difference"}
 
 
+def table_fields(*measures: str) -> tuple[str, ...]:
+    """The fields of standings documents that ``table_entries`` needs, with some of each entry's."""
+    return ("competition.id", "standings.type", "standings.group",
+            *[f"standings.table.{m}" for m in ("position", "team.id", *measures)])
+
+
+def squad_fields(*fields: str) -> tuple[str, ...]:
+    """The fields of player_details documents that ``squad_listings`` needs, with some of each player's."""
+    return ("competition.id", "teams.id", *[f"teams.squad.{f}" for f in ("id", *fields)])
+
+
 def latest_per_competition(docs: DataFrame) -> DataFrame:
     """The latest document of every non-NULL competition, each document once."""
     latest = latest_documents(docs, F.col("competition.id"), "competition_id")
@@ -35,7 +46,7 @@ def table_entries(standings: DataFrame, distinct: bool = False) -> DataFrame:
 
     With ``distinct`` each document counts once: copies are dropped on the
     flattened rows by (fetch_id, table position, entry position), so only
-    these narrow rows are shuffled (and copies meeting in one task are
+    single entries, with the fields that were read, are shuffled (and copies meeting in one task are
     dropped before the shuffle), never whole documents.
     """
     entries = (standings.select("fetch_id", "fetched_at", F.col("competition.id").alias("competition_id"),
@@ -60,12 +71,12 @@ def build_latest_standings(standings: DataFrame) -> DataFrame:
 
 def latest_standings(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Current overall table of every competition from its latest standings document."""
-    return build_latest_standings(read_feed(spark, feeds_dir, "standings"))
+    return build_latest_standings(read_feed(spark, feeds_dir, "standings", table_fields("team.shortName", *MEASURES)))
 
 
 def league_position_movement(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Each club's position in successive overall tables and how far it moved."""
-    e = (table_entries(read_feed(spark, feeds_dir, "standings"), distinct=True)
+    e = (table_entries(read_feed(spark, feeds_dir, "standings", table_fields()), distinct=True)
          .where((F.col("table_type") == "TOTAL") & F.col("group_name").isNull()
                 & F.col("e.team.id").isNotNull())
          .select("competition_id", F.col("e.team.id").alias("team_id"), "fetch_id", "fetched_at",
@@ -78,7 +89,7 @@ def league_position_movement(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def standings_rank_recheck(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Entries of overall tables whose delivered position disagrees with the recomputed rank."""
-    e = table_entries(read_feed(spark, feeds_dir, "standings"), distinct=True).where(
+    e = table_entries(read_feed(spark, feeds_dir, "standings", table_fields("points", "goalsFor", "goalsAgainst")), distinct=True).where(
         F.col("table_type") == "TOTAL")
     w = Window.partitionBy("fetch_id", "group_name").orderBy(
         F.col("e.points").desc_nulls_last(),
@@ -93,7 +104,7 @@ def standings_rank_recheck(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def home_away_consistency(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Whether each club's overall record equals home plus away, per document."""
-    e = (table_entries(read_feed(spark, feeds_dir, "standings"), distinct=True)
+    e = (table_entries(read_feed(spark, feeds_dir, "standings", table_fields("won", "draw", "lost", "goalsFor", "goalsAgainst", "points")), distinct=True)
          .where(F.col("group_name").isNull() & F.col("table_type").isin("TOTAL", "HOME", "AWAY")
                 & F.col("e.team.id").isNotNull()))
     fields = ["won", "draw", "lost", "goalsFor", "goalsAgainst", "points"]
@@ -115,7 +126,7 @@ def home_away_consistency(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def standings_arithmetic_check(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Table entries whose games, points or goal difference do not add up."""
-    e = table_entries(read_feed(spark, feeds_dir, "standings"), distinct=True)
+    e = table_entries(read_feed(spark, feeds_dir, "standings", table_fields(*MEASURES)), distinct=True)
 
     def g(field: str):
         return F.col(f"e.{field}")
@@ -145,7 +156,7 @@ def latest_scorer_entries(scorers: DataFrame) -> DataFrame:
 
 def top_scorers_latest(spark: SparkSession, feeds_dir: str, top: int = 10) -> DataFrame:
     """Top scorers (ten by default) of every competition from its latest scorers document."""
-    e = latest_scorer_entries(read_feed(spark, feeds_dir, "scorers")).where(F.col("s.goals").isNotNull())
+    e = latest_scorer_entries(read_feed(spark, feeds_dir, "scorers", ("competition.id", "scorers.player.id", "scorers.team.id", "scorers.goals", "scorers.playedMatches", "scorers.player.name", "scorers.assists"))).where(F.col("s.goals").isNotNull())
     w = Window.partitionBy("competition_id").orderBy(
         F.col("s.goals").desc(), F.col("s.playedMatches").asc_nulls_last(),
         F.col("s.player.id").asc_nulls_last())
@@ -160,12 +171,12 @@ def top_scorers_latest(spark: SparkSession, feeds_dir: str, top: int = 10) -> Da
 
 def scorer_goal_share(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Each leading scorer's share of their club's goals in the latest documents."""
-    e = (latest_scorer_entries(read_feed(spark, feeds_dir, "scorers"))
+    e = (latest_scorer_entries(read_feed(spark, feeds_dir, "scorers", ("competition.id", "scorers.player.id", "scorers.team.id", "scorers.goals", "scorers.playedMatches")))
          .where(F.col("s.player.id").isNotNull())
          .select("competition_id", F.col("s.player.id").alias("player_id"),
                  F.col("s.team.id").alias("club_id"), F.col("s.goals").alias("goals"),
                  F.col("s.playedMatches").alias("played")))
-    club_goals = (build_latest_standings(read_feed(spark, feeds_dir, "standings"))
+    club_goals = (build_latest_standings(read_feed(spark, feeds_dir, "standings", table_fields("team.shortName", *MEASURES)))
                   .where(F.col("team_id").isNotNull())
                   .groupBy("competition_id", "team_id").agg(F.max("goals_for").alias("club_goals")))
     joined = e.join(club_goals, (e["competition_id"] == club_goals["competition_id"])
@@ -178,17 +189,18 @@ def scorer_goal_share(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 # -- squads and clubs ----------------------------------------------------------
 
-def squad_listings(player_details: DataFrame, distinct: bool = False) -> DataFrame:
+def squad_listings(player_details: DataFrame, distinct: bool = False, named: bool = False) -> DataFrame:
     """Squad listings with document, club and array positions.
 
-    A club with a NULL or empty squad gives one row with NULL ``p``. With
+    A club with a NULL or empty squad gives one row with NULL ``p``; ``named``
+    adds the club's name. With
     ``distinct`` each document counts once (copies dropped on the flattened
     rows by their array positions, never by shuffling whole documents).
     """
     teams = player_details.select(F.col("competition.id").alias("competition_id"), "fetch_id",
                                   "fetched_at", F.posexplode("teams").alias("team_pos", "t"))
     rows = teams.select("competition_id", "fetch_id", "fetched_at", "team_pos",
-                        F.col("t.id").alias("club_id"), F.col("t.name").alias("club_name"),
+                        F.col("t.id").alias("club_id"), *([F.col("t.name").alias("club_name")] if named else []),
                         F.posexplode_outer("t.squad").alias("squad_pos", "p"))
     if distinct:
         rows = rows.dropDuplicates(["fetch_id", "team_pos", "squad_pos"])
@@ -204,7 +216,7 @@ def whole_years(born, on_year: int, on_month: int, on_day: int):
 
 def squad_profile_by_club(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Squad size and average age per club from its competition's latest squad document."""
-    docs = latest_per_competition(read_feed(spark, feeds_dir, "player_details"))
+    docs = latest_per_competition(read_feed(spark, feeds_dir, "player_details", squad_fields("dateOfBirth")))
     rows = squad_listings(docs).where(F.col("club_id").isNotNull())
     first_seen = (rows.where(F.col("p.id").isNotNull())
                   .groupBy("fetch_id", F.col("p.id").alias("pid"))
@@ -227,7 +239,7 @@ def squad_profile_by_club(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def nationality_mix(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Distinct players per nationality in each competition's latest squad listings."""
-    docs = latest_per_competition(read_feed(spark, feeds_dir, "player_details"))
+    docs = latest_per_competition(read_feed(spark, feeds_dir, "player_details", squad_fields("nationality")))
     rows = (squad_listings(docs).where(F.col("p.id").isNotNull())
             .select("competition_id", F.col("p.id").alias("pid"),
                     normalize(F.col("p.nationality")).alias("nationality")))
@@ -240,7 +252,7 @@ def nationality_mix(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def squad_roster_changes(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Players added to and removed from each club's listing between its documents."""
-    rosters = (squad_listings(read_feed(spark, feeds_dir, "player_details"), distinct=True)
+    rosters = (squad_listings(read_feed(spark, feeds_dir, "player_details", squad_fields()), distinct=True)
                .where(F.col("club_id").isNotNull())
                .groupBy("club_id", "fetch_id", "fetched_at")
                .agg(F.array_sort(F.collect_set(F.col("p.id"))).alias("roster")))
@@ -312,7 +324,7 @@ def standings_snapshot_fact(spark: SparkSession, feeds_dir: str) -> DataFrame:
     one listed for the club in the latest teams document fetched at or
     before the standings document (an as-of join on fetch time).
     """
-    entries = (table_entries(read_feed(spark, feeds_dir, "standings"), distinct=True)
+    entries = (table_entries(read_feed(spark, feeds_dir, "standings", table_fields("playedGames", "points", "goalDifference")), distinct=True)
                .where((F.col("table_type") == "TOTAL") & F.col("e.team.id").isNotNull()
                       & F.col("competition_id").isNotNull())
                .select("competition_id", "fetch_id", "fetched_at", "group_name",

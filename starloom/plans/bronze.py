@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.nested import (collect_distinct_sorted, collect_sorted, explode_nested,
-                                       project_nested)
+from starloom.operators.nested import collect_distinct_sorted, explode_nested, project_nested
 from starloom.plans.common import scratch_store
 from starloom.sources.feeds import read_feed
 from starloom.sources.tables import TableStore
@@ -39,13 +38,20 @@ TEAM_GROUP = ["id", "name", "shortName", "tla", "crest", "founded", "venue", "ad
 
 
 def build_team_rosters(teams: DataFrame) -> DataFrame:
-    """One row per distinct team attribute set and coach, with all squad names listed under it."""
+    """One row per distinct team attribute set and coach, with all squad names listed under it.
+
+    Names are counted before they are collected, so that a club listed in
+    very many documents moves each of its players' names once per task.
+    """
     listed = (teams.select(F.explode("teams").alias("t"))
-              .select("t", F.explode("t.squad").alias("p")))
-    return (listed.groupBy(*[F.col(f"t.{c}").alias(c) for c in TEAM_GROUP],
-                           F.col("t.coach.name").alias("coach"),
-                           F.col("t.coach.nationality").alias("nationality"))
-            .agg(collect_sorted(F.col("p.name")).alias("players")))
+              .select(*[F.col(f"t.{c}").alias(c) for c in TEAM_GROUP], F.col("t.coach.name").alias("coach"),
+                      F.col("t.coach.nationality").alias("nationality"), F.explode("t.squad.name").alias("player")))
+    group = [*TEAM_GROUP, "coach", "nationality"]
+    counted = listed.groupBy(*group, "player").agg(F.count(F.lit(1)).cast("int").alias("times"))
+    names = F.array_sort(F.collect_list(F.when(F.col("player").isNotNull(), F.struct("player", "times"))))
+    return (counted.groupBy(*group).agg(names.alias("names"))
+            .select(*group, F.flatten(F.transform("names", lambda n: F.array_repeat(n["player"], n["times"])))
+                    .alias("players")))
 
 
 CLUB_GROUP = [("id", "id"), ("name", "name"), ("shortName", "shortName"), ("tla", "TLA"),

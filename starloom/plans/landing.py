@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import seconds_between, sha256_first_hex
@@ -52,17 +52,19 @@ def feed_ingest_validation(spark: SparkSession, feeds_dir: str) -> DataFrame:
         docs = read_feed(spark, feeds_dir, feed)
         reason = (F.when(F.col("competition").isNull() | F.col("competition.id").isNull(), "no_competition")
                   .when(F.col(MAIN_ARRAY[feed]).isNull(), "no_payload"))
-        # One row per fetch_id with its copy count; the first copy stands
-        # for the document (copies are identical).
-        w = Window.partitionBy("fetch_id").orderBy("received_at")
-        checked = (docs.withColumn("reason", reason)
-                   .withColumn("copies", F.count(F.lit(1)).over(Window.partitionBy("fetch_id")))
-                   .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn"))
+        # Repeated ids are found from the id column alone. Only their documents
+        # (identical copies) are shuffled; all others go straight to the write.
+        repeated = store.overwrite(f"repeated_{feed}", docs.groupBy(F.col("fetch_id").alias("id"))
+                                   .agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"))
+        same = F.col("fetch_id").eqNullSafe(F.col("id"))
+        checked = (docs.join(repeated, same, "left_anti")
+                   .unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["fetch_id"]))
+                   .withColumn("reason", reason))
         valid = store.overwrite(f"landing_{feed}", checked.where(F.col("reason").isNull()))
         bad = store.overwrite(f"quarantine_{feed}", checked.where(F.col("reason").isNotNull()))
-        reports.append(valid.unionByName(bad).select(
+        reports.append(valid.unionByName(bad).join(repeated, same, "left").select(
             F.lit(feed).alias("feed"), "fetch_id", "fetched_at",
-            F.col("competition.id").alias("competition_id"), F.col("copies").cast("bigint").alias("copies"),
+            F.col("competition.id").alias("competition_id"), F.coalesce("copies", F.lit(1)).cast("bigint").alias("copies"),
             F.when(F.col("reason").isNull(), "ok").otherwise("quarantined").alias("status"), "reason"))
     return reduce(DataFrame.unionByName, reports)
 
@@ -152,7 +154,7 @@ def document_audit_sample(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """
     docs = read_feed(spark, feeds_dir, "player_details")
     sampled = docs.where(sha256_first_hex(F.col("fetch_id")) == "0")
-    rows = (squad_listings(sampled, distinct=True)
+    rows = (squad_listings(sampled, distinct=True, named=True)
             .where(F.col("p").isNotNull()))
     return rows.select(
         F.col("p.id").alias("player_id"), F.col("p.name").alias("player_name"),

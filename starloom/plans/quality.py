@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.operators.keys import reliable_checkpoint
 from starloom.functions import clean_club_name, normalize, parse_loose_date
 from starloom.plans import bronze
-from starloom.plans.analytics import squad_listings
+from starloom.plans.analytics import squad_fields, squad_listings
 from starloom.sources.feeds import read_feed
 
 
@@ -50,7 +50,7 @@ def null_business_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def repeated_squad_listings(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Players listed more than once in one player_details document."""
-    rows = (squad_listings(read_feed(spark, feeds_dir, "player_details"), distinct=True)
+    rows = (squad_listings(read_feed(spark, feeds_dir, "player_details", squad_fields()), distinct=True)
             .where(F.col("p.id").isNotNull()))
     return (rows.groupBy("fetch_id", F.col("p.id").alias("player_id"))
             .agg(F.first("competition_id").alias("competition_id"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, LongType, StringType, StructField,
+from pyspark.sql.types import (ArrayType, DataType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
 FEEDS = ("standings", "teams", "club_info", "player_details", "scorers")
@@ -83,9 +83,25 @@ def feed_path(feeds_dir: str, feed: str) -> str:
     return f"{feeds_dir.rstrip('/')}/{feed}.parquet"
 
 
-def read_feed(spark: SparkSession, feeds_dir: str, feed: str) -> DataFrame:
-    """Read one landed feed (Parquet) with its declared nested schema."""
-    return spark.read.schema(FEED_SCHEMAS[feed]).parquet(feed_path(feeds_dir, feed))
+def only_fields(kind: DataType, paths: tuple[str, ...]) -> DataType:
+    """A nested type cut down to the fields on dotted ``paths``; a path keeps all that lies below it."""
+    if isinstance(kind, ArrayType):
+        return ArrayType(only_fields(kind.elementType, paths))
+    if not isinstance(kind, StructType) or "" in paths:
+        return kind
+    below = {f.name: tuple(p.partition(".")[2] for p in paths if p.partition(".")[0] == f.name) for f in kind.fields}
+    return StructType([StructField(f.name, only_fields(f.dataType, below[f.name]), True)
+                       for f in kind.fields if below[f.name]])
+
+
+def read_feed(spark: SparkSession, feeds_dir: str, feed: str, only: tuple[str, ...] = ()) -> DataFrame:
+    """Read one landed feed (Parquet) with its declared nested schema.
+
+    ``only`` names the payload fields that a job needs. Spark cannot find
+    them by itself once a list is exploded into a struct that is shuffled.
+    """
+    schema = only_fields(FEED_SCHEMAS[feed], (*[name for name, _ in LANDING], *only)) if only else FEED_SCHEMAS[feed]
+    return spark.read.schema(schema).parquet(feed_path(feeds_dir, feed))
 
 
 def read_json_feed(spark: SparkSession, path: str, feed: str, multiline: bool = False) -> DataFrame:
