@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.nested import collect_distinct_sorted, explode_nested, project_nested
+from starloom.operators.nested import (collect_distinct_sorted, collect_sorted, explode_nested,
+                                       project_nested)
 from starloom.plans.common import scratch_store
 from starloom.sources.feeds import read_feed
 from starloom.sources.tables import TableStore
@@ -48,7 +49,7 @@ def build_team_rosters(teams: DataFrame) -> DataFrame:
                       F.col("t.coach.nationality").alias("nationality"), F.explode("t.squad.name").alias("player")))
     group = [*TEAM_GROUP, "coach", "nationality"]
     counted = listed.groupBy(*group, "player").agg(F.count(F.lit(1)).cast("int").alias("times"))
-    names = F.array_sort(F.collect_list(F.when(F.col("player").isNotNull(), F.struct("player", "times"))))
+    names = collect_sorted(F.when(F.col("player").isNotNull(), F.struct("player", "times")))
     return (counted.groupBy(*group).agg(names.alias("names"))
             .select(*group, F.flatten(F.transform("names", lambda n: F.array_repeat(n["player"], n["times"])))
                     .alias("players")))

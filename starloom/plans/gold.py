@@ -64,6 +64,12 @@ class GoldTargetNotEmpty(RuntimeError):
     """A full load was asked to start on a gold table that already holds rows."""
 
 
+def latest_clubs(staged: DataFrame) -> DataFrame:
+    """The latest of each club's staged attribute sets."""
+    return first_per_key(staged, ["club_id"], [F.col("last_fetched_at").desc_nulls_last(),
+                                               F.col("football_club").asc(), F.col("venue").asc()])
+
+
 class Warehouse:
     """Bronze, silver and gold tables of one warehouse in one store."""
 
@@ -106,9 +112,7 @@ class Warehouse:
     def load_clubs(self, as_of, upto=None, staged: DataFrame | None = None) -> DataFrame:
         if staged is None:
             staged = self.load_silver("dim_football_clubs", as_of, upto)
-        src = first_per_key(staged, ["club_id"], [F.col("last_fetched_at").desc_nulls_last(),
-                                                  F.col("football_club").asc(),
-                                                  F.col("venue").asc()])
+        src = latest_clubs(staged)
         target = self.dimension("dim_clubs")
         merged = scd1_merge(target, src.withColumn("founded", F.col("founded").cast("int")),
                             "club_id", CLUB_COLUMNS, as_of, key_type="string")
@@ -157,20 +161,34 @@ class Warehouse:
             number += 1
         return self.store.publish(name, f"{self.store.root}/gold/{folder}/v{number:05d}")
 
+    @property
+    def database(self) -> str:
+        """Database of the session's catalog that holds this warehouse's names."""
+        return "starloom_" + self.store.root.rsplit("/", 1)[-1].replace("-", "_")
+
+    def name_dimensions(self) -> None:
+        """Make the current dimensions readable in SQL as ``<database>.<dimension>``."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.store.root}/catalog/_database'")
+        for name in GOLD_DIMENSIONS:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS "
+                           f"SELECT * FROM parquet.`{self.store.path(name)}`")
+
     # -- facts ------------------------------------------------------------
     def _staging(self, name: str, rows: DataFrame) -> DataFrame:
-        db = "starloom_" + self.store.root.rsplit("/", 1)[-1].replace("-", "_")
-        return replace_table(self.spark, db, name, rows, f"{self.store.root}/catalog/{name}")
+        return replace_table(self.spark, self.database, name, rows, f"{self.store.root}/catalog/{name}")
 
     def fact_scorers(self, as_of=SECOND_LOAD, current_only: bool = False,
                      staged: DataFrame | None = None) -> DataFrame:
-        """Scorer fact with player surrogate keys (every version matches unless ``current_only``)."""
+        """Scorer fact with player surrogate keys (every version matches unless ``current_only``).
+
+        All rows of ``staged`` take part; without it, those of a new load do.
+        """
         if staged is None:
-            staged = self.load_silver("fact_top_scorers", as_of)
-        scorers = self._this_load(staged, as_of)
-        staged = self._staging("fact_top_scorers_table", scorers)
+            staged = self._this_load(self.load_silver("fact_top_scorers", as_of), as_of)
+        staged = self._staging("fact_top_scorers_table", staged)
         dim = self.store.read("dim_players")
-        extra = {"club_id": "dim_club_id", "player_name": "player_name"} if current_only else None
+        extra = {"club_id": "dim_club_id", "player_name": "player_name",
+                 "player_nationality": "player_nationality", "position": "position"} if current_only else None
         joined = lookup_surrogate_key(staged, dim, "player_id", "player_sk",
                                       current_only=current_only, extra=extra)
         fact = joined.drop("ingestion_ts").withColumn("updated_at", F.lit(as_of).cast("timestamp"))

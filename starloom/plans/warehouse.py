@@ -27,7 +27,15 @@ def full_load(wh: Warehouse, as_of=SECOND_LOAD) -> DataFrame:
     for name in (*GOLD_DIMENSIONS, "gold_fact_top_scorers", "gold_fact_league_standing"):
         if wh.store.exists(name) and wh.store.read(name).limit(1).count():
             raise GoldTargetNotEmpty(f"gold table {name!r} already holds rows")
-    b = wh.load_bronze()
+    return wh.spark.createDataFrame(load_all(wh, as_of), "layer string, table_name string, row_count bigint")
+
+
+def load_all(wh: Warehouse, as_of, upto=None) -> list[tuple[str, str, int]]:
+    """Run every job once, into empty or filled tables; returns layer, name and row count of each table.
+
+    Only documents fetched before ``upto`` take part, if it is given.
+    """
+    b = wh.load_bronze(upto=upto)
     s = {t: silver.write_silver(wh.store, t, b[silver.SILVER_TABLES[t][0]], as_of, wh.label)
          for t in SILVER_ORDER}
     gold = {
@@ -36,14 +44,14 @@ def full_load(wh: Warehouse, as_of=SECOND_LOAD) -> DataFrame:
         "dim_players": wh.load_players(as_of, staged=s["dim_players"]),
         "dim_managers": wh.load_managers(as_of, staged=s["dim_managers"]),
     }
+    gold["dim_players"] = wh.store.cluster_by_key("dim_players", "player_id")
     gold["fact_top_scorers"] = wh.fact_scorers(as_of, staged=s["fact_top_scorers"])
     gold["fact_league_standing"] = wh.fact_standings(as_of, staged=s["fact_league_standing"])
     counts = ([("bronze", t, df) for t, df in b.items() if t != "teams_info"]
               + [("bronze", "teams_info", b["teams_info"])]
               + [("silver", t, df) for t, df in s.items()]
               + [("gold", t, df) for t, df in gold.items()])
-    rows = [(layer, table, df.count()) for layer, table, df in counts]
-    return wh.spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
+    return [(layer, table, df.count()) for layer, table, df in counts]
 
 
 def warehouse_full_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
