@@ -958,3 +958,62 @@ FROM e ASOF LEFT JOIN co ON e.club_id = co.club_id AND e.fetched_at >= co.fetche
 """
 
 ORACLE_SQL["standings_snapshot_fact"] = STANDINGS_SNAPSHOT_FACT_SQL
+
+# Latest known value of each club attribute over three feeds.
+ORACLE_SQL["club_master_record"] = """
+WITH listed AS (
+  SELECT 'standings' feed, fetched_at, fetch_id, e.team.id club_id, e.team.shortName sn, e.team.tla tla,
+         NULL address, NULL website, NULL::BIGINT founded, NULL venue
+  FROM (SELECT fetched_at, fetch_id, unnest(st.table) e FROM (SELECT fetched_at, fetch_id, unnest(standings) st FROM standings))
+  UNION ALL
+  SELECT 'teams', fetched_at, fetch_id, t.id, t.shortName, t.tla, t.address, t.website, t.founded, t.venue
+  FROM (SELECT fetched_at, fetch_id, unnest(teams) t FROM teams)
+  UNION ALL
+  SELECT 'club_info', fetched_at, fetch_id, t.id, t.shortName, t.tla, t.address, t.website, t.founded, t.venue
+  FROM (SELECT fetched_at, fetch_id, unnest(teams) t FROM club_info)),
+long AS (
+  SELECT feed, fetched_at, fetch_id, club_id, unnest([
+    {'a': 'football_club', 'v': lower(trim(sn, ' '))}, {'a': 'club_abbreviation', 'v': trim(tla, ' ')},
+    {'a': 'club_address', 'v': lower(trim(address, ' '))}, {'a': 'club_website', 'v': trim(website, ' ')},
+    {'a': 'founded', 'v': founded::VARCHAR},
+    {'a': 'venue', 'v': replace(replace(lower(trim(venue, ' ')), '-', ''), chr(39), '')}], recursive := true)
+  FROM listed WHERE club_id IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY club_id, feed, a ORDER BY fetched_at DESC, fetch_id DESC, v) rf,
+         row_number() OVER (PARTITION BY club_id, a ORDER BY fetched_at DESC, fetch_id DESC, v) ra
+  FROM long WHERE v <> ''),
+differ AS (SELECT club_id, a, count(DISTINCT v) > 1 d FROM ranked WHERE rf = 1 GROUP BY ALL),
+seen AS (SELECT club_id, max(fetched_at) last_seen FROM listed WHERE club_id IS NOT NULL GROUP BY ALL)
+SELECT s.club_id, max(v) FILTER (a = 'football_club'), max(v) FILTER (a = 'club_abbreviation'),
+       max(v) FILTER (a = 'club_address'), max(v) FILTER (a = 'club_website'), max(v) FILTER (a = 'founded')::BIGINT,
+       max(v) FILTER (a = 'venue'), any_value(last_seen),
+       coalesce((SELECT sum(d::INT) FROM differ WHERE differ.club_id = s.club_id), 0)::INT
+FROM seen s LEFT JOIN ranked r ON r.club_id = s.club_id AND ra = 1 GROUP BY s.club_id
+"""
+
+# What clubs gained between successive overall tables, by the coach of the time.
+ORACLE_SQL["points_by_manager"] = """
+WITH e AS (
+  SELECT competition_id, fetch_id, fetched_at, e.team.id club_id,
+         max({'g': e.playedGames, 'p': e.points, 'f': e.goalsFor, 'a': e.goalsAgainst}) m
+  FROM (SELECT competition_id, fetch_id, fetched_at, unnest(st.table) e FROM (
+          SELECT competition.id competition_id, fetch_id, fetched_at, unnest(standings) st FROM standings)
+        WHERE st.type = 'TOTAL')
+  WHERE e.team.id IS NOT NULL AND e.playedGames IS NOT NULL AND e.points IS NOT NULL
+    AND e.goalsFor IS NOT NULL AND e.goalsAgainst IS NOT NULL
+  GROUP BY ALL),
+gain AS (
+  SELECT competition_id, club_id, fetched_at + INTERVAL 300 SECOND until,
+         m.g - coalesce(lag(m.g) OVER w, 0) g, m.p - coalesce(lag(m.p) OVER w, 0) p,
+         m.f - coalesce(lag(m.f) OVER w, 0) f, m.a - coalesce(lag(m.a) OVER w, 0) a
+  FROM e WINDOW w AS (PARTITION BY competition_id, club_id ORDER BY fetched_at, fetch_id)),
+coach AS (
+  SELECT t.id club_id, t.coach.id manager_id, fetched_at FROM (
+    SELECT fetched_at, fetch_id, unnest(teams) t, generate_subscripts(teams, 1) pos FROM teams)
+  WHERE t.id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY t.id, fetched_at ORDER BY fetch_id DESC, pos) = 1)
+SELECT competition_id, gain.club_id, manager_id, sum(g)::BIGINT, sum(p)::BIGINT, sum(f)::BIGINT, sum(a)::BIGINT,
+       CASE WHEN sum(g) <> 0 THEN sum(p) / sum(g) END
+FROM gain ASOF LEFT JOIN coach ON gain.club_id = coach.club_id AND gain.until >= coach.fetched_at
+GROUP BY ALL
+"""

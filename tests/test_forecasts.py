@@ -1,30 +1,26 @@
-"""Forecasts evaluated on held-out competitions."""
+"""Forecasts know nothing from after their cutoff, and beat simply extending the current rate."""
 
 import os
 
 from pyspark.sql import functions as F
 
 from starloom.plans import forecasts
+from starloom.session import new_run_folder
+from starloom.sources.feeds import before, read_feed
 
 
-def test_points_forecast_beats_a_constant_on_held_out_leagues(spark, data_root):
-    folder = os.path.join(data_root, "sf0.01")
-    held = forecasts.final_points_forecast(spark, folder).where("held_out")
-    stats = held.agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs("error")).alias("mae"),
-                     F.avg("final_points").alias("mean")).first()
-    assert stats.n > 10
-    constant = held.agg(F.avg(F.abs(F.col("final_points") - F.lit(stats.mean)))).first()[0]
-    assert stats.mae < constant
+def test_points_forecast(spark, data_root):
+    folder, past = os.path.join(data_root, "sf0.01"), new_run_folder(spark, "past")
+    found = forecasts.final_points_forecast(spark, folder).toPandas().set_index(["competition_id", "team_id"]).sort_index()
+    finished = found.dropna(subset=["final_points"])
+    assert len(finished) > 50
+    assert finished.error.abs().mean() < (finished.steady_points - finished.final_points).abs().mean()
+    before(read_feed(spark, folder, "standings"), forecasts.MID_SEASON).write.parquet(f"{past}/standings.parquet")
+    known = forecasts.final_points_forecast(spark, past).toPandas().set_index(["competition_id", "team_id"]).sort_index()
+    assert known.index.equals(found.index) and (known.forecast_points - found.forecast_points).abs().max() < 1e-6
 
 
-def test_top_scorer_forecast_is_a_listed_player(spark, data_root):
-    folder = os.path.join(data_root, "sf0.01")
-    out = forecasts.top_scorer_forecast(spark, folder)
-    rows = out.collect()
-    assert rows and len({r.competition_id for r in rows}) == len(rows)
-    for r in rows:
-        assert r.forecast_player_id is not None
-        assert r.correct == (r.forecast_player_id == r.actual_player_id)
-    held = out.where("held_out").agg(F.avg(F.col("correct").cast("double")).alias("model"),
-                                     F.avg(F.col("leader_correct").cast("double")).alias("leader")).first()
-    assert held.model is not None and held.leader is not None
+def test_top_scorer_forecast_names_one_player_each(spark, data_root):
+    rows = forecasts.top_scorer_forecast(spark, os.path.join(data_root, "sf0.01")).collect()
+    assert len({r.competition_id for r in rows}) == len(rows) > 5
+    assert sum(bool(r.correct) for r in rows) >= sum(bool(r.leader_correct) for r in rows) > 0
