@@ -107,7 +107,10 @@ def candidates(texts: DataFrame, materialize: Callable[[DataFrame], DataFrame] =
     buckets = (rows.groupBy("band").agg(F.count("*").alias("n"), F.min("key").alias("first"), F.max("key").alias("last"))
                .where("n > 1"))
     members = materialize(rows.join(buckets, "band"))
-    ends = (members.where(F.col("n") > SMALL).select("key", F.explode(F.array("first", "last")).alias("other")))
+    large = members.where(F.col("n") > SMALL)
+    company = large.groupBy("key").agg(F.sum("n").alias("company"))
+    central = materialize(large.join(company, "key").groupBy("band").agg(F.max_by("key", F.struct("company", "key")).alias("central")))
+    ends = large.join(central, "band").select("key", F.explode(F.array("first", "last", "central")).alias("other"))
     small = members.where((F.col("n") <= SMALL) & (F.col("n") > 3)).select("band", "key")
     inside = small.join(small.withColumnRenamed("key", "other"), "band").where("key < other").select("key", "other")
     three = members.where(F.col("n") <= 3).select("key", F.explode(F.array("first", "last")).alias("other"))

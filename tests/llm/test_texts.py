@@ -108,6 +108,19 @@ def test_near_duplicates_equal_brute_force(texts):
     assert sorted(r.doc_id for r in kept if (r.doc_id or 0) > 9) == [10, 100] and len(kept) == len(ODD) + 2
 
 
+def test_many_copies_edited_in_different_places_form_one_class(texts):
+    # Each copy is 0.84 similar to the original, but less than 0.78 to any other copy.
+    original = prose(6, 400).split()
+    rows = [(500, " ".join(original))]
+    for i in range(60):
+        copy, places = original[:], random.Random(i).sample(range(0, 400, 5), 7)
+        for place in places:
+            copy[place] = f"edit{i}"
+        rows.append((i, " ".join(copy)))
+    found = similarity.near_duplicates(texts(rows), "doc_id", "text").collect()
+    assert {r.class_id for r in found} == {0} and len(found) == 61
+
+
 def test_toxicity_on_held_out_misspellings():
     # Made-up insults; the held-out texts inflect them in ways that training never saw.
     text = lambda i, end: prose(i, 40) + (f" zorgvex{end} " if i % 2 else " ") + prose(i + 5000, 40)
