@@ -191,8 +191,9 @@ def near_duplicates(df: DataFrame, row_id: str, text: str,
     links = materialize(verify(likely, texts, "text"))
     degree = links.select(F.explode(F.array("a", "b")).alias("set_key")).groupBy("set_key").agg(F.count("*").alias("links"))
     found = connected_components(links, "a", "b", materialize=materialize).select(F.col("vertex").alias("set_key"), "component")
-    rows = (marked.select("key", "id", "fingerprint").distinct().join(sets, "fingerprint", "left")
-            .join(found, "set_key", "left").join(degree, "set_key", "left")
+    # Joined for each set first: rows of one text that is copied very often would all meet at its key.
+    facts = materialize(sets.join(found, "set_key", "left").join(degree, "set_key", "left"))
+    rows = (marked.select("key", "id", "fingerprint").distinct().join(facts, "fingerprint", "left")
             .select("key", "id", F.coalesce("component", "set_key", "key").alias("component"),
                     F.coalesce("copies", F.lit(1)).alias("copies"), F.coalesce("links", F.lit(0)).alias("links")))
     # Written first, so that the join below can split a very large class.
