@@ -10,6 +10,8 @@ documents fetched before it, one at season end over all documents.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, IntegerType, LongType, StringType,
@@ -21,7 +23,7 @@ from starloom.operators.scd import scd1_merge, scd2_merge
 from starloom.plans import bronze, silver
 from starloom.plans.common import (FIRST_LOAD, MANAGERS_LABEL, PLAYERS_LABEL, PROVIDER_LABEL,
                                    SECOND_LOAD, scratch_store)
-from starloom.session import path_exists
+from starloom.session import list_folder
 from starloom.sources.feeds import before, read_feed
 from starloom.sources.tables import TableStore, conform, replace_table
 
@@ -79,6 +81,8 @@ class Warehouse:
         self.feeds_dir = feeds_dir
         self.store = store or scratch_store(spark, "warehouse")
         self.label = label
+        #: Current folder of each staging table.
+        self.staged: dict[str, str] = {}
 
     # -- inputs -----------------------------------------------------------
     def documents(self, feed: str, upto=None) -> DataFrame:
@@ -156,11 +160,15 @@ class Warehouse:
 
         Every run publishes into the next numbered folder, so it can run again.
         """
-        number = 1
-        while path_exists(self.spark, f"{self.store.root}/gold/{folder}/v{number:05d}"):
-            number += 1
+        earlier = self.published(folder)
+        number = int(earlier[-1][-5:]) + 1 if earlier else 1
         return self.store.publish(name, f"{self.store.root}/gold/{folder}/v{number:05d}")
 
+    def published(self, folder: str) -> list[str]:
+        """The published copies in a folder of the gold area, oldest first."""
+        where = f"{self.store.root}/gold/{folder}"
+        return sorted(path for path in list_folder(self.spark, where) if path[-6:-5] == "v")
+
     @property
     def database(self) -> str:
         """Database of the session's catalog that holds this warehouse's names."""
@@ -175,7 +183,17 @@ class Warehouse:
 
     # -- facts ------------------------------------------------------------
     def _staging(self, name: str, rows: DataFrame) -> DataFrame:
-        return replace_table(self.spark, self.database, name, rows, f"{self.store.root}/catalog/{name}")
+        location = self.staging_folder(name)
+        self.staged[name] = f"{location}/{uuid.uuid4().hex}"
+        self.store.made.add(self.staged[name])
+        return replace_table(self.spark, self.database, name, rows, location, self.staged[name])
+
+    def staging_folder(self, name: str) -> str:
+        return f"{self.store.root}/catalog/{name}"
+
+    def stage_scorers(self, rows: DataFrame) -> DataFrame:
+        """Replace the staging table that the scorer fact is built from."""
+        return self._staging("fact_top_scorers_table", rows)
 
     def fact_scorers(self, as_of=SECOND_LOAD, current_only: bool = False,
                      staged: DataFrame | None = None) -> DataFrame:
@@ -185,7 +203,7 @@ class Warehouse:
         """
         if staged is None:
             staged = self._this_load(self.load_silver("fact_top_scorers", as_of), as_of)
-        staged = self._staging("fact_top_scorers_table", staged)
+        staged = self.stage_scorers(staged)
         dim = self.store.read("dim_players")
         extra = {"club_id": "dim_club_id", "player_name": "player_name",
                  "player_nationality": "player_nationality", "position": "position"} if current_only else None

@@ -31,14 +31,19 @@ def warehouse_repeat_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
     Each load ends by publishing the four dimensions and naming them in SQL.
     """
-    warehouse, counts = Warehouse(spark, feeds_dir), []
+    return spark.createDataFrame(load_twice(Warehouse(spark, feeds_dir)),
+                                 "load_no int, load_time timestamp, layer string, table_name string, row_count bigint")
+
+
+def load_twice(warehouse: Warehouse) -> list[tuple]:
+    """Run both loads; returns load number, load time, layer, name and row count of each table."""
+    counts = []
     for number, (as_of, upto) in enumerate(((FIRST_LOAD, FIRST_LOAD), (SECOND_LOAD, None)), 1):
         loaded = load_all(warehouse, as_of, upto)
         published = [("published", name, warehouse.publish(name, name).count()) for name in GOLD_DIMENSIONS]
         warehouse.name_dimensions()
         counts += [(number, as_of, *row) for row in (*loaded, *published)]
-    return spark.createDataFrame(
-        counts, "load_no int, load_time timestamp, layer string, table_name string, row_count bigint")
+    return counts
 
 
 def correct(staged: DataFrame, key: str, identity, values: dict, hashed: list[str] | None = None) -> DataFrame:

@@ -80,6 +80,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(where)
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Paths of what a folder holds; none if it does not exist."""
+    fs, where = _file_system(spark, path)
+    return [f"{path}/{status.getPath().getName()}" for status in fs.listStatus(where)] if fs.exists(where) else []
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path is a folder; a file-name pattern is none."""
     if any(mark in path.rsplit("/", 1)[-1] for mark in "*?[{"):

@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starloom.session import path_exists
+from starloom.session import list_folder, path_exists
 
 
 class SchemaMismatch(ValueError):
@@ -36,6 +36,8 @@ class TableStore:
         self._versions: dict[str, int] = {}
         self.properties: dict[str, object] = {}
         self._staged: dict[str, int] = {}
+        #: Folders that this object wrote, the only ones it may remove.
+        self.made: set[str] = set()
         self._load_manifest()
 
     # -- manifest ---------------------------------------------------------
@@ -111,6 +113,7 @@ class TableStore:
         version = self._versions.get(name, 0) + 1
         while path_exists(self.spark, f"{self.root}/{name}/v{version:05d}"):
             version += 1
+        self.made.add(f"{self.root}/{name}/v{version:05d}")
         return f"{self.root}/{name}/v{version:05d}", version
 
     def _commit(self, name: str, version: int) -> None:
@@ -188,8 +191,21 @@ class TableStore:
         The folder must not exist yet: an existing folder is never replaced.
         """
         self.read(name).write.mode("errorifexists").parquet(target_path)
+        self.made.add(target_path)
         return self.spark.read.parquet(target_path)
 
+    def remove_earlier(self, folder: str, current: str) -> list[str]:
+        """Remove the versions in a table's folder that this object wrote, except the current one.
+
+        Returns the versions that other runs wrote; they stay.
+        """
+        fs, _, jvm = self._fs()
+        earlier = [path for path in list_folder(self.spark, folder)
+                   if not path.rsplit("/", 1)[1].startswith("_") and path != current]
+        for path in self.made.intersection(earlier):
+            fs.delete(jvm.org.apache.hadoop.fs.Path(path), True)
+        return [path for path in earlier if path not in self.made]
+
     def cluster_by_key(self, name: str, key: str, files: int | None = None) -> DataFrame:
         """Rewrite a table range-clustered on one lookup key.
 
@@ -229,15 +245,15 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def replace_table(spark: SparkSession, database: str, name: str, df: DataFrame,
-                  location: str) -> DataFrame:
+                  location: str, folder: str | None = None) -> DataFrame:
     """Replace a catalog table's rows and schema (staging tables of facts).
 
-    Each replacement writes to a new folder under ``location`` and points the
+    Each replacement writes to a new folder under ``location`` (``folder``, if given) and points the
     external table at it, so no earlier data folder is removed.
     """
     # The database lives beside its tables, never in the process's working folder.
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location.rstrip('/')}/_database'")
-    folder = f"{location.rstrip('/')}/{uuid.uuid4().hex}"
+    folder = folder or f"{location.rstrip('/')}/{uuid.uuid4().hex}"
     (df.write.mode("overwrite").format("parquet").option("path", folder)
      .saveAsTable(f"{database}.{name}"))
     return spark.table(f"{database}.{name}")
