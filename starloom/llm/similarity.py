@@ -3,11 +3,13 @@
 1. Every text becomes a set of hashed five-word shingles, and the set a MinHash
    signature. Texts with equal sets are copies and go on as one.
 2. Signatures that agree in a band of values are candidates. Small buckets give
-   all their pairs. In large ones every text meets the first and the last
-   text, so that pairs grow with the texts and not with their square.
-3. Candidates compare their MinHash values a few at a time, and are dropped when
+   all their pairs.
+3. These compare their MinHash values a few at a time, and are dropped when
    the chance that they reach the threshold falls below a tolerance.
 4. The rest is decided on the whole texts, exactly.
+5. Crowded buckets are dealt into parts of limited size, and every two parts meet
+   and decide their pairs, exactly. Only each text's number of links and one text
+   of its group leave a meeting, so that rows don't grow with the number of pairs.
 """
 
 from __future__ import annotations
@@ -27,8 +29,12 @@ from starloom.operators.keys import reliable_checkpoint
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 BANDS, BAND_VALUES = 24, 4
-#: Buckets up to this size give all pairs.
+#: Buckets up to this size give their pairs as rows; larger ones are crowded.
 SMALL = 16
+#: About how many texts of a crowded bucket form a part.
+PART = 512
+#: Shingles that are counted at a time when parts meet.
+WIDTH = 1 << 12
 #: Values compared at a time, and the chance of a true pair at which candidates are dropped.
 STEP, TOLERANCE = 16, 1e-6
 
@@ -101,23 +107,89 @@ def signatures(df: DataFrame, text: str) -> DataFrame:
     return add_columns(df, text, lambda: work, "fingerprint binary, signature binary, bands array<bigint>", drop=(text,))
 
 
-def candidates(texts: DataFrame, materialize: Callable[[DataFrame], DataFrame] = reliable_checkpoint) -> DataFrame:
-    """Distinct pairs ``(a, b)``, a < b, of texts that share a band; ``texts`` holds ``key`` and ``bands``."""
+def bucket_members(texts: DataFrame) -> DataFrame:
+    """Rows ``(band, key, n, first, last)`` of buckets of several texts; ``texts`` holds ``key`` and ``bands``."""
     rows = texts.select("key", F.explode("bands").alias("band"))
     buckets = (rows.groupBy("band").agg(F.count("*").alias("n"), F.min("key").alias("first"), F.max("key").alias("last"))
                .where("n > 1"))
-    members = materialize(rows.join(buckets, "band"))
-    large = members.where(F.col("n") > SMALL)
-    company = large.groupBy("key").agg(F.sum("n").alias("company"))
-    central = materialize(large.join(company, "key").groupBy("band").agg(F.max_by("key", F.struct("company", "key")).alias("central")))
-    ends = large.join(central, "band").select("key", F.explode(F.array("first", "last", "central")).alias("other"))
+    return rows.join(buckets, "band")
+
+
+def candidates(members: DataFrame) -> DataFrame:
+    """Distinct pairs ``(a, b)``, a < b, of texts that share a bucket that isn't crowded."""
     small = members.where((F.col("n") <= SMALL) & (F.col("n") > 3)).select("band", "key")
     inside = small.join(small.withColumnRenamed("key", "other"), "band").where("key < other").select("key", "other")
     three = members.where(F.col("n") <= 3).select("key", F.explode(F.array("first", "last")).alias("other"))
-    return (ends.union(inside).union(three).where("key != other")
+    return (inside.union(three).where("key != other")
             .select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct())
 
 
+def crowded_texts(members: DataFrame) -> DataFrame:
+    """The texts of crowded buckets as ``(key, crowds)``, with all their crowded buckets."""
+    return members.where(F.col("n") > SMALL).groupBy("key").agg(F.collect_set("band").alias("crowds"))
+
+
+def without_crowded(pairs: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Drop the pairs that share a crowded bucket, as they are compared there."""
+    crowds = crowded.select("key", "crowds")
+    both = pairs.join(crowds.toDF("a", "left"), "a", "left").join(crowds.toDF("b", "right"), "b", "left")
+    return both.where(~F.coalesce(F.arrays_overlap("left", "right"), F.lit(False))).select("a", "b")
+
+
+def common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values every two of the sets have in common."""
+    owner = np.repeat(np.arange(len(sets)), [*map(len, sets)])
+    _, value, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = counts[value] > 1
+    owner, column = owner[shared], (np.cumsum(counts > 1) - 1)[value[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    found = np.zeros((len(sets), len(sets)))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, WIDTH):
+        low, high = np.searchsorted(column, [start, start + WIDTH])
+        holds = np.zeros((len(sets), column[high - 1] - start + 1), np.float32)
+        holds[owner[low:high], column[low:high] - start] = 1
+        found += holds @ holds.T
+    np.fill_diagonal(found, [*map(len, sets)])
+    return found
+
+
+def meet(members: DataFrame, crowded: DataFrame, texts: DataFrame, text: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Decide all pairs that share a crowded bucket; ``texts`` holds one row for each ``key``.
+
+    Returns ``(key, near, links)`` for every text and meeting in which it has
+    links: their number, and the smallest key of the texts linked there,
+    directly or through others. A pair counts in the first bucket that it shares.
+    """
+    def compare(table: pa.Table) -> pa.Table:
+        keys, part, one, two = (table[name].to_numpy() for name in ("key", "part", "one", "two"))
+        sets = [np.frombuffer(value, np.uint64) for value in table["shingles"].to_pylist()]
+        sizes = np.array([*map(len, sets)])
+        both = common_counts(sets)
+        linked = both >= threshold * (sizes[:, None] + sizes - both) - 1e-9
+        across = (part == one)[:, None] & (part == two)
+        linked &= across | across.T
+        np.fill_diagonal(linked, False)
+        if linked.any():
+            band = table["band"][0].as_py()
+            linked &= common_counts([np.array([c for c in crowds if c < band], np.int64) for crowds in table["crowds"].to_pylist()]) == 0
+        some = np.flatnonzero(linked.any(axis=1))
+        linked, keys = linked[np.ix_(some, some)], keys[some]
+        near, before = keys, None
+        while len(keys) and not np.array_equal(near, before):
+            before, near = near, np.minimum(near, np.where(linked, near, np.iinfo(np.int64).max).min(axis=1))
+        return pa.table({"key": keys, "near": near, "links": linked.sum(axis=1).astype(np.int64)})
+
+    parts = F.ceil(F.col("n") / PART)
+    guests = (members.where(F.col("n") > SMALL).select("key", "band", F.pmod("key", parts).alias("part"), parts.alias("parts"))
+              .select("key", "band", "part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("other"))
+              .select("key", "band", "part", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two")))
+    hashed = add_columns(texts.select("key", text), text, lambda: lambda values: [[x.tobytes() for x in shingle_sets(values.to_pylist())]],
+                         "shingles binary", drop=(text,))
+    return (guests.join(crowded.join(hashed, "key"), "key").groupBy("band", "one", "two")
+            .applyInArrow(compare, "key bigint, near bigint, links bigint"))
+
+
 def least_matches(threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> dict[int, int]:
     """How many of the first n values must agree for a pair to stay, for n = STEP, 2 STEP, ...
 
@@ -174,8 +246,7 @@ def near_duplicates(df: DataFrame, row_id: str, text: str,
 
     Texts whose shingle sets are at least 0.8 similar are linked, and linked
     texts form a class, named by its smallest id. ``links`` counts the
-    verified links of the text's shingle set to other sets; large groups are
-    held together through representatives instead of all their pairs.
+    verified links of the text's shingle set to other sets.
     ``copies`` counts rows with an equal set. Texts without words (null, empty)
     are classes of their own. Ids may be null or repeated.
     """
@@ -185,12 +256,16 @@ def near_duplicates(df: DataFrame, row_id: str, text: str,
         F.min("key").alias("set_key"), F.count("*").alias("copies"))
     owners = marked.join(sets.select(F.col("set_key").alias("key"), "copies"), "key").dropDuplicates(["key"])
     owners = materialize(owners.select("key", "signature", "bands"))
-    likely = materialize(prune(candidates(owners, materialize), owners))
-    ends = likely.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = keyed.join(ends, "key", "left_semi").select("key", "text").dropDuplicates(["key"])
-    links = materialize(verify(likely, texts, "text"))
-    degree = links.select(F.explode(F.array("a", "b")).alias("set_key")).groupBy("set_key").agg(F.count("*").alias("links"))
-    found = connected_components(links, "a", "b", materialize=materialize).select(F.col("vertex").alias("set_key"), "component")
+    members = materialize(bucket_members(owners))
+    crowded = materialize(crowded_texts(members))
+    likely = materialize(without_crowded(prune(candidates(members), owners), crowded))
+    texts = lambda keys: keyed.join(keys, "key", "left_semi").select("key", "text").dropDuplicates(["key"])
+    links = materialize(verify(likely, texts(likely.select(F.explode(F.array("a", "b")).alias("key")).distinct()), "text"))
+    met = materialize(meet(members, crowded, texts(crowded.select("key")), "text"))
+    degree = (links.select(F.explode(F.array("a", "b")).alias("set_key"), F.lit(1).alias("links"))
+              .union(met.select("key", "links")).groupBy("set_key").agg(F.sum("links").alias("links")))
+    edges = links.union(met.where("key != near").select("near", "key").distinct())
+    found = connected_components(edges, "a", "b", materialize=materialize).select(F.col("vertex").alias("set_key"), "component")
     # Joined for each set first: rows of one text that is copied very often would all meet at its key.
     facts = materialize(sets.join(found, "set_key", "left").join(degree, "set_key", "left"))
     rows = (marked.select("key", "id", "fingerprint").distinct().join(facts, "fingerprint", "left")

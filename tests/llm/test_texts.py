@@ -121,6 +121,22 @@ def test_many_copies_edited_in_different_places_form_one_class(texts):
     assert {r.class_id for r in found} == {0} and len(found) == 61
 
 
+def test_every_link_of_a_crowded_group_counts(texts, monkeypatch):
+    # Copies of one text with up to seven edits each, so that about half of all pairs are similar enough.
+    monkeypatch.setattr(similarity, "PART", 20)
+    original, rows = prose(11, 300).split(), []
+    for i in range(90):
+        copy = original[:]
+        for place in random.Random(i).sample(range(300), i % 8):
+            copy[place] = f"edit{i}"
+        rows.append((i, " ".join(copy)))
+    sets = {frozenset(s.tolist()) for s in similarity.shingle_sets([text for _, text in rows])}
+    links = {s: sum(len(s & t) >= 0.8 * len(s | t) for t in sets) - 1 for s in sets}
+    found = {r.id: r.links for r in similarity.near_duplicates(texts(rows), "doc_id", "text").collect()}
+    assert found == {i: links[frozenset(similarity.shingle_sets([text])[0].tolist())] for i, text in rows}
+    assert max(links.values()) > 60 > min(links.values())
+
+
 def test_toxicity_on_held_out_misspellings():
     # Made-up insults; the held-out texts inflect them in ways that training never saw.
     text = lambda i, end: prose(i, 40) + (f" zorgvex{end} " if i % 2 else " ") + prose(i + 5000, 40)
