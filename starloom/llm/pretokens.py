@@ -17,7 +17,7 @@ SPACE, LETTER, NUMBER, OTHER = range(4)
 #: Contractions by their second and third letter.
 SHORT = [ord(c) for c in "stmd"]
 LONG = [(ord(a), ord(b)) for a, b in ("re", "ve", "ll")]
-#: Words of more characters than this are never remembered or put into a lexicon.
+#: Words of more characters than this are never put into a lexicon.
 LONGEST = 64
 
 
@@ -36,7 +36,15 @@ def character_classes() -> np.ndarray:
 
 @lru_cache(1)
 def _weights() -> np.ndarray:
-    return np.random.default_rng(7).integers(1, 1 << 63, LONGEST + 1, np.uint64) * np.uint64(2) + np.uint64(1)
+    return np.random.default_rng(7).integers(1, 1 << 63, LONGEST, np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def _far_weights(place: np.ndarray) -> np.ndarray:
+    """Odd weights of places from LONGEST on, a different one for each."""
+    x = place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return (x ^ x >> np.uint64(31)) | np.uint64(1)
 
 
 class Words:
@@ -88,8 +96,10 @@ class Words:
             return np.zeros(0, np.uint64)
         place = np.arange(len(points), dtype=np.int32)
         place -= np.repeat(self.starts.astype(np.int32), self.lengths)
-        np.minimum(place, LONGEST, out=place)
-        mixed = (points + np.uint64(1)) * _weights()[place]
+        far = np.flatnonzero(place >= LONGEST)
+        mixed = _weights()[place % LONGEST]
+        mixed[far] = _far_weights(place[far])
+        mixed *= points + np.uint64(1)
         mixed ^= mixed >> np.uint64(31)
         return np.add.reduceat(mixed, self.starts) + self.lengths.astype(np.uint64)
 

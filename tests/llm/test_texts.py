@@ -37,6 +37,14 @@ def test_bpe_equals_the_public_library(texts, tokenizer_file):
         assert row.decoded == (row.text or "")
 
 
+def test_long_words_that_differ_only_in_the_order_of_late_characters(texts, tokenizer_file):
+    # Table borders whose last corners stand in different columns, and runs of mixed white space.
+    rows = [(i, "+" + "-" * (70 + i) + "+" + "-" * (20 - i) + "+") for i in range(5)]
+    rows += [(10 + i, "\n" * (80 + i) + "\t" + "\n" * (9 - i)) for i in range(5)]
+    out = bpe.decode(bpe.encode(texts(rows).coalesce(1), "text", tokenizer_file), "token_ids", tokenizer_file)
+    assert {r.doc_id: r.decoded for r in out.collect()} == dict(rows)
+
+
 def test_bpe_on_an_empty_table(texts, tokenizer_file):
     assert bpe.encode(texts([]), "text", tokenizer_file).count() == 0
 
