@@ -22,6 +22,18 @@ ASIDE_TAGS = frozenset("head nav aside header footer form menu dialog button sel
 ASIDE_CLASSES = frozenset("ad ads advert adverts advertisement banner sponsored promo sidebar menu nav navbar navigation "
                           "breadcrumb breadcrumbs header footer comment comments reply replies respond notice notices "
                           "cookie cookies consent popup modal newsletter subscribe share social related login".split())
+#: Words that may stand beside these in a class name. Others, as in has-sidebar or comments-open, describe what is around.
+ASIDE_PARTS = frozenset("area bar block bottom box button buttons column container entry form global icons inner item items left "
+                        "links list main page post posts primary right secondary section site slot text title top unit widget "
+                        "widgets wrap wrapper".split())
+#: Elements whose class names describe the whole page or its main text.
+MAIN_TAGS = frozenset("html body main article".split())
+
+
+def names_aside(name: str) -> bool:
+    """Whether a class name says that its element isn't part of the main text."""
+    words = {word for word in re.split(r"[^a-z]+", name) if word}
+    return not words.isdisjoint(ASIDE_CLASSES) and words <= ASIDE_CLASSES | ASIDE_PARTS
 
 
 class Page:
@@ -71,8 +83,7 @@ class Page:
         names = sorted({re.sub(r"\d+", "#", x.lower()) for x in (found[1] or found[2] or found[3] or "").split()} if found else ())
         self.paths.append("/".join([self.paths[parent], ".".join([tag, *names])]))
         self.parents.append(parent)
-        words = {word for name in names for word in re.split(r"[^a-z]+", name)}
-        self.aside.append(self.aside[parent] or tag in ASIDE_TAGS or not words.isdisjoint(ASIDE_CLASSES))
+        self.aside.append(self.aside[parent] or tag in ASIDE_TAGS or tag not in MAIN_TAGS and any(map(names_aside, names)))
         return len(self.paths) - 1
 
     def scores(self, fade: float = 0.9) -> dict[str, float]:

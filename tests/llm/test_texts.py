@@ -86,6 +86,13 @@ def test_page_text_follows_the_host(spark):
     assert found[10].startswith("Head & 1") and found[11] == found[12] == ""
 
 
+def test_class_names_that_only_mention_asides(spark):
+    page = ('<html><body class="has-sidebar"><main class="content no-sidebar"><div class="post comments-open"><p>The text</p></div></main>'
+            '<div class="sidebar-left"><p>aside</p></div><div class="ad-12"><p>buy</p></div></body></html>')
+    rows = spark.createDataFrame([(1, "http://a.example", page)], "id int, url string, html string")
+    assert extraction.extract_text(rows).first().text == "The text"
+
+
 def test_licenses_by_place_and_notice(texts):
     rows = [*ODD, (5, "CC BY. The MIT License! mit license"), (6, "Licensed under the very Apache License, Version 2.0"), (7, "mit x license")]
     found = {r.doc_id: r for r in licenses.find_licenses(texts(rows), "text", ["doc_id"]).collect() if (r.doc_id or 0) > 4}
