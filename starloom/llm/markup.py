@@ -86,6 +86,13 @@ class Page:
         self.aside.append(self.aside[parent] or tag in ASIDE_TAGS or tag not in MAIN_TAGS and any(map(names_aside, names)))
         return len(self.paths) - 1
 
+    def _upwards(self, container: int) -> list[int]:
+        """A container and all that it stands in."""
+        found = [container]
+        while found[-1]:
+            found.append(self.parents[found[-1]])
+        return found
+
     def scores(self, fade: float = 0.9) -> dict[str, float]:
         """How much running text each path's containers hold; text further down counts less."""
         found = [0.0] * len(self.paths)
@@ -101,10 +108,27 @@ class Page:
         return best
 
     def text(self, path: str) -> str | None:
-        """The blocks inside containers of a path, without asides; None if the page has no such container."""
+        """The blocks in and around containers of a path, without asides; None if the page has no such container.
+
+        Each container is widened to its outermost ancestor that adds text other than links.
+        """
         inside = [False] * len(self.paths)
         for i in range(1, len(self.paths)):
             inside[i] = inside[self.parents[i]] or self.paths[i] == path
         if not any(inside):
             return None
+        further = [0] * len(self.paths)  # text around the containers, less what links take away
+        for container, text, linked in self.blocks:
+            if not inside[container] and not self.aside[container]:
+                for at in self._upwards(container):
+                    further[at] += len(text) - 2 * linked
+        for i in [i for i in range(1, len(self.paths)) if self.paths[i] == path]:
+            widest, below = i, 0
+            for at in self._upwards(self.parents[i]):
+                if further[at] > below:
+                    widest = at
+                below = further[at]
+            inside[widest] = True
+        for i in range(1, len(self.paths)):
+            inside[i] = inside[i] or inside[self.parents[i]]
         return "\n".join(text for container, text, _ in self.blocks if inside[container] and not self.aside[container])

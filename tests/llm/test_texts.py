@@ -93,6 +93,13 @@ def test_class_names_that_only_mention_asides(spark):
     assert extraction.extract_text(rows).first().text == "The text"
 
 
+def test_text_around_the_largest_container_stays(spark):
+    page = ('<html><body><div class="x"><a href="/">Home</a> <a href="/b">Other pages</a></div><article><h1>Head</h1><p>Lead</p>'
+            f'<div class="content"><p>{"long text " * 200}</p></div><p>End</p></article></body></html>')
+    rows = spark.createDataFrame([(1, "http://a.example", page)], "id int, url string, html string")
+    assert extraction.extract_text(rows).first().text == "\n".join(["Head", "Lead", ("long text " * 200).strip(), "End"])
+
+
 def test_licenses_by_place_and_notice(texts):
     rows = [*ODD, (5, "CC BY. The MIT License! mit license"), (6, "Licensed under the very Apache License, Version 2.0"), (7, "mit x license")]
     found = {r.doc_id: r for r in licenses.find_licenses(texts(rows), "text", ["doc_id"]).collect() if (r.doc_id or 0) > 4}
