@@ -5,7 +5,7 @@ those of known notices. A pair at word p of the document and word q of a
 notice votes for the diagonal p - q; a notice that stands in the text unchanged
 has all its votes on one diagonal, and inserted or missing words move the rest
 to a neighbouring one. Diagonals close to each other are merged, and the
-span they cover is compared with the notice.
+places of the notice that they cover together are counted, each once.
 """
 
 from __future__ import annotations
@@ -37,6 +37,9 @@ SLACK = 2
 #: The share of a notice's word pairs that must stand in the text.
 COVERED = 0.8
 
+#: Distance in which diagonals are merged, in units that suit notices of every length.
+REACH = 10_000
+
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -75,13 +78,18 @@ def find_licenses(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
             .where(F.col("notice").isNotNull() | F.col("last")))
     diagonals = (hits.withColumn("diagonal", F.col("place") - F.col("at"))
                  .groupBy("row", "notice", "label", "phrase", "pairs", "diagonal")
-                 .agg(F.count("*").alias("votes"), F.max("kept").alias("kept"), F.max("place").alias("last_place")))
+                 .agg(F.count("*").alias("votes"), F.bit_or(F.expr("shiftleft(1L, at)")).alias("covered"), F.max("kept").alias("kept"), F.max("place").alias("last_place")))
     # Neighbouring diagonals of one notice are one place where it stands with small changes.
     order = Window.partitionBy("row", "notice").orderBy("diagonal")
     starts = F.coalesce((F.col("diagonal") - F.lag("diagonal").over(order) > SLACK).cast("int"), F.lit(0))
+    # As many words can come in between as the pairs that may be missing allow, so a span is about as long as its notice.
+    drift = F.greatest(F.lit(1), SLACK * F.floor((1 - COVERED) * F.col("pairs") + 1e-9))
+    near = (Window.partitionBy("row", "notice", "span").orderBy(F.col("diagonal") * F.floor(REACH / drift))
+            .rangeBetween(Window.currentRow, REACH))
     spans = (diagonals.withColumn("starts", starts).withColumn("span", F.sum("starts").over(order))
+             .withColumn("places", F.bit_count(F.bit_or("covered").over(near)))
              .groupBy("row", "notice", "label", "phrase", "pairs", "span")
-             .agg(F.least(F.sum("votes") / F.first("pairs"), F.lit(1.0)).alias("share"),
+             .agg((F.max("places") / F.first("pairs")).alias("share"),
                   F.sum(F.when(F.col("votes") == F.col("pairs"), 1)).alias("exact"),
                   F.min(F.when(F.col("votes") == F.col("pairs"), F.col("diagonal"))).alias("first_start"),
                   F.max(F.when(F.col("votes") == F.col("pairs"), F.col("diagonal"))).alias("last_start"),

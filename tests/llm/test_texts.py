@@ -108,6 +108,12 @@ def test_licenses_by_place_and_notice(texts):
     assert (found[7].n_base, found[7].labels, found[7].score, found[7].first_word) == (0, "", 0.0, None)
 
 
+def test_repeated_word_pairs_are_no_notice(texts):
+    rows = [(1, "2.0 " * 6), (2, "4.0 " * 5), (3, "Licensed under CC BY-NC 4.0"), (4, "2.0 " * 9 + "licensed under the Apache License, version 2.0")]
+    found = {r.doc_id: (r.labels, r.score) for r in licenses.find_licenses(texts(rows), "text", ["doc_id"]).collect()}
+    assert found == {1: ("", 0.0), 2: ("", 0.0), 3: ("cc-by,cc-by-nc-4.0", 1.0), 4: ("apache,apache-2.0", 1.0)}
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.integers(-9, 9, (300, 6))
