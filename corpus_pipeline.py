@@ -34,10 +34,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A character that is cut through goes as a whole. Null texts stay null.
     """
-    kept = passages.remove_repeats(docs.withColumn("_null", F.col("text").isNull()), "doc_id", "text", "_kept")
-    text = F.regexp_replace(F.make_valid_utf8(F.col("_kept").cast("string")), "�", "")
-    changed = (kept.withColumn("text", F.when(F.col("_null"), F.lit(None)).when(F.col("n_removed") > 0, text)
-                               .otherwise(F.col("_kept").cast("string"))))
+    kept = passages.remove_repeats(docs.withColumn("_null", F.col("text").isNull()), "doc_id", "text", "_kept", whole_characters=True)
+    changed = kept.withColumn("text", F.when(~F.col("_null"), F.col("_kept").cast("string")))
     return changed.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
                               .cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 

@@ -181,12 +181,13 @@ def repeated_spans(texts: DataFrame, packed: DataFrame, store: Callable[[DataFra
 
 
 def remove_repeats(df: DataFrame, row_id: str, text: str, out: str = "kept",
-                   store: Callable[[DataFrame], DataFrame] = _store) -> DataFrame:
+                   store: Callable[[DataFrame], DataFrame] = _store, whole_characters: bool = False) -> DataFrame:
     """Replace ``text`` by ``out``, its UTF-8 bytes outside all repeated passages; also count bytes and runs.
 
     Every byte covered by 400 bytes that also start anywhere else, in the same
     text or another, goes, and so does the first occurrence. Null texts count
-    as empty. Repeated rows are repeats of each other. Other columns stay.
+    as empty. Repeated rows are repeats of each other. Other columns stay. With
+    ``whole_characters``, a character that is cut through goes as a whole.
     """
     keyed = df.withColumn("_key", F.xxhash64(row_id, text))
     texts = keyed.select(F.col("_key").alias("key"), F.col(text).alias("text"))
@@ -207,6 +208,10 @@ def remove_repeats(df: DataFrame, row_id: str, text: str, out: str = "kept",
                     raw = unpack(packed) if packed else b""
                     parts, at, count = [], 0, 0
                     for low, high in sorted((s["low"], s["high"]) for s in spans or ()):
+                        while whole_characters and raw[low] & 0xC0 == 0x80:
+                            low -= 1
+                        while whole_characters and high < len(raw) and raw[high] & 0xC0 == 0x80:
+                            high += 1
                         if low > at or not count:
                             parts.append(raw[at:low])
                             count += 1

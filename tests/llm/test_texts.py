@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starloom.llm import bpe, chat, decontamination, extraction, licenses, passages, sharding, similarity, topk, toxicity
 from starloom.llm.texts import words_of
 
@@ -211,6 +212,16 @@ def test_repeats_equal_brute_force(texts):
     assert sorted((r.doc_id or 0, bytes(r.kept), r.n_spans) for r in found) == sorted(expected)
 
 
+def test_cuts_spare_replacement_characters(spark):
+    # Made-up damaged text: both documents hold a replacement character of their own, and the passages
+    # begin and end inside characters: é, è and ĩ share their first or last byte.
+    shared = prose(12, 200)
+    rows = [(1, "one � é" + shared + "é end", 0), (2, "two � ĩ" + shared + "è fin", 0)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint")
+    found = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert found == {1: ("one �  end", 10), 2: ("two �  fin", 10)}
+
+
 def test_crowded_cores_give_the_same(texts, monkeypatch):
     monkeypatch.setattr(passages, "CROWDED", 1)
     test_repeats_equal_brute_force(texts)
