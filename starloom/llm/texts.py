@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -38,28 +38,29 @@ def slices(batch: pa.RecordBatch, column: int, max_bytes: int = SLICE_BYTES) ->
 
 
 def add_columns(df: DataFrame, column: str, prepare: Callable[[], Callable], fields: str,
-                drop: tuple[str, ...] = ()) -> DataFrame:
+                drop: tuple[str, ...] = (), beside: tuple[Column, ...] = ()) -> DataFrame:
     """Add columns computed from one string or binary column, in Arrow batches.
 
     ``prepare()`` runs once per task and returns the function that maps an
-    Arrow array of values to a list of Arrow-convertible columns, one for
-    each of ``fields`` (DDL). Existing columns with the names of new ones
-    are replaced; those in ``drop`` are left out.
+    Arrow array of values, and one of each expression in ``beside``, to a list
+    of Arrow-convertible columns, one for each of ``fields`` (DDL). Existing
+    columns with the names of new ones are replaced; those in ``drop`` are left out.
     """
     new = StructType.fromDDL(fields)
     gone = {name.lower() for name in (*new.names, *drop)}
     kept = [f for f in df.schema.fields if f.name.lower() not in gone]
-    source = df.select(F.col(f"`{column}`").alias("_value"), *[F.col(f"`{f.name}`") for f in kept])
+    source = df.select(F.col(f"`{column}`").alias("_value"), *[x.alias(f"_beside{i}") for i, x in enumerate(beside)],
+                       *[F.col(f"`{f.name}`") for f in kept])
     schema = StructType([*(StructField(f.name, f.dataType, True) for f in kept), *new.fields])
-    types = [_arrow_type(f.dataType) for f in new.fields]
+    types, given = [_arrow_type(f.dataType) for f in new.fields], 1 + len(beside)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = prepare()
         for batch in batches:
             for part in slices(batch, 0):
                 made = [pa.array(x, t) if not isinstance(x, pa.Array) else x.cast(t)
-                        for x, t in zip(work(part.column(0)), types)]
-                yield pa.RecordBatch.from_arrays([*part.columns[1:], *made], names=schema.names)
+                        for x, t in zip(work(*part.columns[:given]), types)]
+                yield pa.RecordBatch.from_arrays([*part.columns[given:], *made], names=schema.names)
 
     return source.mapInArrow(run, schema)
 
