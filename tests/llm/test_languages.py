@@ -83,7 +83,7 @@ def test_held_out_texts(spark, texts, model):
 
 
 def test_odd_texts(spark, texts, model):
-    rows = texts([(1, None), (2, ""), (3, "12 %"), (4, "日本語"), (5, "ta" * 300_000), (5, "ta" * 300_000)])
+    rows = texts([(1, None), (2, ""), (3, "12 %"), (4, "日本語"), (5, "tari" * 150_000), (5, "tari" * 150_000)])
     clashing = rows.withColumn("lang_pred", F.lit("old")).withColumn("extra", F.lit(7))
     found = sorted((r.doc_id, r.lang_pred, r.extra) for r in languages.identify(clashing, "text", model).collect())
     assert found[:3] == [(1, "und", 7), (2, "und", 7), (3, "und", 7)]
