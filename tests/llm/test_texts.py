@@ -192,23 +192,24 @@ def test_shards_are_level_and_gapless(spark, texts):
     assert all(b == a or a == 8 for b, a in zip(before, after))
 
 
-def test_repeats_equal_brute_force(texts):
+@pytest.mark.parametrize("length", [400, 203, 60])
+def test_repeats_equal_brute_force(texts, length):
     shared, rng = prose(6, 150), random.Random(7)
     rows = [*ODD, (5, shared), (6, prose(8, 90) + shared[:700] + prose(9, 90)), (7, shared[30:500] + shared[200:]), (8, "ab" * 900), (9, prose(10, 300)), (9, prose(10, 300))]
     rows += [(20 + i, prose(30 + i, 60) + shared[rng.randrange(300):][:rng.randrange(380, 600)]) for i in range(12)]
     raw = [(t or "").encode() for _, t in rows]
     seen = {}
     for t in raw:
-        for i in range(len(t) - 399):
-            seen[t[i:i + 400]] = seen.get(t[i:i + 400], 0) + 1
+        for i in range(len(t) - length + 1):
+            seen[t[i:i + length]] = seen.get(t[i:i + length], 0) + 1
     expected = []
     for (name, _), t in zip(rows, raw):
         gone = np.zeros(len(t) + 1, bool)
-        for i in range(len(t) - 399):
-            if seen[t[i:i + 400]] > 1:
-                gone[i:i + 400] = True
+        for i in range(len(t) - length + 1):
+            if seen[t[i:i + length]] > 1:
+                gone[i:i + length] = True
         expected.append((name or 0, bytes(b for b, g in zip(t, gone) if not g), int((np.diff(gone.astype(int), prepend=0) == 1).sum())))
-    found = passages.remove_repeats(texts(rows), "doc_id", "text").collect()
+    found = passages.remove_repeats(texts(rows), "doc_id", "text", length=length).collect()
     assert sorted((r.doc_id or 0, bytes(r.kept), r.n_spans) for r in found) == sorted(expected)
 
 
@@ -224,7 +225,7 @@ def test_cuts_spare_replacement_characters(spark):
 
 def test_crowded_cores_give_the_same(texts, monkeypatch):
     monkeypatch.setattr(passages, "CROWDED", 1)
-    test_repeats_equal_brute_force(texts)
+    test_repeats_equal_brute_force(texts, 400)
 
 
 def test_chat_reads_back_and_picks_the_best_branch(spark):
