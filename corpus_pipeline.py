@@ -17,42 +17,61 @@ from starloom.llm.texts import read_documents
 from starloom.session import new_run_folder
 
 
+#: Repeated passages from this length on are cut, in bytes. Fifty words of prose rarely take less.
+PASSAGE_BYTES = 200
+
+
+def with_own_names(docs: DataFrame) -> DataFrame:
+    """Rename all columns but id and text, so that no column that an operator adds can clash with them."""
+    return docs.select("doc_id", "text", *[F.col(f"`{c}`").alias(f"_own_{c}") for c in docs.columns if c not in ("doc_id", "text")])
+
+
+def with_old_names(renamed: DataFrame, docs: DataFrame, *more: str) -> DataFrame:
+    """The columns of ``docs`` under their old names, and ``more``, which replace those of equal name."""
+    return renamed.select(*[F.col(c if c in ("doc_id", "text") else f"`_own_{c}`").alias(c) for c in docs.columns if c not in more], *more)
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not, by a model learnt from the labelled ones."""
     labels = read_documents(spark, sf_dir, "labels").where(~toxicity.held_out())
-    scored = toxicity.score(docs, "text", toxicity.learn(docs, labels), "_toxicity")
-    return scored.where("_toxicity < 0.5").select(*docs.columns)
+    scored = toxicity.score(with_own_names(docs), "text", toxicity.learn(docs, labels), "toxicity")
+    return with_old_names(scored.where("toxicity < 0.5"), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of smallest id of each class of near duplicates."""
-    return similarity.drop_near_duplicates(docs).select(*docs.columns)
+    return with_old_names(similarity.drop_near_duplicates(with_own_names(docs)), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur elsewhere out of the texts; no document goes.
+    """Cut passages of ``PASSAGE_BYTES`` or more that occur elsewhere out of the texts; no document goes.
 
     A character that is cut through goes as a whole. Null texts stay null.
     """
-    kept = passages.remove_repeats(docs.withColumn("_null", F.col("text").isNull()), "doc_id", "text", "_kept", whole_characters=True)
-    changed = kept.withColumn("text", F.when(~F.col("_null"), F.col("_kept").cast("string")))
-    return changed.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-                              .cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    marked = with_own_names(docs).withColumn("null_text", F.col("text").isNull())
+    kept = passages.remove_repeats(marked, "doc_id", "text", "kept", PASSAGE_BYTES, whole_characters=True)
+    changed = kept.withColumn("text", F.when(~F.col("null_text"), F.col("kept").cast("string")))
+    if "n_chars" in docs.columns:
+        changed = changed.withColumn("_own_n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("_own_n_chars"))
+                                     .cast(docs.schema["n_chars"].dataType))
+    return with_old_names(changed, docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = decontamination.find_leaks(docs, "text", read_documents(spark, sf_dir, "benchmark"))
-    return found.where(F.size("hit_words") == 0).select(*docs.columns)
+    found = decontamination.find_leaks(with_own_names(docs), "text", read_documents(spark, sf_dir, "benchmark"))
+    return with_old_names(found.where(F.size("hit_words") == 0), docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts; ``text`` is what the ids decode to, which equals the text that went in."""
+    """Encode the texts; ``text`` is what the ids decode to, which equals the text that went in.
+
+    The documents' own columns ``token_ids`` and ``n_tokens``, if any, are replaced.
+    """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = bpe.encode(docs, "text", path, drop=("text",))
-    return (bpe.decode(encoded, "token_ids", path, out="text")
-            .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("bigint"))
-            .select(*docs.columns, "token_ids", "n_tokens"))
+    encoded = bpe.encode(with_own_names(docs), "text", path, drop=("text",))
+    decoded = bpe.decode(encoded, "token_ids", path, out="text")
+    return with_old_names(decoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("bigint")), docs, "token_ids", "n_tokens")
 
 
 STAGES = [
