@@ -172,7 +172,8 @@ def repeated_spans(texts: DataFrame, packed: DataFrame, length: int = LENGTH,
     every = runs(texts, length)
     # Stored, so that the joins read both sides from plain exchanges, where a hot core can be split.
     again = store(every.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"))
-    live = store(every.join(again, "core"))
+    # Dealt out evenly, so that a run that stands in very many texts isn't in one file, which later joins couldn't split.
+    live = store(every.join(again, "core").hint("rebalance"))
     kinds = store(live.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "low", "more")).alias("one")))
     whole = (live.join(kinds.where("n > 1").select("core", "whole"), ["core", "whole"])
              .select("key", "low", (F.col("low") + F.col("more") + length).alias("high")))
