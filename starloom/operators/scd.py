@@ -81,7 +81,8 @@ def scd1_merge(target: DataFrame, source: DataFrame, key: str, columns: list[str
 
 def scd2_merge(target: DataFrame, source: DataFrame, key: str, tracked: list[str], as_of,
                sk: str, label: str,
-               materialize: Callable[[DataFrame], DataFrame] = reliable_checkpoint) -> DataFrame:
+               materialize: Callable[[DataFrame], DataFrame] = reliable_checkpoint,
+               start: int | None = None) -> DataFrame:
     """Type 2 load of ``source`` into ``target``; returns the new dimension.
 
     ``source`` carries the dimension's attribute columns (one row per
@@ -89,8 +90,9 @@ def scd2_merge(target: DataFrame, source: DataFrame, key: str, tracked: list[str
     ``valid_to`` = ``ingestion_ts`` = ``as_of`` and ``is_current`` false.
     New versions get ``valid_from`` = ``ingestion_ts`` = ``as_of``,
     ``valid_to`` NULL, ``is_current`` true, ``source`` = ``label`` and a
-    surrogate key above every existing one. Replaying an unchanged source is
-    a no-op for non-NULL keys.
+    surrogate key from ``start`` on, by default above every existing one; a
+    ``target`` without its closed versions needs it. Replaying an unchanged
+    source is a no-op for non-NULL keys.
     """
     check_unique_keys(source, [key], "type 2 merge source")
     now = F.lit(as_of).cast("timestamp")
@@ -127,7 +129,7 @@ def scd2_merge(target: DataFrame, source: DataFrame, key: str, tracked: list[str
         F.lit(label).cast("string").alias("source"))
     # Keys follow the business-key order, so they do not depend on partitioning.
     ordered = stamped.orderBy(F.col(key).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tracked])
-    keyed = assign_surrogate_keys(ordered, sk, next_key(target, sk), materialize)
+    keyed = assign_surrogate_keys(ordered, sk, next_key(target, sk) if start is None else start, materialize)
     return (passive.unionByName(updated)
             .unionByName(keyed.select(*[F.col(c).cast(types[c]).alias(c) for c in dim_cols])))
 

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.keys import reliable_checkpoint
 from starloom.plans.bronze import BRONZE_TABLES
-from starloom.plans.gold import GOLD_DIMENSIONS, Warehouse
-from starloom.plans.silver import SILVER_TABLES
+from starloom.plans.gold import GOLD_DIMENSIONS, STORED_TABLES, VERSIONED, Warehouse
 
 ID_COLUMNS = ("player_id", "manager_id")
 NAME_COLUMNS = ("player_name", "manager_name")
@@ -52,16 +51,13 @@ def erase_people(warehouse: Warehouse, ids: DataFrame) -> DataFrame:
     Rows that carry such an id as player or manager go from every table, and
     so do standings facts that point to a deleted version. Rosters hold names
     alone, so the names of the deleted bronze rows leave them, namesakes
-    included. All tables change in one commit; then the dimensions are
-    published again and earlier versions are removed. Only folders that this
+    included. All tables and the published copies change in one commit; then
+    the folders that they used before are removed. Only folders that this
     warehouse object wrote are removed: a warning names those of other runs.
-    Checkpoints are scratch data of a session and end with its folder.
     """
     store = warehouse.store
     ids = reliable_checkpoint(ids.select(F.col(ids.columns[0]).cast("bigint").alias("_erased")).where("_erased is not null").distinct())
-    tables = ([("bronze", t, t) for t in BRONZE_TABLES] + [("silver", t, f"silver_{t}") for t in SILVER_TABLES]
-              + [("gold", t, t) for t in GOLD_DIMENSIONS]
-              + [("gold", t, f"gold_{t}") for t in ("fact_top_scorers", "fact_league_standing")])
+    tables = [row for row in STORED_TABLES if row[0] != "published"]
     before = {name: store.read(name) for _, _, name in tables}
     after = {name: match(df, ids, ID_COLUMNS, "left_anti") for name, df in before.items() if {*ID_COLUMNS} & {*df.columns}}
 
@@ -72,23 +68,22 @@ def erase_people(warehouse: Warehouse, ids: DataFrame) -> DataFrame:
     named = [match(before[t], ids, ID_COLUMNS, "left_semi").select(plain(c).alias("_name"))
              for t in BRONZE_TABLES if t in after for c in NAME_COLUMNS if c in before[t].columns]
     after["teams_info"], changed = erase_names(before["teams_info"], reduce(DataFrame.union, named).distinct())
-    after["dim_players"] = after["dim_players"].repartitionByRange("player_id").sortWithinPartitions("player_id")
 
-    counts = {name: df.count() for name, df in before.items()}
+    counts = {name: store.read(name).count() for _, _, name in STORED_TABLES}
     n_changed = changed.count()
-    store.commit([store.stage(name, df) for name, df in after.items()])
+    with store.transaction():
+        store.commit([store.stage_history(name, df, VERSIONED[name]) if name in VERSIONED else store.stage(name, df)
+                      for name, df in after.items()])
+        for name in GOLD_DIMENSIONS:
+            warehouse.publish(name, name)
     report = [(layer, table, counts[name], counts[name] - store.read(name).count(), n_changed if name == "teams_info" else 0)
-              for layer, table, name in tables]
-    for name in GOLD_DIMENSIONS:
-        held = warehouse.spark.read.parquet(warehouse.published(name)[-1]).count()
-        report.append(("published", name, held, held - warehouse.publish(name, name).count(), 0))
+              for layer, table, name in STORED_TABLES]
     warehouse.name_dimensions()
     warehouse.stage_scorers(store.read("silver_fact_top_scorers"))
 
-    left = [folder for name in after for folder in store.remove_earlier(f"{store.root}/{name}", store.path(name))]
-    for name in GOLD_DIMENSIONS:
-        left += store.remove_earlier(f"{store.root}/gold/{name}", warehouse.published(name)[-1])
-    left += store.remove_earlier(warehouse.staging_folder("fact_top_scorers_table"), warehouse.staged["fact_top_scorers_table"])
+    used = [*after, *[name for layer, _, name in STORED_TABLES if layer == "published"]]
+    left = [folder for name in used for folder in store.remove_earlier(f"{store.root}/{name}", store.paths(name))]
+    left += store.remove_earlier(warehouse.staging_folder("fact_top_scorers_table"), [warehouse.staged["fact_top_scorers_table"]])
     if left:
         warnings.warn(f"folders of earlier runs may still hold erased people: {', '.join(left)}", stacklevel=2)
     return warehouse.spark.createDataFrame(

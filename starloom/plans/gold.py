@@ -19,11 +19,12 @@ from pyspark.sql.types import (BooleanType, DateType, IntegerType, LongType, Str
 
 from starloom.operators.dedupe import first_per_key
 from starloom.operators.facts import lookup_surrogate_key, star_join
+from starloom.operators.keys import next_key, reliable_checkpoint
 from starloom.operators.scd import scd1_merge, scd2_merge
 from starloom.plans import bronze, silver
 from starloom.plans.common import (FIRST_LOAD, MANAGERS_LABEL, PLAYERS_LABEL, PROVIDER_LABEL,
                                    SECOND_LOAD, scratch_store)
-from starloom.session import list_folder
+from starloom.session import remove_checkpoint
 from starloom.sources.feeds import before, read_feed
 from starloom.sources.tables import TableStore, conform, replace_table
 
@@ -60,6 +61,14 @@ MANAGER_TRACKED = ["club_id", "manager_name", "date_of_birth", "manager_national
 
 GOLD_DIMENSIONS = {"dim_clubs": DIM_CLUBS, "dim_season": DIM_SEASON,
                    "dim_players": DIM_PLAYERS, "dim_managers": DIM_MANAGERS}
+#: Business keys of the dimensions that keep versions; their files are clustered by them.
+VERSIONED = {"dim_players": "player_id", "dim_managers": "manager_id"}
+
+#: Layer and name of all 19 tables and the four published copies, with their names in the store.
+STORED_TABLES = ([("bronze", t, t) for t in bronze.BRONZE_TABLES] + [("silver", t, f"silver_{t}") for t in silver.SILVER_TABLES]
+                 + [("gold", t, t) for t in GOLD_DIMENSIONS]
+                 + [("gold", t, f"gold_{t}") for t in ("fact_top_scorers", "fact_league_standing")]
+                 + [("published", t, f"gold/{t}") for t in GOLD_DIMENSIONS])
 
 
 class GoldTargetNotEmpty(RuntimeError):
@@ -85,17 +94,24 @@ class Warehouse:
         self.staged: dict[str, str] = {}
 
     # -- inputs -----------------------------------------------------------
-    def documents(self, feed: str, upto=None) -> DataFrame:
-        """A feed's documents, optionally only those fetched before ``upto``."""
+    def documents(self, feed: str, upto=None, arrived: tuple = (None, None)) -> DataFrame:
+        """A feed's documents, optionally only those fetched before ``upto``.
+
+        ``arrived`` limits them to those received from its first instant on and before its second.
+        """
         docs = read_feed(self.spark, self.feeds_dir, feed)
+        if arrived[0] is not None:
+            docs = docs.where(F.col("received_at") >= F.lit(arrived[0]))
+        if arrived[1] is not None:
+            docs = docs.where(F.col("received_at") < F.lit(arrived[1]))
         return docs if upto is None else before(docs, upto)
 
     # -- layers -----------------------------------------------------------
-    def load_bronze(self, tables=None, upto=None) -> dict[str, DataFrame]:
+    def load_bronze(self, tables=None, upto=None, arrived: tuple = (None, None)) -> dict[str, DataFrame]:
         out = {}
         for table in tables or bronze.BRONZE_TABLES:
             feed = bronze.BRONZE_TABLES[table][0]
-            out[table] = bronze.write_bronze(self.store, table, self.documents(feed, upto=upto))
+            out[table] = bronze.write_bronze(self.store, table, self.documents(feed, upto, arrived))
         return out
 
     def load_silver(self, table: str, as_of, upto=None) -> DataFrame:
@@ -120,33 +136,40 @@ class Warehouse:
         target = self.dimension("dim_clubs")
         merged = scd1_merge(target, src.withColumn("founded", F.col("founded").cast("int")),
                             "club_id", CLUB_COLUMNS, as_of, key_type="string")
-        return self.store.rewrite("dim_clubs", conform(merged, DIM_CLUBS))
+        return self.store.overwrite("dim_clubs", conform(merged, DIM_CLUBS))
 
     def load_season(self, as_of, upto=None, staged: DataFrame | None = None) -> DataFrame:
         if staged is None:
             staged = self.load_silver("dim_season", as_of, upto)
-        staged = self._this_load(staged, as_of)
         src = first_per_key(staged, ["season_id"], [F.col("fetched_at").desc(),
                                                     F.col("fetch_id").desc()])
         target = self.dimension("dim_season")
         merged = scd1_merge(target, src, "season_id", SEASON_COLUMNS, as_of, key_type="int")
-        return self.store.rewrite("dim_season", conform(merged, DIM_SEASON))
+        return self.store.overwrite("dim_season", conform(merged, DIM_SEASON))
 
     def load_players(self, as_of, upto=None, staged: DataFrame | None = None) -> DataFrame:
         if staged is None:
             staged = self.load_silver("dim_players", as_of, upto)
-        target = self.dimension("dim_players")
-        merged = scd2_merge(target, staged, "player_id", PLAYER_TRACKED, as_of, "player_sk",
-                            PLAYERS_LABEL)
-        return self.store.rewrite("dim_players", conform(merged, DIM_PLAYERS))
+        return self._load_versions("dim_players", staged, PLAYER_TRACKED, as_of, "player_sk", PLAYERS_LABEL)
 
     def load_managers(self, as_of, upto=None, staged: DataFrame | None = None) -> DataFrame:
         if staged is None:
             staged = self.load_silver("dim_managers", as_of, upto)
-        target = self.dimension("dim_managers")
-        merged = scd2_merge(target, staged, "manager_id", MANAGER_TRACKED, as_of, "manager_sk",
-                            MANAGERS_LABEL)
-        return self.store.rewrite("dim_managers", conform(merged, DIM_MANAGERS))
+        return self._load_versions("dim_managers", staged, MANAGER_TRACKED, as_of, "manager_sk", MANAGERS_LABEL)
+
+    def _load_versions(self, name: str, staged: DataFrame, tracked: list[str], as_of, sk: str, label: str) -> DataFrame:
+        """Merge staged rows into a dimension; only its open versions are compared and written again."""
+        start, scratch = next_key(self.dimension(name), sk), []
+
+        def materialize(rows: DataFrame) -> DataFrame:
+            scratch.append(reliable_checkpoint(rows))
+            return scratch[-1]
+
+        merged = scd2_merge(self.store.read_open(name), staged, VERSIONED[name], tracked, as_of, sk, label, materialize, start)
+        dim = self.store.update_history(name, conform(merged, GOLD_DIMENSIONS[name]), VERSIONED[name])
+        for rows in scratch:  # they hold people, who can be erased from tables alone
+            remove_checkpoint(rows)
+        return dim
 
     def two_loads(self, dimension: str, first=FIRST_LOAD, second=SECOND_LOAD) -> DataFrame:
         """Load 1 at ``first`` from documents fetched before it, load 2 at ``second`` from all."""
@@ -156,18 +179,11 @@ class Warehouse:
         return loader(second)
 
     def publish(self, name: str, folder: str) -> DataFrame:
-        """Copy a dimension, history included, to the store's gold area.
+        """Bring the copy of a dimension in the store's gold area up to date, history included.
 
-        Every run publishes into the next numbered folder, so it can run again.
+        Versions that were closed before are in the copy already and aren't copied again.
         """
-        earlier = self.published(folder)
-        number = int(earlier[-1][-5:]) + 1 if earlier else 1
-        return self.store.publish(name, f"{self.store.root}/gold/{folder}/v{number:05d}")
-
-    def published(self, folder: str) -> list[str]:
-        """The published copies in a folder of the gold area, oldest first."""
-        where = f"{self.store.root}/gold/{folder}"
-        return sorted(path for path in list_folder(self.spark, where) if path[-6:-5] == "v")
+        return self.store.copy(name, f"gold/{folder}")
 
     @property
     def database(self) -> str:
@@ -178,8 +194,8 @@ class Warehouse:
         """Make the current dimensions readable in SQL as ``<database>.<dimension>``."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.store.root}/catalog/_database'")
         for name in GOLD_DIMENSIONS:
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS "
-                           f"SELECT * FROM parquet.`{self.store.path(name)}`")
+            parts = " UNION ALL ".join(f"SELECT * FROM parquet.`{path}`" for path in self.store.paths(name))
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS {parts}")
 
     # -- facts ------------------------------------------------------------
     def _staging(self, name: str, rows: DataFrame) -> DataFrame:
@@ -228,8 +244,6 @@ def two_load_dimension(spark: SparkSession, feeds_dir: str, name: str,
                        warehouse: Warehouse | None = None) -> DataFrame:
     wh = warehouse or Warehouse(spark, feeds_dir)
     wh.two_loads(name)
-    if name == "dim_players":
-        wh.store.cluster_by_key("dim_players", "player_id")
     published = {"dim_clubs": "dim_football_clubs"}.get(name, name)
     return wh.publish(name, published)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions import record_hash, utc
 from starloom.operators.scd import patch_where
 from starloom.plans.common import FIRST_LOAD, SECOND_LOAD
-from starloom.plans.gold import GOLD_DIMENSIONS, Warehouse, latest_clubs
+from starloom.plans.gold import Warehouse, latest_clubs
 from starloom.plans.silver import MANAGER_HASH_INPUTS, PLAYER_HASH_INPUTS
 from starloom.plans.warehouse import load_all
 
@@ -39,10 +39,7 @@ def load_twice(warehouse: Warehouse) -> list[tuple]:
     """Run both loads; returns load number, load time, layer, name and row count of each table."""
     counts = []
     for number, (as_of, upto) in enumerate(((FIRST_LOAD, FIRST_LOAD), (SECOND_LOAD, None)), 1):
-        loaded = load_all(warehouse, as_of, upto)
-        published = [("published", name, warehouse.publish(name, name).count()) for name in GOLD_DIMENSIONS]
-        warehouse.name_dimensions()
-        counts += [(number, as_of, *row) for row in (*loaded, *published)]
+        counts += [(number, as_of, *row) for row in load_all(warehouse, as_of, upto)]
     return counts
 
 

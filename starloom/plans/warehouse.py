@@ -13,7 +13,7 @@ from starloom.operators.dedupe import first_per_key
 from starloom.operators.keys import assign_surrogate_keys, next_key, reliable_checkpoint
 from starloom.plans import bronze, silver
 from starloom.plans.common import PLAYERS_LABEL, SECOND_LOAD, scratch_store
-from starloom.plans.gold import (DIM_PLAYERS, GOLD_DIMENSIONS, PLAYER_TRACKED, GoldTargetNotEmpty,
+from starloom.plans.gold import (DIM_PLAYERS, GOLD_DIMENSIONS, PLAYER_TRACKED, STORED_TABLES, GoldTargetNotEmpty,
                                  Warehouse)
 from starloom.sources.feeds import read_feed
 from starloom.sources.tables import TableStore, conform
@@ -27,31 +27,33 @@ def full_load(wh: Warehouse, as_of=SECOND_LOAD) -> DataFrame:
     for name in (*GOLD_DIMENSIONS, "gold_fact_top_scorers", "gold_fact_league_standing"):
         if wh.store.exists(name) and wh.store.read(name).limit(1).count():
             raise GoldTargetNotEmpty(f"gold table {name!r} already holds rows")
-    return wh.spark.createDataFrame(load_all(wh, as_of), "layer string, table_name string, row_count bigint")
+    counts = [row for row in load_all(wh, as_of) if row[0] != "published"]
+    return wh.spark.createDataFrame(counts, "layer string, table_name string, row_count bigint")
 
 
-def load_all(wh: Warehouse, as_of, upto=None) -> list[tuple[str, str, int]]:
-    """Run every job once, into empty or filled tables; returns layer, name and row count of each table.
+def load_all(wh: Warehouse, as_of, upto=None, arrived: tuple = (None, None)) -> list[tuple[str, str, int]]:
+    """Run every job once, into empty or filled tables; returns layer, name and row count of each table and copy.
 
-    Only documents fetched before ``upto`` take part, if it is given.
+    ``upto`` and ``arrived`` limit the documents that take part, as in :meth:`Warehouse.documents`.
+    All tables and the published copies of the dimensions become current in
+    one commit, which also records the load by its time: a load that stopped
+    leaves nothing behind when it runs again, and a finished one isn't applied twice.
     """
-    b = wh.load_bronze(upto=upto)
-    s = {t: silver.write_silver(wh.store, t, b[silver.SILVER_TABLES[t][0]], as_of, wh.label)
-         for t in SILVER_ORDER}
-    gold = {
-        "dim_clubs": wh.load_clubs(as_of, staged=s["dim_football_clubs"]),
-        "dim_season": wh.load_season(as_of, staged=s["dim_season"]),
-        "dim_players": wh.load_players(as_of, staged=s["dim_players"]),
-        "dim_managers": wh.load_managers(as_of, staged=s["dim_managers"]),
-    }
-    gold["dim_players"] = wh.store.cluster_by_key("dim_players", "player_id")
-    gold["fact_top_scorers"] = wh.fact_scorers(as_of, staged=s["fact_top_scorers"])
-    gold["fact_league_standing"] = wh.fact_standings(as_of, staged=s["fact_league_standing"])
-    counts = ([("bronze", t, df) for t, df in b.items() if t != "teams_info"]
-              + [("bronze", "teams_info", b["teams_info"])]
-              + [("silver", t, df) for t, df in s.items()]
-              + [("gold", t, df) for t, df in gold.items()])
-    return [(layer, table, df.count()) for layer, table, df in counts]
+    load, done = as_of.isoformat(), wh.store.properties.get("loads", [])
+    if load not in done:
+        with wh.store.transaction(loads=[*done, load]):
+            b = wh.load_bronze(upto=upto, arrived=arrived)
+            s = {t: silver.write_silver(wh.store, t, b[silver.SILVER_TABLES[t][0]], as_of, wh.label) for t in SILVER_ORDER}
+            wh.load_clubs(as_of, staged=s["dim_football_clubs"])
+            wh.load_season(as_of, staged=s["dim_season"])
+            wh.load_players(as_of, staged=s["dim_players"])
+            wh.load_managers(as_of, staged=s["dim_managers"])
+            wh.fact_scorers(as_of, staged=s["fact_top_scorers"])
+            wh.fact_standings(as_of, staged=s["fact_league_standing"])
+            for name in GOLD_DIMENSIONS:
+                wh.publish(name, name)
+    wh.name_dimensions()
+    return [(layer, table, wh.store.read(name).count()) for layer, table, name in STORED_TABLES]
 
 
 def warehouse_full_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -219,7 +221,7 @@ def replay_players(spark: SparkSession, feeds_dir: str, store: TableStore | None
         new_dim, latest = apply_load_chunk(dim, store.read("replay_best"), in_chunk, chunk,
                                            None if start_key is None else int(start_key))
         staged = [store.stage("dim_players", new_dim), store.stage("replay_best", latest)]
-        after = next_key(store.spark.read.parquet(store.staged_path("dim_players")), "player_sk")
+        after = next_key(store.read_staged(staged[0]), "player_sk")
         applied = list(store.properties.get("committed_loads", [])) + [d.isoformat() for d in chunk]
         store.commit(staged, last_load=chunk[-1].isoformat(), committed_loads=applied, next_key=after)
         commits += 1

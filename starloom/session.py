@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -70,6 +70,14 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/starloom/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_checkpoint(df: DataFrame) -> None:
+    """Remove the files of a checkpointed table that is no longer needed. Spark keeps them beyond the session."""
+    file = df._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    if file.isDefined():
+        fs, where = _file_system(df.sparkSession, file.get())
+        fs.delete(where, True)
+
+
 def _file_system(spark: SparkSession, path: str):
     where = spark._jvm.org.apache.hadoop.fs.Path(path)
     return where.getFileSystem(spark._jsc.hadoopConfiguration()), where

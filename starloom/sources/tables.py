@@ -1,19 +1,23 @@
 """Table sinks and table operations on Parquet folders.
 
-A :class:`TableStore` is a folder of named tables. Every rewrite of a table
-goes to a new version folder and the store then points the name at it, so a
-job never overwrites the folder it is reading from (overwriting a Parquet
-path from a plan that scans it deletes the input before reading it). The
-store records the current version of each table in a small manifest inside
-its own folder, so a later process can reopen it.
+A :class:`TableStore` is a folder of named tables. A table is a list of
+folders that were each written once: a rewrite puts a new folder in place of
+all earlier ones, an append adds one. So a job never overwrites the folder it
+is reading from, and rows that didn't change are never written again. The
+current lists are recorded in a small manifest inside the store. What a job
+writes inside :meth:`TableStore.transaction` becomes current in one step, for
+all tables together, or not at all.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.session import list_folder, path_exists
@@ -28,14 +32,15 @@ class DuplicateKeys(ValueError):
 
 
 class TableStore:
-    """Named Parquet tables under one root folder, versioned on rewrite."""
+    """Named Parquet tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._versions: dict[str, int] = {}
+        #: The folders of each table, below the root.
+        self._parts: dict[str, list[str]] = {}
         self.properties: dict[str, object] = {}
-        self._staged: dict[str, int] = {}
+        self._open = False
         #: Folders that this object wrote, the only ones it may remove.
         self.made: set[str] = set()
         self._load_manifest()
@@ -64,22 +69,25 @@ class TableStore:
                 numbers.append(int(name[:-5]))
         return sorted(numbers)
 
-    def _load_manifest(self) -> None:
+    def _load_manifest(self, number: int | None = None) -> None:
+        """Take over the state of a manifest, the current one by default."""
         numbers = self._manifest_numbers()
         if not numbers:
             return
         fs, _, jvm = self._fs()
-        stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{self._manifest_dir()}/{numbers[-1]:08d}.json"))
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{self._manifest_dir()}/{number or numbers[-1]:08d}.json"))
         try:
             reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
             text = "".join(iter(reader.readLine, None))
         finally:
             stream.close()
         data = json.loads(text)
-        self._versions = {k: int(v) for k, v in data["tables"].items()}
+        self._parts = {name: list(parts) for name, parts in data["tables"].items()}
         self.properties = dict(data.get("properties", {}))
 
     def _save_manifest(self) -> None:
+        if self._open:  # the transaction saves once, at its end
+            return
         fs, _, jvm = self._fs()
         numbers = self._manifest_numbers()
         number = (numbers[-1] + 1) if numbers else 1
@@ -87,92 +95,122 @@ class TableStore:
         tmp = jvm.org.apache.hadoop.fs.Path(f"{self._manifest_dir()}/.{number:08d}.json.{uuid.uuid4().hex}")
         out = fs.create(tmp, False)
         try:
-            body = {"tables": self._versions, "properties": self.properties}
+            body = {"tables": self._parts, "properties": self.properties}
             out.write(bytearray(json.dumps(body, sort_keys=True).encode("utf-8")))
         finally:
             out.close()
         if not fs.rename(tmp, final):
             raise RuntimeError(f"could not commit manifest {number} of {self.root}")
 
+    @contextmanager
+    def transaction(self, **properties) -> Iterator[None]:
+        """Make all that is written inside current in one step, together with ``properties``.
+
+        Until then other readers of the store see its former state, while this
+        object reads its own writes. If anything fails, nothing changes.
+        """
+        if self._open:
+            raise RuntimeError("a transaction is already open")
+        before = {name: list(parts) for name, parts in self._parts.items()}, dict(self.properties)
+        self._open = True
+        try:
+            yield
+            self.properties.update(properties)
+            self._open = False
+            self._save_manifest()
+        except BaseException:
+            self._open = False
+            self._parts, self.properties = before
+            raise
+
+    def undo(self) -> None:
+        """Take back the last commit: all tables and properties are as they were before it.
+
+        No data moves, as folders stay when they are replaced. Undoing is a commit of its own.
+        """
+        numbers = self._manifest_numbers()
+        if not numbers:
+            raise RuntimeError(f"nothing was committed to {self.root}")
+        if len(numbers) == 1:
+            self._parts, self.properties = {}, {}
+        else:
+            self._load_manifest(numbers[-2])
+        self._save_manifest()
+
     # -- locations --------------------------------------------------------
-    def path(self, name: str) -> str | None:
-        version = self._versions.get(name)
-        return None if version is None else f"{self.root}/{name}/v{version:05d}"
+    def paths(self, name: str) -> list[str]:
+        """The folders that hold a table's rows; none if it does not exist."""
+        return [f"{self.root}/{part}" for part in self._parts.get(name, [])]
 
     def exists(self, name: str) -> bool:
-        return name in self._versions
+        return name in self._parts
 
     def read(self, name: str) -> DataFrame:
-        path = self.path(name)
-        if path is None:
+        if not self.exists(name):
             raise KeyError(f"table {name!r} does not exist in {self.root}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(*self.paths(name))
 
-    def _next_path(self, name: str) -> tuple[str, int]:
+    def _new_part(self, name: str) -> str:
         """A folder no write has used: one that stopped before its commit leaves its folder behind."""
-        version = self._versions.get(name, 0) + 1
-        while path_exists(self.spark, f"{self.root}/{name}/v{version:05d}"):
-            version += 1
-        self.made.add(f"{self.root}/{name}/v{version:05d}")
-        return f"{self.root}/{name}/v{version:05d}", version
-
-    def _commit(self, name: str, version: int) -> None:
-        self._versions[name] = version
-        self._save_manifest()
-
-    def stage(self, name: str, df: DataFrame) -> tuple[str, int]:
-        """Write a new version of a table without making it current yet."""
-        path, version = self._next_path(name)
-        df.write.mode("errorifexists").parquet(path)
-        self._staged[name] = version
-        return name, version
+        number = max([int(part[len(name) + 2:][:5]) for part in self._parts.get(name, [])], default=0) + 1
+        while path_exists(self.spark, f"{self.root}/{name}/v{number:05d}"):
+            number += 1
+        self.made.add(f"{self.root}/{name}/v{number:05d}")
+        return f"{name}/v{number:05d}"
+
+    def stage(self, name: str, df: DataFrame) -> tuple[str, list[str]]:
+        """Write new rows for a table without making them current yet."""
+        part = self._new_part(name)
+        df.write.mode("errorifexists").parquet(f"{self.root}/{part}")
+        return name, [part]
+
+    def stage_history(self, name: str, df: DataFrame, key: str, current: str = "is_current") -> tuple[str, list[str]]:
+        """Like :meth:`stage`, with rows whose flag ``current`` is false in a folder of their own.
+
+        Both are clustered by ``key``: files cover disjoint ranges, so a lookup skips most of them.
+        """
+        part = self._new_part(name)
+        (df.withColumn("_rows", F.when(F.col(current), "open").otherwise("closed"))
+         .repartitionByRange(key).sortWithinPartitions("_rows", key)
+         .write.mode("errorifexists").partitionBy("_rows").parquet(f"{self.root}/{part}"))
+        parts = [f"{part}/_rows={rows}" for rows in ("closed", "open") if path_exists(self.spark, f"{self.root}/{part}/_rows={rows}")]
+        return (name, parts) if parts else self.stage(name, df.limit(0))
 
-    def staged_path(self, name: str) -> str:
-        """Folder of the version of ``name`` staged but not yet committed."""
-        return f"{self.root}/{name}/v{self._staged[name]:05d}"
+    def read_staged(self, staged: tuple[str, list[str]]) -> DataFrame:
+        """Rows that were staged but not yet committed."""
+        return self.spark.read.parquet(*[f"{self.root}/{part}" for part in staged[1]])
 
-    def commit(self, staged: list[tuple[str, int]], **properties) -> None:
-        """Make staged versions current and record properties in one manifest write.
+    def commit(self, staged: list[tuple[str, list[str]]], **properties) -> None:
+        """Make staged rows current and record properties in one manifest write.
 
         Either every staged table of a step becomes current together with
         its properties (for example the last load applied), or none does.
         """
-        for name, version in staged:
-            self._versions[name] = version
+        self._parts.update(dict(staged))
         self.properties.update(properties)
         self._save_manifest()
-        self._staged = {}
 
     # -- sinks ------------------------------------------------------------
-    def overwrite(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Replace all rows (and the schema) of a table; returns the stored table.
-
-        ``partition_by`` lays the table out in one folder per value, so
-        filters on those columns read only the matching folders.
-        """
-        path, version = self._next_path(name)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        self._commit(name, version)
+    def overwrite(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace all rows (and the schema) of a table; ``df`` may read the table itself."""
+        self.commit([self.stage(name, df)])
         return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add rows to a table, creating it on first use.
+        """Add rows to a table, creating it on first use; earlier rows stay where they are.
 
         Parquet accepts an append of unrelated columns, so the incoming
         schema is compared (names, order and types) with the stored one first.
         """
-        path = self.path(name)
-        if path is None:
+        if not self.exists(name):
             return self.overwrite(name, df)
-        stored = self.spark.read.parquet(path).schema
+        stored = self.read(name).schema
         if not same_columns(stored, df.schema):
             raise SchemaMismatch(
                 f"cannot append to {name!r}: stored {stored.simpleString()} "
                 f"but got {df.schema.simpleString()}")
-        df.write.mode("append").parquet(path)
+        _, added = self.stage(name, df)
+        self.commit([(name, self._parts[name] + added)])
         return self.read(name)
 
     def create_if_absent(self, name: str, schema: StructType) -> DataFrame:
@@ -181,9 +219,34 @@ class TableStore:
             self.overwrite(name, self.spark.createDataFrame([], schema))
         return self.read(name)
 
-    def rewrite(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a new version computed (possibly) from the current one."""
-        return self.overwrite(name, df)
+    def _closed_parts(self, name: str) -> list[str]:
+        return [part for part in self._parts[name] if part.endswith("/_rows=closed")]
+
+    def read_open(self, name: str) -> DataFrame:
+        """A table of versions without the closed ones that :meth:`update_history` has put aside."""
+        closed = self._closed_parts(name)
+        left = [f"{self.root}/{part}" for part in self._parts[name] if part not in closed]
+        return self.spark.read.parquet(*left) if left else self.read(name).limit(0)
+
+    def update_history(self, name: str, df: DataFrame, key: str) -> DataFrame:
+        """Replace what :meth:`read_open` gives by ``df``; closed versions among it are put aside for good."""
+        _, parts = self.stage_history(name, df, key)
+        self.commit([(name, self._closed_parts(name) + parts)])
+        return self.read(name)
+
+    def copy(self, name: str, target: str) -> DataFrame:
+        """Make table ``target`` a copy of table ``name``; folders that an earlier copy has already aren't copied again."""
+        held, copies = self._parts.get(target, []), []
+        for part in self._parts[name]:
+            # The part's own name goes along, as it tells an earlier copy of the same rows.
+            number, _, below = part[len(name) + 1:].partition("/")
+            found = [c for c in held if f"/from-{number}" in c and c.endswith(f"/{below}" if below else f"/from-{number}")]
+            if not found:
+                found = [f"{self._new_part(target)}/from-{number}" + (f"/{below}" if below else "")]
+                self.spark.read.parquet(f"{self.root}/{part}").write.mode("errorifexists").parquet(f"{self.root}/{found[0]}")
+            copies += found
+        self.commit([(target, copies)])
+        return self.read(target)
 
     def publish(self, name: str, target_path: str) -> DataFrame:
         """Copy a whole table, history included, to a new outside folder.
@@ -194,14 +257,14 @@ class TableStore:
         self.made.add(target_path)
         return self.spark.read.parquet(target_path)
 
-    def remove_earlier(self, folder: str, current: str) -> list[str]:
-        """Remove the versions in a table's folder that this object wrote, except the current one.
+    def remove_earlier(self, folder: str, current: list[str]) -> list[str]:
+        """Remove what this object wrote into a table's folder, except the folders that lead to ``current`` ones.
 
-        Returns the versions that other runs wrote; they stay.
+        Returns the folders that other runs wrote; they stay.
         """
         fs, _, jvm = self._fs()
         earlier = [path for path in list_folder(self.spark, folder)
-                   if not path.rsplit("/", 1)[1].startswith("_") and path != current]
+                   if not path.rsplit("/", 1)[1].startswith("_") and not any(f"{c}/".startswith(f"{path}/") for c in current)]
         for path in self.made.intersection(earlier):
             fs.delete(jvm.org.apache.hadoop.fs.Path(path), True)
         return [path for path in earlier if path not in self.made]
@@ -215,8 +278,7 @@ class TableStore:
         """
         current = self.read(name)
         files = files or max(1, current.rdd.getNumPartitions())
-        clustered = current.repartitionByRange(files, key).sortWithinPartitions(key)
-        return self.rewrite(name, clustered)
+        return self.overwrite(name, current.repartitionByRange(files, key).sortWithinPartitions(key))
 
 
 def same_columns(left: StructType, right: StructType) -> bool:
@@ -233,8 +295,6 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     Source columns not in the schema are dropped. Casts follow the session's
     rules, so an overflowing cast raises under ANSI mode.
     """
-    from pyspark.sql import functions as F
-
     present = {c.lower(): c for c in df.columns}
     cols = []
     for field in schema.fields:
@@ -265,8 +325,6 @@ def check_unique_keys(df: DataFrame, keys: list[str], what: str) -> None:
     Runs one aggregation with partial (map-side) counting and stops at the
     first offending key.
     """
-    from pyspark.sql import functions as F
-
     cond = None
     for k in keys:
         c = F.col(k).isNotNull()

@@ -26,6 +26,7 @@ from starloom.plans import bronze, silver
 from starloom.plans.common import PLAYERS_LABEL
 from starloom.plans.gold import DIM_PLAYERS, PLAYER_TRACKED
 from starloom.plans.history import STATE, document_states
+from starloom.operators.keys import next_key
 from starloom.operators.scd import scd2_merge
 from starloom.session import is_folder, new_run_folder
 from starloom.sources.feeds import FEED_SCHEMAS, FEEDS
@@ -263,10 +264,10 @@ class BatchPlayerMerge:
             return
         as_of = self.clock()
         staged = silver.build_players(bronze.build_players(docs), as_of)
-        merged = scd2_merge(self.store.read("dim_players"), staged, "player_id", PLAYER_TRACKED,
-                            as_of, "player_sk", PLAYERS_LABEL)
-        step = self.store.stage("dim_players", conform(merged, DIM_PLAYERS))
-        self.store.commit([step], last_batch=batch_id)
+        merged = scd2_merge(self.store.read_open("dim_players"), staged, "player_id", PLAYER_TRACKED, as_of,
+                            "player_sk", PLAYERS_LABEL, start=next_key(self.store.read("dim_players"), "player_sk"))
+        with self.store.transaction(last_batch=batch_id):
+            self.store.update_history("dim_players", conform(merged, DIM_PLAYERS), "player_id")
 
 
 def run_scd2_players_by_batch(spark: SparkSession, source: str, root: str,
