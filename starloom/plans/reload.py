@@ -1,7 +1,8 @@
-"""Loading a filled warehouse again: the next load of all tables, and corrected values."""
+"""Loading a filled warehouse again: the next load of all tables, deliveries of new documents, and corrected values."""
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.functions import record_hash, utc
 from starloom.operators.scd import patch_where
 from starloom.plans.common import FIRST_LOAD, SECOND_LOAD
-from starloom.plans.gold import Warehouse, latest_clubs
+from starloom.plans.gold import STORED_TABLES, Warehouse, latest_clubs
 from starloom.plans.silver import MANAGER_HASH_INPUTS, PLAYER_HASH_INPUTS
 from starloom.plans.warehouse import load_all
 
@@ -43,6 +44,44 @@ def load_twice(warehouse: Warehouse) -> list[tuple]:
     return counts
 
 
+#: When the quarters' deliveries are loaded.
+QUARTERS = (utc(2024, 10, 1), utc(2025, 1, 1), utc(2025, 4, 1), SECOND_LOAD)
+#: Tables that a load adds to, and for the merged ones the columns that tell the time of an inserted and of a changed row.
+GROWING = {"managers_info": None, "silver_dim_season": None, "silver_fact_league_standing": None, "silver_fact_top_scorers": None,
+           "dim_clubs": ("created_at", "updated_at"), "dim_season": ("created_at", "updated_at"),
+           "dim_players": ("valid_from", "valid_to"), "dim_managers": ("valid_from", "valid_to")}
+
+
+def load_arrivals(warehouse: Warehouse, as_of, last: bool = False) -> list[tuple]:
+    """Load what was received since the load before and, but for the ``last`` one, before ``as_of``.
+
+    Documents of earlier loads aren't read again: their rows are in the tables
+    that grow. Returns layer, name, inserted rows, changed rows and row count of these.
+    """
+    store = warehouse.store
+    before = {name: store.read(name).count() if store.exists(name) else 0 for name in GROWING}
+    since = store.properties.get("received_before")
+    arrived = (None if since is None else datetime.fromisoformat(since), None if last else as_of)
+    counts = {(layer, table): n for layer, table, n in load_all(warehouse, as_of, arrived=arrived, received_before=as_of.isoformat())}
+    report = []
+    for layer, table, name in STORED_TABLES:
+        if name in GROWING:
+            changed, now = 0, F.lit(as_of).cast("timestamp")
+            if GROWING[name]:
+                changed = store.read(name).where(F.col(GROWING[name][1]) == now).count()
+            report.append((layer, table, counts[layer, table] - before[name], changed, counts[layer, table]))
+    return report
+
+
+def warehouse_incremental_loads(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Load a season in four quarterly deliveries, each with new documents alone, and report what each load added and changed."""
+    warehouse, rows = Warehouse(spark, feeds_dir), []
+    for number, as_of in enumerate(QUARTERS, 1):
+        rows += [(number, as_of, *row) for row in load_arrivals(warehouse, as_of, last=as_of == QUARTERS[-1])]
+    return spark.createDataFrame(rows, "load_no int, load_time timestamp, layer string, table_name string, "
+                                       "inserted bigint, changed bigint, row_count bigint")
+
+
 def correct(staged: DataFrame, key: str, identity, values: dict, hashed: list[str] | None = None) -> DataFrame:
     """Override values of one key's staged rows, and renew their record hash."""
     chosen = F.col(key).cast("bigint") == F.lit(identity)

@@ -31,17 +31,18 @@ def full_load(wh: Warehouse, as_of=SECOND_LOAD) -> DataFrame:
     return wh.spark.createDataFrame(counts, "layer string, table_name string, row_count bigint")
 
 
-def load_all(wh: Warehouse, as_of, upto=None, arrived: tuple = (None, None)) -> list[tuple[str, str, int]]:
+def load_all(wh: Warehouse, as_of, upto=None, arrived: tuple = (None, None), **properties) -> list[tuple[str, str, int]]:
     """Run every job once, into empty or filled tables; returns layer, name and row count of each table and copy.
 
     ``upto`` and ``arrived`` limit the documents that take part, as in :meth:`Warehouse.documents`.
     All tables and the published copies of the dimensions become current in
-    one commit, which also records the load by its time: a load that stopped
-    leaves nothing behind when it runs again, and a finished one isn't applied twice.
+    one commit, which also records the load by its time and stores ``properties``:
+    a load that stopped leaves nothing behind when it runs again, and a
+    finished one isn't applied twice.
     """
     load, done = as_of.isoformat(), wh.store.properties.get("loads", [])
     if load not in done:
-        with wh.store.transaction(loads=[*done, load]):
+        with wh.store.transaction(loads=[*done, load], **properties):
             b = wh.load_bronze(upto=upto, arrived=arrived)
             s = {t: silver.write_silver(wh.store, t, b[silver.SILVER_TABLES[t][0]], as_of, wh.label) for t in SILVER_ORDER}
             wh.load_clubs(as_of, staged=s["dim_football_clubs"])

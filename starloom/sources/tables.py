@@ -219,6 +219,12 @@ class TableStore:
             self.overwrite(name, self.spark.createDataFrame([], schema))
         return self.read(name)
 
+    def fingerprint(self, name: str) -> tuple[int, int]:
+        """Number of rows and a sum of row hashes; equal for two states of a table with the same rows, in any order."""
+        rows = self.read(name)
+        total = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+        return total[0], int(total[1] or 0)
+
     def _closed_parts(self, name: str) -> list[str]:
         return [part for part in self._parts[name] if part.endswith("/_rows=closed")]
 
