@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DataType, LongType, StringType, StructField,
                                StructType, TimestampType)
+from starloom.sources.tables import TableStore
 
 FEEDS = ("standings", "teams", "club_info", "player_details", "scorers")
 
@@ -95,13 +96,13 @@ def only_fields(kind: DataType, paths: tuple[str, ...]) -> DataType:
 
 
 def read_feed(spark: SparkSession, feeds_dir: str, feed: str, only: tuple[str, ...] = ()) -> DataFrame:
-    """Read one landed feed (Parquet) with its declared nested schema.
+    """Read one landed feed with its declared nested schema, from a Parquet table or a store that deliveries fill.
 
     ``only`` names the payload fields that a job needs. Spark cannot find
     them by itself once a list is exploded into a struct that is shuffled.
     """
     schema = only_fields(FEED_SCHEMAS[feed], (*[name for name, _ in LANDING], *only)) if only else FEED_SCHEMAS[feed]
-    return spark.read.schema(schema).parquet(feed_path(feeds_dir, feed))
+    return spark.read.schema(schema).parquet(*(TableStore(spark, feeds_dir).paths(feed) or [feed_path(feeds_dir, feed)]))
 
 
 def read_json_feed(spark: SparkSession, path: str, feed: str, multiline: bool = False) -> DataFrame:

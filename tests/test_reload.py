@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.plans import combined, json_landing, profile, reload
 from starloom.session import new_run_folder
 from starloom.sources.feeds import read_feed
+from starloom.sources.tables import TableStore
 
 
 def test_json_documents_land_with_malformed_ones_aside(spark):
@@ -24,6 +25,30 @@ def test_json_documents_land_with_malformed_ones_aside(spark):
     assert landed[1].season.winner == "none yet" and landed[3].season.winner == '{"name":"a \\" : b","id":7}'
 
 
+def test_deliveries_overlap_and_stop(spark, sample_dir):
+    folder = new_run_folder(spark, "deliveries")
+    # Made-up documents; the second delivery repeats one of the first and holds one without an id.
+    doc = lambda i: f'{{"fetch_id": {i}, "scorers": [{{"goals": {i}}}]}}'
+    deliveries = {"one": [doc(1), doc(2), doc(2)], "two": [doc(2), doc(3), '{"scorers": []}']}
+    for name, lines in deliveries.items():
+        for feed in ("scorers", "standings"):
+            spark.createDataFrame([(t,) for t in lines], "value string").coalesce(1).write.text(f"{folder}/in/{name}/{feed}")
+    sources = lambda name, *feeds: {feed: f"{folder}/in/{name}/{feed}" for feed in feeds}
+    land = lambda name, *feeds: json_landing.land_json(spark, sources(name, *feeds), f"{folder}/out", name)
+    land("one", "scorers", "standings")
+    land("two", "standings")  # stops here
+    land("one", "scorers")
+    malformed = land("two", "scorers", "standings").collect()
+    state = TableStore(spark, f"{folder}/out")
+    for feed in ("scorers", "standings"):
+        assert sorted(r.fetch_id for r in read_feed(spark, f"{folder}/out", feed).collect()) == [1, 2, 3]
+        assert {(r.fetch_id, r.delivery) for r in state.read(feed).collect()} == {(1, "one"), (2, "one"), (3, "two")}
+    offered = state.read("receipts").where("feed = 'scorers' and fetch_id = 2").agg(F.sum("n")).first()[0]
+    assert offered == 3 and len(malformed) == 2 and {r.fetch_id for r in malformed} == {None}
+    land("two", "scorers", "standings")
+    assert TableStore(spark, f"{folder}/out").paths("receipts") == state.paths("receipts")
+
+
 def test_second_load_merges_and_appends(spark, sample_dir):
     counts = {(r.load_no, r.layer, r.table_name): r.row_count for r in reload.warehouse_repeat_load(spark, sample_dir).collect()}
     assert len(counts) == 46
