@@ -39,8 +39,12 @@ class TableStore:
         self.root = root.rstrip("/")
         #: The folders of each table, below the root.
         self._parts: dict[str, list[str]] = {}
+        #: Their schemas, so that reading a table needs no look into its files first.
+        self._schemas: dict[str, dict] = {}
         self.properties: dict[str, object] = {}
         self._open = False
+        #: Schemas of the folders that this object wrote.
+        self._staged: dict[str, dict] = {}
         #: Folders that this object wrote, the only ones it may remove.
         self.made: set[str] = set()
         self._load_manifest()
@@ -82,7 +86,7 @@ class TableStore:
         finally:
             stream.close()
         data = json.loads(text)
-        self._parts = {name: list(parts) for name, parts in data["tables"].items()}
+        self._parts, self._schemas = data["tables"], data["schemas"]
         self.properties = dict(data.get("properties", {}))
 
     def _save_manifest(self) -> None:
@@ -95,7 +99,7 @@ class TableStore:
         tmp = jvm.org.apache.hadoop.fs.Path(f"{self._manifest_dir()}/.{number:08d}.json.{uuid.uuid4().hex}")
         out = fs.create(tmp, False)
         try:
-            body = {"tables": self._parts, "properties": self.properties}
+            body = {"tables": self._parts, "schemas": self._schemas, "properties": self.properties}
             out.write(bytearray(json.dumps(body, sort_keys=True).encode("utf-8")))
         finally:
             out.close()
@@ -111,7 +115,7 @@ class TableStore:
         """
         if self._open:
             raise RuntimeError("a transaction is already open")
-        before = {name: list(parts) for name, parts in self._parts.items()}, dict(self.properties)
+        before = dict(self._parts), dict(self._schemas), dict(self.properties)
         self._open = True
         try:
             yield
@@ -120,7 +124,7 @@ class TableStore:
             self._save_manifest()
         except BaseException:
             self._open = False
-            self._parts, self.properties = before
+            self._parts, self._schemas, self.properties = before
             raise
 
     def undo(self) -> None:
@@ -132,7 +136,7 @@ class TableStore:
         if not numbers:
             raise RuntimeError(f"nothing was committed to {self.root}")
         if len(numbers) == 1:
-            self._parts, self.properties = {}, {}
+            self._parts, self._schemas, self.properties = {}, {}, {}
         else:
             self._load_manifest(numbers[-2])
         self._save_manifest()
@@ -148,7 +152,11 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         if not self.exists(name):
             raise KeyError(f"table {name!r} does not exist in {self.root}")
-        return self.spark.read.parquet(*self.paths(name))
+        return self._read_parts(name, self._parts[name])
+
+    def _read_parts(self, name: str, parts: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._schemas[name])
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{part}" for part in parts])
 
     def _new_part(self, name: str) -> str:
         """A folder no write has used: one that stopped before its commit leaves its folder behind."""
@@ -162,6 +170,7 @@ class TableStore:
         """Write new rows for a table without making them current yet."""
         part = self._new_part(name)
         df.write.mode("errorifexists").parquet(f"{self.root}/{part}")
+        self._staged[part] = df.schema.jsonValue()
         return name, [part]
 
     def stage_history(self, name: str, df: DataFrame, key: str, current: str = "is_current") -> tuple[str, list[str]]:
@@ -173,6 +182,7 @@ class TableStore:
         (df.withColumn("_rows", F.when(F.col(current), "open").otherwise("closed"))
          .repartitionByRange(key).sortWithinPartitions("_rows", key)
          .write.mode("errorifexists").partitionBy("_rows").parquet(f"{self.root}/{part}"))
+        self._staged |= {f"{part}/_rows={rows}": df.schema.jsonValue() for rows in ("closed", "open")}
         parts = [f"{part}/_rows={rows}" for rows in ("closed", "open") if path_exists(self.spark, f"{self.root}/{part}/_rows={rows}")]
         return (name, parts) if parts else self.stage(name, df.limit(0))
 
@@ -187,6 +197,7 @@ class TableStore:
         its properties (for example the last load applied), or none does.
         """
         self._parts.update(dict(staged))
+        self._schemas.update({name: self._staged[parts[-1]] for name, parts in staged if parts[-1] in self._staged})
         self.properties.update(properties)
         self._save_manifest()
 
@@ -231,8 +242,8 @@ class TableStore:
     def read_open(self, name: str) -> DataFrame:
         """A table of versions without the closed ones that :meth:`update_history` has put aside."""
         closed = self._closed_parts(name)
-        left = [f"{self.root}/{part}" for part in self._parts[name] if part not in closed]
-        return self.spark.read.parquet(*left) if left else self.read(name).limit(0)
+        left = [part for part in self._parts[name] if part not in closed]
+        return self._read_parts(name, left) if left else self.read(name).limit(0)
 
     def update_history(self, name: str, df: DataFrame, key: str) -> DataFrame:
         """Replace what :meth:`read_open` gives by ``df``; closed versions among it are put aside for good."""
@@ -249,7 +260,8 @@ class TableStore:
             found = [c for c in held if f"/from-{number}" in c and c.endswith(f"/{below}" if below else f"/from-{number}")]
             if not found:
                 found = [f"{self._new_part(target)}/from-{number}" + (f"/{below}" if below else "")]
-                self.spark.read.parquet(f"{self.root}/{part}").write.mode("errorifexists").parquet(f"{self.root}/{found[0]}")
+                self._read_parts(name, [part]).write.mode("errorifexists").parquet(f"{self.root}/{found[0]}")
+                self._staged[found[0]] = self._schemas[name]
             copies += found
         self.commit([(target, copies)])
         return self.read(target)
