@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import seconds_between, sha256_first_hex
+from starloom.operators.keys import reliable_checkpoint
+from starloom.operators.ranks import count_before, count_enclosing
 from starloom.operators.runs import gap_sessions
 from starloom.plans.analytics import squad_listings
 from starloom.plans.common import scratch_store
 from starloom.sources.feeds import FEEDS, MAIN_ARRAY, read_feed
 
-DAY_SECONDS = 86400.0
 POLL_GAP_SECONDS = 300
 
 
@@ -78,33 +79,25 @@ def late_documents(spark: SparkSession, feeds_dir: str, hours: float = 24.0) ->
                     (delay / 3600.0).alias("delay_hours")))
 
 
-def late_document_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
+def late_document_report(spark: SparkSession, feeds_dir: str, hours: float = 24.0) -> DataFrame:
     """Late documents and how many newer documents of the same competition overtook them.
 
-    A document d overtakes a late document L of the same feed and competition
-    when d was fetched after L but received before it. Since d was fetched
-    no later than it was received, d's fetch time lies inside L's delay
-    window (L.fetched_at, L.received_at). The count is therefore a range
-    join: each late document is expanded to the UTC days its delay window
-    covers and equi-joined on (feed, competition, day) with the documents
-    fetched on those days, then filtered. Only documents inside a late
-    document's window are paired with it, never a whole competition.
+    A document overtakes a late one of the same feed and competition when it
+    was fetched after it but received before it. These are all that were
+    received before, less those fetched no later, plus those fetched no later
+    but received no earlier. The last are late themselves, at least as much,
+    so they are looked for among the late documents alone; no pairs are formed.
     """
-    docs = documents(spark, feeds_dir)
-    late = late_documents(spark, feeds_dir)
-    day = F.floor(F.unix_seconds(F.col("fetched_at")) / DAY_SECONDS)
-    cand = (docs.where(F.col("competition_id").isNotNull())
-            .select("feed", "competition_id", day.alias("day"), F.col("fetched_at").alias("c_fetched"),
-                    F.col("received_at").alias("c_received"), F.col("fetch_id").alias("c_id")))
-    windows = (late.where(F.col("competition_id").isNotNull())
-               .select("feed", "fetch_id", "competition_id", "fetched_at", "received_at",
-                       F.explode(F.sequence(day, F.floor(F.unix_seconds("received_at") / DAY_SECONDS)))
-                       .alias("day")))
-    overtaken = (windows.join(cand, ["feed", "competition_id", "day"])
-                 .where((F.col("c_fetched") > F.col("fetched_at"))
-                        & (F.col("c_received") < F.col("received_at")))
-                 .groupBy("feed", "fetch_id").agg(F.countDistinct("c_id").alias("overtaken")))
-    return (late.join(overtaken, ["feed", "fetch_id"], "left")
+    keys = ["feed", "competition_id"]
+    known = (documents(spark, feeds_dir).where(F.col("competition_id").isNotNull())
+             .select(*keys, "fetch_id", "fetched_at", "received_at",
+                     F.unix_micros("fetched_at").alias("fetched"), F.unix_micros("received_at").alias("received")))
+    known = reliable_checkpoint(known)
+    ranked = count_before(count_before(known, keys, F.col("received"), "n_received"), keys, F.col("fetched"), "n_fetched", ties=True)
+    late = known.where(seconds_between("received_at", "fetched_at") > hours * 3600)
+    overtaken = (ranked.join(count_enclosing(late, keys, "fetch_id", "fetched", "received"), [*keys, "fetch_id"])
+                 .select("feed", "fetch_id", (F.col("n_received") - F.col("n_fetched") + F.col("enclosing")).alias("overtaken")))
+    return (late_documents(spark, feeds_dir, hours).join(overtaken, ["feed", "fetch_id"], "left")
             .select("feed", "fetch_id", "competition_id", "fetched_at", "received_at", "delay_hours",
                     F.coalesce("overtaken", F.lit(0)).cast("bigint").alias("overtaken")))
 
