@@ -102,6 +102,19 @@ def test_star_join_multiplies(spark):
     assert out.columns == ["manager_sk", "player_sk", "club_id", "points"]
 
 
+def test_a_full_load_publishes_the_dimensions_and_runs_once(spark, sample_dir):
+    from starloom.plans.common import SECOND_LOAD
+    from starloom.plans.gold import GOLD_DIMENSIONS, Warehouse
+    from starloom.plans.warehouse import full_load, load_all
+
+    warehouse = Warehouse(spark, sample_dir)
+    counts = {(r.layer, r.table_name): r.row_count for r in full_load(warehouse).collect()}
+    assert len(counts) == 19
+    for name in GOLD_DIMENSIONS:
+        assert warehouse.store.read(f"gold/{name}").count() == counts["gold", name] > 0
+    assert {(layer, table): n for layer, table, n in load_all(warehouse, SECOND_LOAD) if layer != "published"} == counts
+
+
 def test_full_load_refuses_a_filled_gold_table(spark, sample_dir):
     import tempfile
 

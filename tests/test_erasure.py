@@ -1,5 +1,10 @@
 """Erasing people from a warehouse that was loaded twice."""
 
+import os
+import time
+
+import pyarrow.parquet as pq
+
 from starloom.plans.erasure import erase_people
 from starloom.plans.gold import Warehouse
 from starloom.plans.reload import load_twice
@@ -7,7 +12,7 @@ from starloom.session import list_folder
 
 
 def test_erased_people_leave_every_table(spark, sample_dir):
-    warehouse = Warehouse(spark, sample_dir)
+    began, warehouse = time.time(), Warehouse(spark, sample_dir)
     load_twice(warehouse)
     store = warehouse.store
     plain = lambda name: name.strip(" \t").lower() if name is not None else None
@@ -35,5 +40,21 @@ def test_erased_people_leave_every_table(spark, sample_dir):
         assert list_folder(spark, f"{store.root}/{table}") == [store.paths(table)[0].split("/_rows=")[0]]
     assert len(list_folder(spark, f"{store.root}/gold/dim_players")) == len(store.paths("gold/dim_players"))
 
+    # No file of the warehouse holds an erased person any more, replaced tables, copies and checkpoints included.
+    for folder, _, files in os.walk(store.root.removeprefix("file:")):
+        for name in files:
+            if name.endswith(".parquet"):
+                table = pq.read_table(os.path.join(folder, name), partitioning=None)
+                for column in {"player_id", "manager_id"} & {*table.column_names}:
+                    assert not any(map(wanted, table[column].to_pylist())), (folder, column)
+    unique = [n.encode() for n in names if len(n) > 8]
+    for folder, _, files in os.walk(spark.sparkContext.getCheckpointDir().removeprefix("file:")):
+        for name in files:
+            path = os.path.join(folder, name)
+            if os.path.getmtime(path) >= began:
+                with open(path, "rb") as file:
+                    content = file.read().lower()
+                assert not any(n in content for n in unique), path
+
     again = erase_people(warehouse, ids).collect()
     assert all(r.deleted == r.changed == 0 for r in again)

@@ -45,6 +45,42 @@ def test_a_stopped_write_does_not_block_the_next(spark):
     assert again.overwrite("t", spark.range(3)).count() == 3
 
 
+def test_a_transaction_shows_all_or_nothing(spark):
+    store = TableStore(spark, new_run_folder(spark, "transaction"))
+    store.overwrite("a", spark.range(1))
+    reader = lambda: TableStore(spark, store.root)
+    try:
+        with store.transaction(load="one"):
+            store.append("a", spark.range(5))
+            store.overwrite("b", spark.range(3))
+            assert store.read("a").count() == 6 and reader().read("a").count() == 1
+            raise ValueError("stops here")
+    except ValueError:
+        pass
+    assert store.read("a").count() == 1 and not store.exists("b") and "load" not in store.properties
+    with store.transaction(load="one"):
+        store.append("a", spark.range(5))
+        store.overwrite("b", spark.range(3))
+    assert reader().read("a").count() == 6 and reader().properties["load"] == "one"
+    store.undo()
+    assert reader().read("a").count() == 1 and not reader().exists("b")
+
+
+def test_closed_versions_stay_in_their_files(spark):
+    store = TableStore(spark, new_run_folder(spark, "history"))
+    rows = lambda *r: spark.createDataFrame(list(r), "id int, v string, is_current boolean")
+    store.overwrite("d", rows())
+    store.update_history("d", rows((1, "a", True), (2, "a", True)), "id")
+    store.update_history("d", rows((1, "a", False), (1, "b", True), (2, "a", True)), "id")
+    closed = [path for path in store.paths("d") if path.endswith("closed")]
+    copied = store.copy("d", "published/d")
+    first = store.paths("published/d")
+    assert {tuple(r) for r in store.read_open("d").collect()} == {(1, "b", True), (2, "a", True)} and copied.count() == 3
+    store.update_history("d", rows((1, "b", False), (1, "c", True), (2, "a", True)), "id")
+    assert store.read("d").count() == store.copy("d", "published/d").count() == 4
+    assert set(closed) < set(store.paths("d")) and len(set(first) & set(store.paths("published/d"))) == 1
+
+
 def test_a_later_replay_adds_the_new_days(spark, data_root):
     folder, root = os.path.join(data_root, "odd"), new_run_folder(spark, "replay")
     docs = read_feed(spark, folder, "player_details")
