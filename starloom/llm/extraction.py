@@ -50,8 +50,8 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html", out: st
 
     A page without its host's winning container, or without a host, is read
     at its own best container. Null, empty and textless pages give ''. Pages
-    only move between machines when the table of hosts is too large to
-    broadcast; a host with very many pages is then split by adaptive execution.
+    move once, to meet their host's path; adaptive execution splits a host with
+    very many pages.
     """
     winners = winning_paths(pages, url, html).select(F.col("host").alias("_host"), F.col("path").alias("_path"))
     joined = (pages.drop(out) if out != html else pages).withColumn("_host", host_of(url)).join(winners, "_host", "left")
