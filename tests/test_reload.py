@@ -58,6 +58,16 @@ def test_second_load_merges_and_appends(spark, sample_dir):
         assert counts[2, "gold", name] == counts[2, "published", name] >= counts[1, "gold", name]
 
 
+def test_quarterly_loads_read_each_document_once(spark, odd_dir):
+    rows = {(r.load_no, r.layer, r.table_name): r for r in reload.warehouse_incremental_loads(spark, odd_dir).collect()}
+    assert len(rows) == 32
+    for (number, layer, table), row in rows.items():
+        assert row.row_count == row.inserted + (rows[number - 1, layer, table].row_count if number > 1 else 0)
+    listed = read_feed(spark, odd_dir, "teams").select(F.explode("teams")).count()
+    assert sum(rows[n, "bronze", "managers_info"].inserted for n in range(1, 5)) == listed > rows[1, "bronze", "managers_info"].inserted > 0
+    assert sum(rows[n, "gold", "dim_clubs"].changed for n in range(1, 5)) > 0
+
+
 def test_a_correction_closes_one_version_and_opens_one(spark, sample_dir):
     rows = reload.dimension_corrections(spark, sample_dir).where("business_key is not null").toPandas()
     for name in ("players", "managers"):
