@@ -32,6 +32,11 @@ def trim_spaces(c) -> Column:
     return F.trim(_c(c))
 
 
+def trim_blanks(c) -> Column:
+    """Remove leading and trailing spaces and tabs, in any mixture."""
+    return F.btrim(_c(c), F.lit(" \t"))
+
+
 def normalize(c) -> Column:
     """Trim spaces, then lower-case (Unicode)."""
     return F.lower(F.trim(_c(c)))

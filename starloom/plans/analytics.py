@@ -154,6 +154,26 @@ def latest_scorer_entries(scorers: DataFrame) -> DataFrame:
                        F.explode("scorers").alias("s"))
 
 
+def scorer_fields() -> tuple[str, ...]:
+    """The fields of scorers documents that ``scorer_totals`` needs."""
+    return ("competition.id", "scorers.player.id", "scorers.team.id",
+            *[f"scorers.{m}" for m in ("goals", "assists", "penalties", "playedMatches")])
+
+
+def scorer_totals(scorers: DataFrame) -> DataFrame:
+    """Per competition and player the entry of the most recently fetched document, of a table or a stream."""
+    entries = (scorers.select(F.col("competition.id").alias("competition_id"), "fetched_at", "fetch_id",
+                              F.explode("scorers").alias("s"))
+               .where(F.col("competition_id").isNotNull() & F.col("s.player.id").isNotNull()))
+    return (entries.groupBy("competition_id", F.col("s.player.id").alias("player_id"))
+            .agg(F.max(F.struct("fetched_at", "fetch_id", F.col("s.team.id").alias("club_id"),
+                                F.col("s.goals").alias("goals"), F.col("s.assists").alias("assists"),
+                                F.col("s.penalties").alias("penalties"),
+                                F.col("s.playedMatches").alias("played_matches"))).alias("e"))
+            .select("competition_id", "player_id", "e.club_id", "e.goals", "e.assists", "e.penalties",
+                    "e.played_matches", "e.fetched_at"))
+
+
 def top_scorers_latest(spark: SparkSession, feeds_dir: str, top: int = 10) -> DataFrame:
     """Top scorers (ten by default) of every competition from its latest scorers document."""
     e = latest_scorer_entries(read_feed(spark, feeds_dir, "scorers", ("competition.id", "scorers.player.id", "scorers.team.id", "scorers.goals", "scorers.playedMatches", "scorers.player.name", "scorers.assists"))).where(F.col("s.goals").isNotNull())

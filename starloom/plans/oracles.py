@@ -1017,3 +1017,62 @@ SELECT competition_id, gain.club_id, manager_id, sum(g)::BIGINT, sum(p)::BIGINT,
 FROM gain ASOF LEFT JOIN coach ON gain.club_id = coach.club_id AND gain.until >= coach.fetched_at
 GROUP BY ALL
 """
+
+# Final standing, people, transfers and best scorer of each club.
+ORACLE_SQL["club_season_review"] = f"""
+WITH last AS (
+  SELECT competition.id competition_id, arg_max(fetch_id, (fetched_at, fetch_id)) fetch_id
+  FROM standings WHERE competition.id IS NOT NULL GROUP BY ALL),
+e AS (
+  SELECT competition_id, kind, grp, e.team.id club_id, e.position pos, e.playedGames games, e.points pts, e.goalDifference gd
+  FROM (SELECT competition_id, st.type kind, st."group" grp, unnest(st."table") e
+        FROM (SELECT competition_id, unnest(standings) st FROM (
+                SELECT DISTINCT ON (fetch_id) competition_id, standings FROM standings JOIN last USING (fetch_id)
+                WHERE standings.competition.id = competition_id)))),
+final AS (
+  SELECT * FROM e WHERE kind = 'TOTAL' AND club_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY competition_id, club_id ORDER BY pos NULLS LAST, grp NULLS LAST) = 1),
+home AS (SELECT competition_id, club_id, max(pts) pts FROM e WHERE kind = 'HOME' GROUP BY ALL),
+coach AS (
+  SELECT competition_id, t.id club_id, count(DISTINCT t.coach.id) n
+  FROM (SELECT competition.id competition_id, unnest(teams) t FROM teams) GROUP BY ALL),
+squad AS (
+  SELECT competition_id, club_id, count(DISTINCT p.id) n FROM (
+    SELECT competition_id, t.id club_id, unnest(t.squad) p
+    FROM (SELECT competition.id competition_id, unnest(teams) t FROM player_details)) GROUP BY ALL),
+moves AS ({ORACLE_SQL["player_transfers"]}),
+totals AS (
+  SELECT competition_id, s FROM (SELECT competition.id competition_id, fetched_at, fetch_id, unnest(scorers) s FROM scorers)
+  WHERE competition_id IS NOT NULL AND s.player.id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY competition_id, s.player.id ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+top AS (
+  SELECT competition_id, s.team.id club_id, s.player.id player_id, s.goals goals FROM totals WHERE s.goals IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY competition_id, s.team.id
+                             ORDER BY s.goals DESC, s.playedMatches NULLS LAST, s.player.id) = 1)
+SELECT f.competition_id, f.club_id, f.pos, f.games, f.pts, f.gd, home.pts, coalesce(coach.n, 0), coalesce(squad.n, 0),
+       (SELECT count(*) FROM moves WHERE to_club = f.club_id), (SELECT count(*) FROM moves WHERE from_club = f.club_id),
+       top.player_id, top.goals
+FROM final f LEFT JOIN home USING (competition_id, club_id) LEFT JOIN coach USING (competition_id, club_id)
+     LEFT JOIN squad USING (competition_id, club_id) LEFT JOIN top USING (competition_id, club_id)
+"""
+
+# Listings without a person's id, and the ids that the same club and name carry elsewhere.
+ORACLE_SQL["missing_person_ids"] = r"""
+WITH listed AS (
+  SELECT 'player_details' feed, 'player' whom, fetch_id, t.id club_id, unnest(t.squad) p
+  FROM (SELECT fetch_id, unnest(teams) t FROM (SELECT DISTINCT ON (fetch_id) * FROM player_details))),
+people AS (
+  SELECT feed, whom, fetch_id, club_id, p.id id, p.name name FROM listed WHERE p IS NOT NULL
+  UNION ALL
+  SELECT 'scorers', 'player', fetch_id, s.team.id, s.player.id, s.player.name
+  FROM (SELECT fetch_id, unnest(scorers) s FROM (SELECT DISTINCT ON (fetch_id) * FROM scorers)) WHERE s IS NOT NULL
+  UNION ALL
+  SELECT 'teams', 'coach', fetch_id, t.id, t.coach.id, t.coach.name
+  FROM (SELECT fetch_id, unnest(teams) t FROM (SELECT DISTINCT ON (fetch_id) * FROM teams)) WHERE t.coach IS NOT NULL),
+clean AS (SELECT * EXCLUDE name, lower(trim(name, ' ' || chr(9))) person_name FROM people),
+known AS (SELECT whom, club_id, person_name, count(DISTINCT id) n, max(id) id FROM clean
+          WHERE id IS NOT NULL AND club_id IS NOT NULL AND person_name <> '' GROUP BY ALL),
+missing AS (SELECT whom, feed, fetch_id, club_id, person_name, count(*) listings FROM clean WHERE id IS NULL GROUP BY ALL)
+SELECT feed, fetch_id, m.club_id, m.person_name, listings, coalesce(n, 0), CASE WHEN n = 1 THEN id END
+FROM missing m LEFT JOIN known k ON k.whom = m.whom AND k.club_id = m.club_id AND k.person_name = m.person_name
+"""

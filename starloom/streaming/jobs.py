@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from starloom.functions import seconds_between
 from starloom.operators.runs import collapse_runs
 from starloom.plans import bronze, silver
+from starloom.plans.analytics import scorer_totals
 from starloom.plans.common import PLAYERS_LABEL
 from starloom.plans.gold import DIM_PLAYERS, PLAYER_TRACKED
 from starloom.plans.history import STATE, document_states
@@ -172,17 +173,7 @@ def run_latest_scorer_totals(spark: SparkSession, source: str, output: str, chec
     newest entry; a late document only wins when it is newer. Changed keys
     are upserted into a keyed log every micro-batch.
     """
-    entries = (read_landed(spark, source, "scorers", files_per_batch)
-               .select(F.col("competition.id").alias("competition_id"), "fetched_at", "fetch_id",
-                       F.explode("scorers").alias("s"))
-               .where(F.col("competition_id").isNotNull() & F.col("s.player.id").isNotNull()))
-    newest = (entries.groupBy("competition_id", F.col("s.player.id").alias("player_id"))
-              .agg(F.max(F.struct("fetched_at", "fetch_id", F.col("s.team.id").alias("club_id"),
-                                  F.col("s.goals").alias("goals"), F.col("s.assists").alias("assists"),
-                                  F.col("s.penalties").alias("penalties"),
-                                  F.col("s.playedMatches").alias("played_matches"))).alias("e"))
-              .select("competition_id", "player_id", "e.club_id", "e.goals", "e.assists", "e.penalties",
-                      "e.played_matches", "e.fetched_at"))
+    newest = scorer_totals(read_landed(spark, source, "scorers", files_per_batch))
     log = KeyedBatchLog(spark, output, ["competition_id", "player_id"])
     _run(newest.writeStream.outputMode("update").foreachBatch(lambda df, bid: log.write(df, bid)), checkpoint)
     return log.read(newest.schema)

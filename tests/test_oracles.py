@@ -8,14 +8,14 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.plans import (analytics, bronze, combined, gold, history, landing, quality, reports, silver,
-                            warehouse)
+from starloom.plans import (analytics, bronze, combined, gold, history, landing, people, quality, reports, reviews,
+                            silver, warehouse)
 from starloom.plans.oracles import ORACLE_SQL
 from starloom.streaming import jobs as streaming
 from starloom.session import new_run_folder
 from starloom.sources.feeds import FEEDS, read_feed
 
-MODULES = (bronze, silver, gold, analytics, combined, history, landing, quality, reports, warehouse, streaming)
+MODULES = (bronze, silver, gold, analytics, combined, history, landing, quality, reports, warehouse, people, reviews, streaming)
 
 
 def query(name):
@@ -70,7 +70,8 @@ def test_query_matches_duckdb(spark, sample_dir, duck, name):
 @pytest.mark.parametrize("name", [
     "player_transfers", "player_version_history", "squad_roster_changes",
     "clubs_with_several_current_managers", "league_position_movement", "feed_ingest_validation",
-    "bronze_team_rosters", "club_master_record", "points_by_manager"])
+    "bronze_team_rosters", "club_master_record", "points_by_manager", "club_season_review",
+    "missing_person_ids"])
 def test_query_matches_duckdb_where_data_change(spark, odd_dir, name):
     found = expected(connect(odd_dir), name)
     assert found and results(spark, odd_dir, name) == found
