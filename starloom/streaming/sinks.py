@@ -7,6 +7,10 @@ id; a replayed batch whose folder already holds a committed write
 readers. Reading the log keeps, per key, the rows of the newest batch that
 wrote the key, which makes the log behave like a keyed table updated in
 place.
+
+Every ten batches are merged into one folder, ten of those into a larger one,
+and so on. So a log of any age is read from a few folders, and each row is
+written again only once per level.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.session import path_exists
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -24,37 +30,54 @@ def _fs(spark: SparkSession, path: str):
 class KeyedBatchLog:
     """Per-batch folders of upserted rows, read back as a keyed table."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], merged: int = 10):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = keys
+        #: How many folders of one level are merged.
+        self.merged = merged
 
-    def _committed(self) -> list[tuple[int, str]]:
+    def runs(self) -> list[tuple[int, int, str]]:
+        """First and last batch and path of the fewest complete folders that hold all committed batches."""
         fs, base, jvm = _fs(self.spark, self.root)
         if not fs.exists(base):
             return []
-        done = {}
+        found = []
         for status in fs.listStatus(base):
-            name = status.getPath().getName()
-            if not name.startswith("batch-"):
-                continue
-            success = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(success):
-                batch = int(name.split("-")[1])
-                done.setdefault(batch, f"{self.root}/{name}")
-        return sorted(done.items())
+            kind, *numbers = status.getPath().getName().split("-")
+            if kind in ("batch", "merged"):
+                found.append((int(numbers[0]), int(numbers[-2]), f"{self.root}/{status.getPath().getName()}"))
+        chosen, end = [], -1
+        # Ranges are nested or apart, so the longest complete one from each start on comes first.
+        for first, last, path in sorted(found, key=lambda run: (run[0], -run[1], run[2])):
+            if last > end and fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+                chosen.append((first, last, path))
+                end = last
+        return chosen
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Record one micro-batch's rows unless that batch is already committed."""
-        committed = dict(self._committed())
-        if batch_id in committed:
-            return
-        fs, _, jvm = _fs(self.spark, self.root)
+    def _write(self, rows: DataFrame, name: str) -> None:
+        """Write a folder under a name that no stopped attempt has used."""
         attempt = 0
-        while fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.root}/batch-{batch_id:012d}-{attempt}")):
+        while path_exists(self.spark, f"{self.root}/{name}-{attempt}"):
             attempt += 1
-        rows.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.parquet(
-            f"{self.root}/batch-{batch_id:012d}-{attempt}")
+        rows.write.parquet(f"{self.root}/{name}-{attempt}")
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Record one micro-batch's rows unless that batch is already committed."""
+        if not any(first <= batch_id <= last for first, last, _ in self.runs()):
+            self._write(rows.withColumn("_batch", F.lit(batch_id).cast("bigint")), f"batch-{batch_id:012d}")
+        size = self.merged
+        while (batch_id + 1) % size == 0:
+            start = batch_id + 1 - size
+            inside = [path for first, last, path in self.runs() if start <= first and last <= batch_id]
+            if len(inside) > 1:
+                self._write(self._newest(self.spark.read.parquet(*inside)), f"merged-{start:012d}-{batch_id:012d}")
+            size *= self.merged
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """Of each key the rows of the newest batch."""
+        newest = F.max("_batch").over(Window.partitionBy(*self.keys))
+        return rows.withColumn("_newest", newest).where(F.col("_batch") == F.col("_newest")).drop("_newest")
 
     def read(self, schema=None, only: DataFrame | None = None) -> DataFrame:
         """Latest rows per key over all committed batches.
@@ -63,7 +86,7 @@ class KeyedBatchLog:
         (a semi-join applied before the per-key window, so only those keys'
         rows are shuffled).
         """
-        paths = [p for _, p in self._committed()]
+        paths = [path for _, _, path in self.runs()]
         if not paths:
             if schema is None:
                 raise ValueError("no committed batches and no schema given")
@@ -72,6 +95,4 @@ class KeyedBatchLog:
         if only is not None:
             shared = [c for c in only.columns if c in rows.columns]
             rows = rows.join(only.select(*shared).distinct(), shared, "left_semi")
-        newest = F.max("_batch").over(Window.partitionBy(*self.keys))
-        return (rows.withColumn("_newest", newest).where(F.col("_batch") == F.col("_newest"))
-                .drop("_batch", "_newest"))
+        return self._newest(rows).drop("_batch")
