@@ -66,7 +66,8 @@ def find_licenses(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` are about
     exact phrases; ``labels`` also has notices of which most word pairs were
     found, and ``score`` is the largest share found of any. Null and empty
-    texts have no words and no labels. Repeated rows stay apart.
+    texts have no words and no labels. Repeated rows stay apart. Kept columns
+    with the name of a result are replaced by it.
     """
     words = df.select(F.struct(*keep).alias("kept"), F.monotonically_increasing_id().alias("row"), word_array(text).alias("words"))
     # Each word with the next one. The last word has none, and stands for the document itself.
@@ -97,6 +98,7 @@ def find_licenses(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
     base = F.col("phrase") & (F.col("exact") > 0)
     found = base | ~F.col("phrase") & (F.col("share") >= COVERED)
     labels = lambda which: F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")
+    results = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
     return (spans.groupBy("row").agg(
         F.max("kept").alias("kept"),
         F.coalesce(F.max(F.when(F.col("notice").isNull(), F.col("last_place") + 1)), F.lit(0)).cast("bigint").alias("n_words"),
@@ -105,7 +107,7 @@ def find_licenses(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
         F.max(F.when(base, F.col("last_start"))).cast("bigint").alias("last_word"),
         labels(base).alias("base_labels"), labels(found).alias("labels"),
         F.coalesce(F.max(F.when(found, F.col("share"))), F.lit(0.0)).alias("score"))
-        .select("kept.*", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"))
+        .select(*[F.col(f"kept.`{c}`") for c in keep if c not in results], *results))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -109,6 +109,13 @@ def test_licenses_by_place_and_notice(texts):
     assert (found[7].n_base, found[7].labels, found[7].score, found[7].first_word) == (0, "", 0.0, None)
 
 
+def test_license_results_replace_columns_of_their_name(texts):
+    own = texts([(1, "MIT license")]).selectExpr("doc_id", "text", "'mine' labels", "'kept' note")
+    [row] = licenses.find_licenses(own, "text", ["doc_id", "labels", "note"]).collect()
+    assert row.__fields__.count("labels") == 1
+    assert (row.labels, row.note) == ("mit", "kept")
+
+
 def test_repeated_word_pairs_are_no_notice(texts):
     rows = [(1, "2.0 " * 6), (2, "4.0 " * 5), (3, "Licensed under CC BY-NC 4.0"), (4, "2.0 " * 9 + "licensed under the Apache License, version 2.0")]
     found = {r.doc_id: (r.labels, r.score) for r in licenses.find_licenses(texts(rows), "text", ["doc_id"]).collect()}
