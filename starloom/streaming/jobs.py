@@ -187,6 +187,10 @@ def stream_latest_scorer_totals(spark: SparkSession, feeds_dir: str) -> DataFram
 
 # -- player change feed --------------------------------------------------------------
 
+#: Length of the ranges of player ids that stay in one part.
+PLAYERS_TOGETHER = 1000
+
+
 class PlayerChangeFeed:
     """Fetch-time version history maintained batch by batch.
 
@@ -195,18 +199,23 @@ class PlayerChangeFeed:
     observations, recomputes their histories and upserts all their versions;
     a late document can therefore split, merge or shorten versions already
     emitted.
+
+    The observations are split into ``parts`` by ranges of player ids. Providers
+    number the players of a competition one after another, so a batch of a
+    few competitions opens few parts; other ids only cost more reading.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, parts: int = 64):
         self.spark = spark
-        self.observations = KeyedBatchLog(spark, f"{root}/observations", ["player_id", "fetch_id"])
+        part = F.pmod(F.xxhash64(F.floor(F.col("player_id") / PLAYERS_TOGETHER)), F.lit(parts))
+        self.observations = KeyedBatchLog(spark, f"{root}/observations", ["player_id", "fetch_id"], part=part)
         self.versions = KeyedBatchLog(spark, f"{root}/versions", ["player_id"])
 
     def apply(self, docs: DataFrame, batch_id: int) -> None:
         states = document_states(bronze.build_players(docs))
         self.observations.write(states, batch_id)
         touched = states.select("player_id").distinct()
-        seen = self.observations.read(only=touched)
+        seen = self.observations.read(states.schema, only=touched)
         runs = collapse_runs(seen, ["player_id"], "fetched_at", "fetch_id", "record_hash", carry=STATE)
         w = Window.partitionBy("player_id").orderBy("run_no")
         versions = runs.select(

@@ -11,12 +11,18 @@ place.
 Every ten batches are merged into one folder, ten of those into a larger one,
 and so on. So a log of any age is read from a few folders, and each row is
 written again only once per level.
+
+A log can also be split into parts by its keys. Then a read that needs certain
+keys opens the files of their parts alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from starloom.session import path_exists
 
@@ -28,14 +34,19 @@ def _fs(spark: SparkSession, path: str):
 
 
 class KeyedBatchLog:
-    """Per-batch folders of upserted rows, read back as a keyed table."""
+    """Per-batch folders of upserted rows, read back as a keyed table.
+
+    ``part`` names the part of a row, as an integer made from key columns. It
+    should take a few hundred values at most, as every batch writes a file for each of its parts.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], merged: int = 10):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], merged: int = 10, part: Column | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = keys
         #: How many folders of one level are merged.
         self.merged = merged
+        self.part = part
 
     def runs(self) -> list[tuple[int, int, str]]:
         """First and last batch and path of the fewest complete folders that hold all committed batches."""
@@ -60,7 +71,22 @@ class KeyedBatchLog:
         attempt = 0
         while path_exists(self.spark, f"{self.root}/{name}-{attempt}"):
             attempt += 1
-        rows.write.parquet(f"{self.root}/{name}-{attempt}")
+        writer = rows.write
+        if self.part is not None:
+            writer = rows.withColumn("_part", self.part.cast("int")).repartition("_part").write.partitionBy("_part")
+        writer.parquet(f"{self.root}/{name}-{attempt}")
+
+    def _load(self, paths: list[str], schema: StructType | None = None) -> DataFrame:
+        """Rows of some folders, with ``_batch`` and, in a log with parts, ``_part``."""
+        reader = self.spark.read
+        if schema is not None:
+            added = [StructField("_batch", LongType())] + [StructField("_part", IntegerType())] * (self.part is not None)
+            reader = reader.schema(StructType(schema.fields + added))
+        if self.part is None:
+            return reader.parquet(*paths)
+        if schema is None:
+            raise ValueError("a log with parts is read with a schema, as a batch without rows leaves no file")
+        return reduce(DataFrame.unionByName, [reader.parquet(path) for path in paths])
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Record one micro-batch's rows unless that batch is already committed."""
@@ -71,7 +97,7 @@ class KeyedBatchLog:
             start = batch_id + 1 - size
             inside = [path for first, last, path in self.runs() if start <= first and last <= batch_id]
             if len(inside) > 1:
-                self._write(self._newest(self.spark.read.parquet(*inside)), f"merged-{start:012d}-{batch_id:012d}")
+                self._write(self._newest(self._load(inside, rows.schema).drop("_part")), f"merged-{start:012d}-{batch_id:012d}")
             size *= self.merged
 
     def _newest(self, rows: DataFrame) -> DataFrame:
@@ -84,15 +110,19 @@ class KeyedBatchLog:
 
         ``only`` restricts the read to rows whose key columns it contains
         (a semi-join applied before the per-key window, so only those keys'
-        rows are shuffled).
+        rows are shuffled). In a log with parts, it must hold the columns that
+        make up the part, and other parts aren't opened.
         """
         paths = [path for _, _, path in self.runs()]
         if not paths:
             if schema is None:
                 raise ValueError("no committed batches and no schema given")
             return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.parquet(*paths)
+        rows = self._load(paths, schema)
+        if only is not None and self.part is not None:
+            parts = [row[0] for row in only.select(self.part.cast("int")).distinct().collect()]
+            rows = rows.where(F.col("_part").isin(parts))
         if only is not None:
             shared = [c for c in only.columns if c in rows.columns]
             rows = rows.join(only.select(*shared).distinct(), shared, "left_semi")
-        return self._newest(rows).drop("_batch")
+        return self._newest(rows).drop("_batch", "_part")

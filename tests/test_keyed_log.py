@@ -1,5 +1,9 @@
 """The keyed log of stream outputs over many batches."""
 
+from pathlib import Path
+
+from pyspark.sql import functions as F
+
 from starloom.session import new_run_folder
 from starloom.streaming.sinks import KeyedBatchLog
 
@@ -24,3 +28,23 @@ def test_old_batches_are_merged(spark):
     assert {k: sorted(v) for k, v in found.items()} == expected
     only = spark.createDataFrame([(3,)], "key int")
     assert {r.key for r in log.read(only=only).collect()} == {3}
+
+
+def test_a_log_with_parts_opens_only_those_of_its_keys(spark):
+    log = KeyedBatchLog(spark, new_run_folder(spark, "parts"), ["key"], merged=3, part=F.col("key") % 4)
+    frame = lambda rows: spark.createDataFrame(rows, "key int, value int")
+    for batch in range(5):
+        log.write(frame([(key, batch) for key in range(8) if key % 5 != batch]), batch)
+    log.write(frame([]), 5)  # a batch without rows
+    newest = {key: 3 if key % 5 == 4 else 4 for key in range(8)}
+    schema = frame([]).schema
+    assert {r.key: r.value for r in log.read(schema).collect()} == newest
+    only = log.read(schema, only=frame([(1, 0), (5, 0)]).select("key"))
+    assert {r.key: r.value for r in only.collect()} == {1: newest[1], 5: newest[5]}
+    # Files of other parts are not read: the others can be damaged without an effect.
+    damaged = [path for path in Path(log.root.removeprefix("file:")).glob("*/_part=*/*.parquet") if "_part=1" not in str(path)]
+    assert damaged
+    for path in damaged:
+        path.write_bytes(b"not Parquet")
+        path.with_name(f".{path.name}.crc").write_bytes(b"")
+    assert {r.key: r.value for r in log.read(schema, only=frame([(1, 0), (5, 0)]).select("key")).collect()} == {1: newest[1], 5: newest[5]}
