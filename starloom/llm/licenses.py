@@ -36,31 +36,44 @@ NOTICES = {
 SLACK = 2
 #: The share of a notice's word pairs that must stand in the text.
 COVERED = 0.8
-
+#: Word pairs of a notice that are looked for together, one for each bit of a long integer.
+MASK = 64
 #: Distance in which diagonals are merged, in units that suit notices of every length.
 REACH = 10_000
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def notice_pairs(spark: SparkSession) -> DataFrame:
-    """Hashes of the word pairs of all phrases and notices, a fixed table of about a hundred rows."""
-    rows = []
-    for number, (text, label) in enumerate([*PHRASES.items(), *NOTICES.items()]):
-        words = text.split()
-        rows += [(number, label, number < len(PHRASES), len(words) - 1, at, *pair)
-                 for at, pair in enumerate(zip(words, words[1:]))]
-    table = spark.createDataFrame(rows, "notice int, label string, phrase boolean, pairs int, at int, a string, b string")
-    return table.withColumn("pair", F.xxhash64("a", "b")).drop("a", "b")
-
-
 def word_array(text: str) -> F.Column:
     """The lower-cased words of a text. The Kelvin sign is put aside, as it alone would become an ASCII letter."""
     lower = F.lower(F.replace(F.col(text), F.lit("K"), F.lit("ķ")))
     return F.array_remove(F.split(F.coalesce(lower, F.lit("")), SEPARATORS), "")
 
 
-def find_licenses(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
+def notice_pairs(notices: DataFrame) -> DataFrame:
+    """Hashes of the word pairs of notices, given as rows ``(label, text, phrase)``; repeated rows count once."""
+    words = (notices.distinct().withColumn("words", word_array("text")).where("size(words) > 1")
+             .select(F.xxhash64("label", "text", "phrase").alias("notice"), "label", "phrase",
+                     (F.size("words") - 1).alias("pairs"),
+                     F.posexplode(F.arrays_zip(F.expr("slice(words, 1, size(words) - 1)").alias("a"),
+                                               F.expr("slice(words, 2, size(words))").alias("b"))).alias("at", "both")))
+    return words.select("notice", "label", "phrase", "pairs", "at", F.floor(F.col("at") / MASK).alias("part"),
+                        F.xxhash64("both.a", "both.b").alias("pair"))
+
+
+def known_pairs(spark: SparkSession, notices: DataFrame | None) -> DataFrame:
+    """The word pairs of all phrases and of the given notices, or else of those known here."""
+    known = [(label, text, True) for text, label in PHRASES.items()]
+    if notices is None:
+        known += [(label, text, False) for text, label in NOTICES.items()]
+    fixed = notice_pairs(spark.createDataFrame(known, "label string, text string, phrase boolean"))
+    if notices is None:
+        return F.broadcast(fixed)
+    # Without a hint, as only Spark knows the size of a table that was passed.
+    return notice_pairs(notices.select("label", "text", F.lit(False).alias("phrase"))).unionByName(fixed)
+
+
+def find_licenses(df: DataFrame, text: str, keep: list[str], notices: DataFrame | None = None) -> DataFrame:
     """For each row the columns ``keep``, its word count and the places and labels of licences.
 
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` are about
@@ -68,6 +81,10 @@ def find_licenses(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
     found, and ``score`` is the largest share found of any. Null and empty
     texts have no words and no labels. Repeated rows stay apart. Kept columns
     with the name of a result are replaced by it.
+
+    ``notices`` replaces the known notices by a table with ``label`` and
+    ``text``, such as whole licence texts. Long ones are found in parts, which
+    may stand apart; notices without two words are never found.
     """
     words = df.select(F.struct(*keep).alias("kept"), F.monotonically_increasing_id().alias("row"), word_array(text).alias("words"))
     # Each word with the next one. The last word has none, and stands for the document itself.
@@ -75,25 +92,29 @@ def find_licenses(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
         F.col("words").alias("a"), F.expr("slice(words, 2, greatest(size(words), 1))").alias("b"))).alias("place", "both"))
     pairs = pairs.select("row", "place", F.col("both.b").isNull().alias("last"), F.when(F.col("both.b").isNull(), F.col("kept")).alias("kept"),
                          F.when(F.col("both.b").isNotNull(), F.xxhash64("both.a", "both.b")).alias("pair"))
-    hits = (pairs.join(F.broadcast(notice_pairs(df.sparkSession)), "pair", "left")
+    hits = (pairs.join(known_pairs(df.sparkSession, notices), "pair", "left")
             .where(F.col("notice").isNotNull() | F.col("last")))
+    notice = ["row", "notice", "label", "phrase", "pairs"]
     diagonals = (hits.withColumn("diagonal", F.col("place") - F.col("at"))
-                 .groupBy("row", "notice", "label", "phrase", "pairs", "diagonal")
-                 .agg(F.count("*").alias("votes"), F.bit_or(F.expr("shiftleft(1L, at)")).alias("covered"), F.max("kept").alias("kept"), F.max("place").alias("last_place")))
+                 .groupBy(*notice, "part", "diagonal")
+                 .agg(F.count("*").alias("votes"), F.bit_or(F.expr(f"shiftleft(1L, at % {MASK})")).alias("covered"),
+                      F.max("kept").alias("kept"), F.max("place").alias("last_place")))
     # Neighbouring diagonals of one notice are one place where it stands with small changes.
     order = Window.partitionBy("row", "notice").orderBy("diagonal")
     starts = F.coalesce((F.col("diagonal") - F.lag("diagonal").over(order) > SLACK).cast("int"), F.lit(0))
     # As many words can come in between as the pairs that may be missing allow, so a span is about as long as its notice.
-    drift = F.greatest(F.lit(1), SLACK * F.floor((1 - COVERED) * F.col("pairs") + 1e-9))
-    near = (Window.partitionBy("row", "notice", "span").orderBy(F.col("diagonal") * F.floor(REACH / drift))
+    drift = F.greatest(F.lit(1), SLACK * F.floor((1 - COVERED) * F.least("pairs", F.lit(MASK)) + 1e-9))
+    near = (Window.partitionBy("row", "notice", "part", "span").orderBy(F.col("diagonal") * F.floor(REACH / drift))
             .rangeBetween(Window.currentRow, REACH))
+    exact = F.when(F.col("votes") == F.col("pairs"), F.col("diagonal"))
     spans = (diagonals.withColumn("starts", starts).withColumn("span", F.sum("starts").over(order))
              .withColumn("places", F.bit_count(F.bit_or("covered").over(near)))
-             .groupBy("row", "notice", "label", "phrase", "pairs", "span")
-             .agg((F.max("places") / F.first("pairs")).alias("share"),
-                  F.sum(F.when(F.col("votes") == F.col("pairs"), 1)).alias("exact"),
-                  F.min(F.when(F.col("votes") == F.col("pairs"), F.col("diagonal"))).alias("first_start"),
-                  F.max(F.when(F.col("votes") == F.col("pairs"), F.col("diagonal"))).alias("last_start"),
+             .groupBy(*notice, "part")
+             .agg(F.max("places").alias("places"), F.count(exact).alias("exact"), F.min(exact).alias("first_start"),
+                  F.max(exact).alias("last_start"), F.max("kept").alias("kept"), F.max("last_place").alias("last_place"))
+             .groupBy(*notice)
+             .agg((F.sum("places") / F.col("pairs")).alias("share"), F.sum("exact").alias("exact"),
+                  F.min("first_start").alias("first_start"), F.max("last_start").alias("last_start"),
                   F.max("kept").alias("kept"), F.max("last_place").alias("last_place")))
     base = F.col("phrase") & (F.col("exact") > 0)
     found = base | ~F.col("phrase") & (F.col("share") >= COVERED)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -122,6 +123,32 @@ def test_repeated_word_pairs_are_no_notice(texts):
     assert found == {1: ("", 0.0), 2: ("", 0.0), 3: ("cc-by,cc-by-nc-4.0", 1.0), 4: ("apache,apache-2.0", 1.0)}
 
 
+def test_a_table_of_whole_licences_is_found(texts, spark):
+    whole, other = prose(21, 400), prose(22, 300)  # made-up licence texts
+    notices = spark.createDataFrame([("long", whole), ("long", whole), ("other", other), ("none", None), ("none", "word")], "label string, text string")
+    words = whole.split()
+    changed = " ".join([*words[:90], "some", "new", *words[92:250], "page 2", *words[250:]])
+    rows = [*ODD, (10, f"{prose(23, 500)} {changed} {prose(24, 50)} MIT License"), (11, " ".join(words[:200])), (12, f"{other}\n{whole}"),
+            (13, "licensed under the apache license version 2 0")]
+    found = {r.doc_id: r for r in licenses.find_licenses(texts(rows), "text", ["doc_id"], notices).collect()}
+    assert [found[i].labels for i in (3, 10, 11, 12, 13)] == ["", "long,mit", "", "long,other", "apache"]
+    assert found[12].score == 1.0
+
+
+def test_phrase_places_equal_brute_force(texts):
+    rng = random.Random(8)
+    pool = "gnu general public license apache cc by mit License, MIT - BY".split() + ["x"]
+    rows = [(10 + i, " ".join(rng.choices(pool, k=rng.randrange(120)))) for i in range(60)]
+    found = {r.doc_id: r for r in licenses.find_licenses(texts(rows), "text", ["doc_id"]).collect()}
+    for doc_id, text in rows:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        places = sorted((at, label) for phrase, label in licenses.PHRASES.items() for at in range(len(words))
+                        if words[at:at + len(phrase.split())] == phrase.split())
+        row = found[doc_id]
+        assert (row.n_words, row.n_base, row.base_labels) == (len(words), len(places), ",".join(sorted({label for _, label in places})))
+        assert (row.first_word, row.last_word) == ((places[0][0], places[-1][0]) if places else (None, None))
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.integers(-9, 9, (300, 6))
