@@ -2,8 +2,8 @@
 
 Replies point to what they answer. Self-joins double the distance that each
 pointer spans, so root-to-leaf paths of any depth take a logarithmic number of
-joins. Branches are ranked by score, and each chosen path becomes one string
-of marked turns. Control strings inside texts are escaped reversibly.
+joins. The pointers also sum up scores, by which branches are ranked before any
+path is listed. Each chosen path becomes one string of marked turns. Control strings inside texts are escaped reversibly.
 """
 
 from __future__ import annotations
@@ -61,30 +61,58 @@ def as_tree(turns: DataFrame, conversation: str, turn: str) -> DataFrame:
     return numbered.withColumn("parent", F.when(F.col("node") > 1, F.col("node") - 1)).withColumn("score", F.lit(0.0))
 
 
-def leaf_paths(nodes: DataFrame, tree: str,
-               materialize: Callable[[DataFrame], DataFrame] = reliable_checkpoint) -> DataFrame:
-    """Every root-to-leaf path as rows ``(tree, leaf, node, above)``; ``above`` counts steps up from the leaf.
+def jump_tables(nodes: DataFrame, tree: str, materialize: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+    """Where 1, 2, 4, ... steps up lead, as rows ``(tree, node, up, gained)``; ``gained`` sums the scores on the way.
 
-    ``nodes`` holds ``tree``, ``node`` (unique in its tree) and ``parent``
-    (null at a root). A parent that doesn't exist makes its reply a root.
-    Replies in a circle have no leaf and no path.
+    A circle ends once jumps are longer than there are nodes.
     """
-    links = nodes.select(tree, "node", "parent")
-    parents = links.select(tree, F.col("node").alias("parent"))
-    # Jump tables of 1, 2, 4, ... steps. A circle ends once jumps are longer than there are nodes.
-    jumps = [materialize(links.where(F.col("parent").isNotNull()).join(parents.distinct(), [tree, "parent"], "left_semi")
-                         .select(tree, "node", F.col("parent").alias("up")))]
+    parents = nodes.select(tree, F.col("node").alias("parent")).distinct()
+    jumps = [materialize(nodes.where(F.col("parent").isNotNull()).join(parents, [tree, "parent"], "left_semi")
+                         .select(tree, "node", F.col("parent").alias("up"), F.col("score").alias("gained")))]
     most = nodes.count()
     while 1 << len(jumps) <= most:
         last = jumps[-1]
-        longer = materialize(last.join(last.select(tree, F.col("node").alias("up"), F.col("up").alias("_next")), [tree, "up"])
-                             .select(tree, "node", F.col("_next").alias("up")))
+        further = last.select(tree, F.col("node").alias("up"), F.col("up").alias("_next"), F.col("gained").alias("_more"))
+        longer = materialize(last.join(further, [tree, "up"])
+                             .select(tree, "node", F.col("_next").alias("up"), (F.col("gained") + F.col("_more")).alias("gained")))
         if longer.isEmpty():
             break
         jumps.append(longer)
+    return jumps
+
+
+def leaf_scores(nodes: DataFrame, tree: str, jumps: list[DataFrame]) -> DataFrame:
+    """The mean score of each root-to-leaf path as ``(tree, leaf, mean)``, without listing the paths."""
     answered = jumps[0].select(tree, F.col("up").alias("node")).distinct()
-    paths = (links.join(answered, [tree, "node"], "left_anti")
-             .select(tree, F.col("node").alias("leaf"), "node", F.lit(0).alias("above")))
+    at = (nodes.join(answered, [tree, "node"], "left_anti")
+          .select(tree, F.col("node").alias("leaf"), "node", F.lit(0).alias("above"), F.lit(0.0).alias("total")))
+    for power in reversed(range(len(jumps))):
+        at = (at.join(jumps[power], [tree, "node"], "left")
+              .select(tree, "leaf", F.coalesce("up", "node").alias("node"),
+                      (F.col("above") + F.when(F.col("up").isNotNull(), 1 << power).otherwise(0)).alias("above"),
+                      (F.col("total") + F.coalesce("gained", F.lit(0.0))).alias("total")))
+    # What can still go up after all jumps is in a circle.
+    return (at.join(jumps[0], [tree, "node"], "left_anti").join(nodes.select(tree, "node", "score"), [tree, "node"])
+            .select(tree, "leaf", ((F.col("total") + F.col("score")) / (F.col("above") + 1)).alias("mean")))
+
+
+def leaf_paths(nodes: DataFrame, tree: str, branches: int | None = None,
+               materialize: Callable[[DataFrame], DataFrame] = reliable_checkpoint) -> DataFrame:
+    """Root-to-leaf paths as rows ``(tree, leaf, node, above)``; ``above`` counts steps up from the leaf.
+
+    ``nodes`` holds ``tree``, ``node`` (unique in its tree), ``parent`` (null
+    at a root) and ``score``. With ``branches``, only so many paths of each tree
+    are listed: those of the highest mean score, then of the smallest leaf.
+    A parent that doesn't exist makes its reply a root. Replies in a circle, or
+    below one, have no path.
+    """
+    nodes = nodes.select(tree, "node", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
+    jumps = jump_tables(nodes, tree, materialize)
+    leaves = leaf_scores(nodes, tree, jumps)
+    if branches is not None:
+        rank = F.row_number().over(Window.partitionBy(tree).orderBy(F.desc("mean"), "leaf"))
+        leaves = leaves.withColumn("_rank", rank).where(F.col("_rank") <= branches)
+    paths = materialize(leaves.select(tree, "leaf", F.col("leaf").alias("node"), F.lit(0).alias("above")))
     for power in reversed(range(len(jumps))):
         higher = (paths.join(jumps[power], [tree, "node"])
                   .select(tree, "leaf", F.col("up").alias("node"), (F.col("above") + (1 << power)).alias("above")))
@@ -98,14 +126,11 @@ def format_trees(nodes: DataFrame, tree: str, branches: int = 1,
 
     ``nodes`` holds ``tree``, ``node``, ``parent``, ``role``, ``text`` and
     ``score`` (null counts as 0). Returns ``tree``, ``leaf``, ``formatted``
-    and ``loss_spans``. Null trees have no paths; null texts are empty turns.
+    and ``loss_spans``. Null trees have no paths; null texts are empty turns,
+    and null roles are empty.
     """
-    nodes = nodes.select(tree, "node", "parent", "role", "text", F.coalesce("score", F.lit(0.0)).alias("score"))
-    paths = leaf_paths(nodes, tree, materialize).join(nodes.drop("parent"), [tree, "node"])
-    means = paths.groupBy(tree, "leaf").agg(F.avg("score").alias("_score"))
-    rank = F.row_number().over(Window.partitionBy(tree).orderBy(F.desc("_score"), "leaf"))
-    chosen = means.withColumn("_rank", rank).where(F.col("_rank") <= branches).select(tree, "leaf")
-    turns = (paths.join(chosen, [tree, "leaf"]).groupBy(tree, "leaf")
+    paths = leaf_paths(nodes, tree, branches, materialize).join(nodes.select(tree, "node", "role", "text"), [tree, "node"])
+    turns = (paths.groupBy(tree, "leaf")
              .agg(F.sort_array(F.collect_list(F.struct(-F.col("above"), "role", "text"))).alias("_turns"))
              .select(tree, "leaf", F.col("_turns.role").alias("_roles"), F.col("_turns.text").alias("_texts")))
     schema = (turns.select(tree, "leaf").withColumn("formatted", F.lit("").cast("string"))

@@ -274,6 +274,27 @@ def test_chat_reads_back_and_picks_the_best_branch(spark):
 
 
 def test_deep_trees(spark):
-    nodes = spark.range(1, 301).select(F.lit(1).alias("tree"), F.col("id").cast("int").alias("node"), (F.col("id") - 1).cast("int").alias("parent"))
+    nodes = spark.range(1, 301).select(F.lit(1).alias("tree"), F.col("id").cast("int").alias("node"), (F.col("id") - 1).cast("int").alias("parent"), F.lit(None).cast("double").alias("score"))
     path = sorted(chat.leaf_paths(nodes, "tree").collect(), key=lambda r: r.above)
     assert [r.node for r in path] == list(range(300, 0, -1))
+
+
+def test_best_branches_equal_brute_force(spark):
+    rng = random.Random(3)
+    rows = [(tree, node, rng.randrange(max(0, node - 4), node) or None, "user", f"{tree} {node}", rng.choice([None, 0.0, 0.25, 0.5, 1.0]))
+            for tree in range(6) for node in range(1, 40)]
+    rows += [(9, 1, 2, "user", "circle", 1.0), (9, 2, 1, "user", "circle", 1.0), (9, 3, 1, "user", "below a circle", 1.0)]
+    nodes = spark.createDataFrame(rows, "tree int, node int, parent int, role string, text string, score double")
+    above = {(tree, node): parent for tree, node, parent, *_ in rows}
+    score = {(tree, node): value or 0.0 for tree, node, *_, value in rows}
+    expected = {}
+    for tree in range(6):
+        ranked = []
+        for leaf in {n for t, n in above if t == tree} - {p for (t, _), p in above.items() if t == tree}:
+            path = [leaf]
+            while above[tree, path[-1]]:
+                path.append(above[tree, path[-1]])
+            ranked.append((-sum(score[tree, n] for n in path) / len(path), leaf, path[::-1]))
+        expected |= {(tree, leaf): [f"{tree} {n}" for n in path] for _, leaf, path in sorted(ranked)[:2]}
+    back = chat.format_trees(nodes, "tree", branches=2).collect()
+    assert {(r.tree, r.leaf): [text for _, text in chat.read_back(r.formatted)] for r in back} == expected
