@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.graph import connected_components
 from starloom.operators.keys import assign_surrogate_keys
-from starloom.operators.runs import collapse_runs, previous_values
+from starloom.operators.runs import collapse_runs, previous_values, runs_in_order
 
 
 def observations(seed: int, keys: int = 5, per_key: int = 40):
@@ -55,6 +55,14 @@ def test_collapse_runs_matches_single_pass(spark):
         assert by_key == expected
 
 
+def test_runs_in_order_equal_collapsed_runs(spark):
+    df = spark.createDataFrame(observations(8), "k int, ts timestamp, fid bigint, state string, c string")
+    columns = ["k", "run_no", "state", "c", "first_ts", "first_tb", "last_ts", "last_tb", "observations"]
+    one, two = (sorted(map(str, f(df, ["k"], "ts", "fid", "state", carry=["c"]).select(columns).collect()))
+                for f in (runs_in_order, collapse_runs))
+    assert one == two
+
+
 def test_previous_values_matches_lag(spark):
     rows = observations(11)
     df = spark.createDataFrame(rows, "k int, ts timestamp, fid bigint, state string, c string")
@@ -93,6 +101,18 @@ def test_connected_components_against_union_find(spark):
     assert got == expected
 
 
+def test_connected_components_evaluate_edges_once(spark):
+    plans = []
+
+    def materialize(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return df.localCheckpoint()
+
+    edges = spark.range(5).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    assert connected_components(edges, materialize=materialize).where("component = 0").count() == 6
+    assert ["Range" in plan for plan in plans] == [True] + [False] * (len(plans) - 1)
+
+
 def test_surrogate_keys_dense_and_unique(spark):
     df = spark.range(0, 1000).repartition(7).withColumn("x", F.col("id") * 2)
     keyed = assign_surrogate_keys(df, "sk", 42)
