@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -31,6 +32,11 @@ def test_plans_have_no_cartesian_products_or_python(spark, sample_dir):
             assert banned not in text, (fn.__name__, banned)
 
 
+@pytest.mark.parametrize("report", [history.player_history_by_fetch_time])
+def test_histories_move_listings_once(spark, sample_dir, report):
+    assert plan_text(report(spark, sample_dir)).count("Exchange hashpartitioning(player_id") == 1
+
+
 def test_dedupe_limits_rows_before_the_shuffle(spark, sample_dir):
     from starloom.plans import bronze, silver
     from starloom.sources.feeds import read_feed
