@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions import utc
 from starloom.operators.scd import (fill_nulls, match_changed_rows, match_new_rows, patch_where,
                                     scd2_merge)
-from starloom.plans import analytics, history, landing
+from starloom.plans import analytics, history, landing, reviews
 from starloom.plans.gold import DIM_PLAYERS
 from starloom.sources.tables import conform
 
@@ -32,7 +32,7 @@ def test_plans_have_no_cartesian_products_or_python(spark, sample_dir):
             assert banned not in text, (fn.__name__, banned)
 
 
-@pytest.mark.parametrize("report", [history.player_history_by_fetch_time, history.record_hash_collisions])
+@pytest.mark.parametrize("report", [history.player_history_by_fetch_time, history.record_hash_collisions, reviews.club_season_review])
 def test_histories_move_listings_once(spark, sample_dir, report):
     assert plan_text(report(spark, sample_dir)).count("Exchange hashpartitioning(player_id") == 1
 
