@@ -32,7 +32,8 @@ def test_plans_have_no_cartesian_products_or_python(spark, sample_dir):
             assert banned not in text, (fn.__name__, banned)
 
 
-@pytest.mark.parametrize("report", [history.player_history_by_fetch_time, history.record_hash_collisions, reviews.club_season_review])
+@pytest.mark.parametrize("report", [history.player_history_by_fetch_time, history.record_hash_collisions, reviews.club_season_review,
+                                    history.dim_players_as_of])
 def test_histories_move_listings_once(spark, sample_dir, report):
     assert plan_text(report(spark, sample_dir)).count("Exchange hashpartitioning(player_id") == 1
 
