@@ -33,7 +33,7 @@ def test_plans_have_no_cartesian_products_or_python(spark, sample_dir):
 
 
 @pytest.mark.parametrize("report", [history.player_history_by_fetch_time, history.record_hash_collisions, reviews.club_season_review,
-                                    history.dim_players_as_of, history.player_club_days])
+                                    history.dim_players_as_of, history.player_club_days, history.player_transfers])
 def test_histories_move_listings_once(spark, sample_dir, report):
     assert plan_text(report(spark, sample_dir)).count("Exchange hashpartitioning(player_id") == 1
 
