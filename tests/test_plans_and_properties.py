@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from starloom.functions import utc
 from starloom.operators.scd import (fill_nulls, match_changed_rows, match_new_rows, patch_where,
                                     scd2_merge)
-from starloom.plans import analytics, history, landing, reviews
+from starloom.plans import analytics, history, landing, reviews, warehouse
 from starloom.plans.gold import DIM_PLAYERS
+from starloom.sources.feeds import read_feed
 from starloom.sources.tables import conform
 
 TRACKED = ["club_id", "player_name", "position", "date_of_birth", "player_nationality", "record_hash"]
@@ -38,9 +39,15 @@ def test_histories_move_listings_once(spark, sample_dir, report):
     assert plan_text(report(spark, sample_dir)).count("Exchange hashpartitioning(player_id") == 1
 
 
+def test_daily_candidates_move_listings_once_without_hashes(spark, sample_dir):
+    candidates = warehouse.daily_candidates(read_feed(spark, sample_dir, "player_details"))
+    above, below = plan_text(candidates).split("REPARTITION_BY_COL")
+    assert "sha2" in above and "sha2" not in below.split("FileScan")[0]
+    assert "hashpartitioning(player_id" in above.splitlines()[-1]
+
+
 def test_dedupe_limits_rows_before_the_shuffle(spark, sample_dir):
     from starloom.plans import bronze, silver
-    from starloom.sources.feeds import read_feed
 
     df = silver.build_players(bronze.build_players(read_feed(spark, sample_dir, "player_details")),
                               utc(2025, 7, 1))
