@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions import utc
 from starloom.operators.scd import (fill_nulls, match_changed_rows, match_new_rows, patch_where,
                                     scd2_merge)
-from starloom.plans import analytics, history, landing, reviews, warehouse
+from starloom.plans import analytics, bronze, history, landing, reviews, warehouse
 from starloom.plans.gold import DIM_PLAYERS
 from starloom.sources.feeds import read_feed
 from starloom.sources.tables import conform
@@ -46,8 +46,14 @@ def test_daily_candidates_move_listings_once_without_hashes(spark, sample_dir):
     assert "hashpartitioning(player_id" in above.splitlines()[-1]
 
 
+def test_team_rosters_move_whole_squads_once(spark, sample_dir):
+    text = plan_text(bronze.build_team_rosters(read_feed(spark, sample_dir, "teams")))
+    above, below = text.split("Exchange")
+    assert "explode(squad" in above and "explode(squad" not in below
+
+
 def test_dedupe_limits_rows_before_the_shuffle(spark, sample_dir):
-    from starloom.plans import bronze, silver
+    from starloom.plans import silver
 
     df = silver.build_players(bronze.build_players(read_feed(spark, sample_dir, "player_details")),
                               utc(2025, 7, 1))
