@@ -13,7 +13,7 @@ from starloom.operators.scd import (fill_nulls, match_changed_rows, match_new_ro
 from starloom.plans import analytics, bronze, history, landing, reviews, warehouse
 from starloom.plans.gold import DIM_PLAYERS
 from starloom.sources.feeds import read_feed
-from starloom.sources.tables import conform
+from starloom.sources.tables import TableStore, conform
 
 TRACKED = ["club_id", "player_name", "position", "date_of_birth", "player_nationality", "record_hash"]
 
@@ -46,6 +46,14 @@ def test_daily_candidates_move_listings_once_without_hashes(spark, sample_dir):
     assert "hashpartitioning(player_id" in above.splitlines()[-1]
 
 
+@pytest.mark.parametrize("job", [warehouse.warehouse_load_replay])
+def test_replays_store_candidates_without_hashes(spark, sample_dir, job, monkeypatch):
+    stored, overwrite = {}, TableStore.overwrite
+    monkeypatch.setattr(TableStore, "overwrite", lambda store, name, df: stored.setdefault(name, overwrite(store, name, df)))
+    job(spark, sample_dir)
+    assert "player_name" in stored["replay_candidates"].columns and "record_hash" not in stored["replay_candidates"].columns
+
+
 def test_team_rosters_move_whole_squads_once(spark, sample_dir):
     text = plan_text(bronze.build_team_rosters(read_feed(spark, sample_dir, "teams")))
     above, below = text.split("Exchange")
