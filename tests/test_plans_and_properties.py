@@ -46,7 +46,7 @@ def test_daily_candidates_move_listings_once_without_hashes(spark, sample_dir):
     assert "hashpartitioning(player_id" in above.splitlines()[-1]
 
 
-@pytest.mark.parametrize("job", [warehouse.warehouse_load_replay])
+@pytest.mark.parametrize("job", [warehouse.warehouse_load_replay, warehouse.scd2_integrity_check])
 def test_replays_store_candidates_without_hashes(spark, sample_dir, job, monkeypatch):
     stored, overwrite = {}, TableStore.overwrite
     monkeypatch.setattr(TableStore, "overwrite", lambda store, name, df: stored.setdefault(name, overwrite(store, name, df)))
