@@ -48,3 +48,17 @@ def test_a_log_with_parts_opens_only_those_of_its_keys(spark):
         path.write_bytes(b"not Parquet")
         path.with_name(f".{path.name}.crc").write_bytes(b"")
     assert {r.key: r.value for r in log.read(schema, only=frame([(1, 0), (5, 0)]).select("key")).collect()} == {1: newest[1], 5: newest[5]}
+
+
+def test_a_large_part_is_written_by_several_tasks(spark):
+    log = KeyedBatchLog(spark, new_run_folder(spark, "large-part"), ["k"], part=F.lit(0))
+    rows = spark.range(0, 40_000, numPartitions=8).select(F.col("id").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, "256k")
+        log.write(rows, 0)
+    finally:
+        spark.conf.set(size, before)
+    stored = log._load([path for _, _, path in log.runs()], rows.schema)
+    assert len(stored.inputFiles()) > 1 and stored.count() == 40_000
