@@ -1,5 +1,6 @@
 """Plan shape checks and Type 2 invariants over random load sequences."""
 
+import re
 from datetime import date
 
 import pytest
@@ -12,6 +13,7 @@ from starloom.operators.scd import (fill_nulls, match_changed_rows, match_new_ro
                                     scd2_merge)
 from starloom.plans import analytics, bronze, history, landing, reviews, warehouse
 from starloom.plans.gold import DIM_PLAYERS
+from starloom.sources import feeds
 from starloom.sources.feeds import read_feed
 from starloom.sources.tables import TableStore, conform
 
@@ -41,11 +43,25 @@ def test_histories_move_listings_once(spark, sample_dir, report):
 
 def test_daily_candidates_move_listings_once_without_hashes(spark, sample_dir):
     candidates = warehouse.daily_candidates(read_feed(spark, sample_dir, "player_details"))
-    above, below = plan_text(candidates).split("REPARTITION_BY_COL")
+    above, below = plan_text(candidates).split("REPARTITION_BY_NUM")
     assert "sha2" in above and "sha2" not in below.split("FileScan")[0]
     assert "hashpartitioning(player_id" in above.splitlines()[-1]
 
 
+def sorts_in_parts(plan: str, parts: int) -> bool:
+    """Whether players' listings are dealt out to so many partitions."""
+    return bool(re.search(rf"hashpartitioning\(player_id[^,)]*, {parts}\), REPARTITION_BY_NUM", plan))
+
+
+@pytest.mark.parametrize("job", [warehouse.warehouse_load_replay])
+def test_replays_sort_more_documents_in_more_partitions(spark, sample_dir, job, monkeypatch):
+    plans, overwrite = {}, TableStore.overwrite
+    monkeypatch.setattr(feeds, "DOCUMENTS_A_PART", 1)
+    monkeypatch.setattr(TableStore, "overwrite", lambda store, name, df: (plans.update({name: plan_text(df)}), overwrite(store, name, df))[1])
+    job(spark, sample_dir)
+    assert sorts_in_parts(plans["replay_candidates"], read_feed(spark, sample_dir, "player_details").count())
+
+
 @pytest.mark.parametrize("job", [warehouse.warehouse_load_replay, warehouse.scd2_integrity_check])
 def test_replays_store_candidates_without_hashes(spark, sample_dir, job, monkeypatch):
     stored, overwrite = {}, TableStore.overwrite
