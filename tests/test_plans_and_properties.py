@@ -53,6 +53,12 @@ def sorts_in_parts(plan: str, parts: int) -> bool:
     return bool(re.search(rf"hashpartitioning\(player_id[^,)]*, {parts}\), REPARTITION_BY_NUM", plan))
 
 
+@pytest.mark.parametrize("report", [history.player_history_by_fetch_time])
+def test_histories_sort_more_documents_in_more_partitions(spark, sample_dir, report, monkeypatch):
+    monkeypatch.setattr(feeds, "DOCUMENTS_A_PART", 1)
+    assert sorts_in_parts(plan_text(report(spark, sample_dir)), read_feed(spark, sample_dir, "player_details").count())
+
+
 @pytest.mark.parametrize("job", [warehouse.warehouse_load_replay, warehouse.scd2_integrity_check])
 def test_replays_sort_more_documents_in_more_partitions(spark, sample_dir, job, monkeypatch):
     plans, overwrite = {}, TableStore.overwrite
