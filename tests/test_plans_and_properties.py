@@ -53,7 +53,7 @@ def sorts_in_parts(plan: str, parts: int) -> bool:
     return bool(re.search(rf"hashpartitioning\(player_id[^,)]*, {parts}\), REPARTITION_BY_NUM", plan))
 
 
-@pytest.mark.parametrize("report", [history.player_history_by_fetch_time, history.record_hash_collisions, reviews.club_season_review, history.dim_players_as_of, history.player_club_days])
+@pytest.mark.parametrize("report", [history.player_history_by_fetch_time, history.record_hash_collisions, reviews.club_season_review, history.dim_players_as_of, history.player_club_days, history.player_transfers])
 def test_histories_sort_more_documents_in_more_partitions(spark, sample_dir, report, monkeypatch):
     monkeypatch.setattr(feeds, "DOCUMENTS_A_PART", 1)
     assert sorts_in_parts(plan_text(report(spark, sample_dir)), read_feed(spark, sample_dir, "player_details").count())
