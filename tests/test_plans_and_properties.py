@@ -82,6 +82,12 @@ def test_team_rosters_move_whole_squads_once(spark, sample_dir):
     assert "explode(squad" in above and "explode(squad" not in below
 
 
+def test_team_rosters_collect_more_documents_in_more_partitions(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(feeds, "DOCUMENTS_A_PART", 1)
+    teams = read_feed(spark, sample_dir, "teams")
+    assert f", {teams.count()}), REPARTITION_BY_NUM" in plan_text(bronze.build_team_rosters(teams))
+
+
 def test_dedupe_limits_rows_before_the_shuffle(spark, sample_dir):
     from starloom.plans import silver
 
