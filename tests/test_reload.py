@@ -49,6 +49,22 @@ def test_deliveries_overlap_and_stop(spark, sample_dir):
     assert TableStore(spark, f"{folder}/out").paths("receipts") == state.paths("receipts")
 
 
+def test_documents_stay_where_they_are_read(spark):
+    folder = new_run_folder(spark, "unmoved")
+    # Made-up documents.
+    for name, ids in (("one", (1, 2)), ("two", (2, 3))):
+        spark.createDataFrame([(f'{{"fetch_id": {i}, "scorers": [{{"goals": {i}}}]}}',) for i in ids], "value string").write.text(f"{folder}/in/{name}")
+    json_landing.land_json(spark, {"scorers": f"{folder}/in/one"}, f"{folder}/out")
+    files = spark.read.text(f"{folder}/in/two").inputFiles()
+    parsed, store = json_landing.parse_documents(spark, files, "scorers"), TableStore(spark, f"{folder}/out")
+    store.append("receipts", parsed.select(F.lit("scorers").alias("feed"), F.lit("two").alias("delivery"), F.col("_file").alias("file"), "fetch_id",
+                                           F.col("_text").alias("text"), F.lit(1).cast("bigint").alias("n")))
+    new = json_landing.new_documents(store, "scorers", files, parsed)
+    assert [r.fetch_id for r in new.collect()] == [3]
+    joins = new._jdf.queryExecution().sparkPlan().toString()
+    assert "first(scorers" not in joins and "BroadcastHashJoin [fetch_id" in joins  # only ids are grouped and sent
+
+
 def test_second_load_merges_and_appends(spark, sample_dir):
     counts = {(r.load_no, r.layer, r.table_name): r.row_count for r in reload.warehouse_repeat_load(spark, sample_dir).collect()}
     assert len(counts) == 46
