@@ -157,3 +157,10 @@ def test_as_of_join_matches_brute_force(spark):
         for k, t, n in left:
             earlier = [(rt, v) for (rk, rt), v in right.items() if rk == k and rt <= t]
             assert got[(k, n)] == (max(earlier)[1] if earlier else None)
+
+
+def test_listings_are_dealt_into_small_parts(spark):
+    from starloom.sources.feeds import parts_for
+
+    assert [parts_for(spark.range(n)) for n in (1, 50_000, 100_001, 600_000, 1_400_000)] == [
+        spark.sparkContext.defaultParallelism, 100, 200, 200, 400]
