@@ -164,3 +164,22 @@ def test_listings_are_dealt_into_small_parts(spark):
 
     assert [parts_for(spark.range(n)) for n in (1, 50_000, 100_001, 600_000, 1_400_000)] == [
         spark.sparkContext.defaultParallelism, 100, 200, 200, 400]
+
+
+def test_all_rows_that_tie_for_the_first_place_stay(spark):
+    from pyspark.sql import functions as F
+
+    from starloom.operators.dedupe import all_first_per_key
+
+    rows = spark.createDataFrame([(1, 5, "a"), (1, 5, "b"), (1, 4, "c"), (None, 1, "d"), (None, 1, "e")], "k int, t int, v string")
+    assert sorted(r.v for r in all_first_per_key(rows, ["k"], [F.col("t").desc()]).collect()) == ["a", "b", "d", "e"]
+
+
+def test_players_move_without_their_hashes(spark, sample_dir):
+    from starloom.plans import bronze, silver
+    from starloom.plans.common import SECOND_LOAD
+    from starloom.sources.feeds import read_feed
+
+    staged = silver.build_players(bronze.build_players(read_feed(spark, sample_dir, "player_details")), SECOND_LOAD)
+    plan = staged._jdf.queryExecution().sparkPlan().toString()
+    assert "sha2" in plan.split("rank(")[0] and "sha2" not in plan.split("rank(", 1)[1]
