@@ -2,7 +2,7 @@
 
 import os
 import tempfile
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
@@ -58,6 +58,27 @@ def test_replay_equals_sequential_loads_and_resumes(spark, sample_dir):
     assert sorted(r.player_sk for r in resumed.collect()) == sorted(r.player_sk for r in whole.collect())
 
 
+def test_replay_stores_only_days_that_change_a_player(spark):
+    # Made up for the test: player 1 is listed unchanged for 30 days, but for a new club from day 20 on; on day 25 a late
+    # document still shows the old one.
+    def listing(day, club, fetched):
+        at = datetime(2024, 8, 1, tzinfo=timezone.utc)
+        return (day, at + timedelta(days=fetched), at + timedelta(days=day, hours=1),
+                [(club, "club", [(1, "Ada Lund", "Goalkeeper", "1999-01-02", "Norway")])])
+
+    folder = tempfile.mkdtemp(prefix="feeds-")
+    documents = [listing(day, 7 if day < 20 else 8, day) for day in range(30) if day != 25] + [listing(25, 7, 10.5)]
+    schema = "fetch_id long, fetched_at timestamp, received_at timestamp, teams array<struct<id: long, name: string, squad: " \
+             "array<struct<id: long, name: string, position: string, dateOfBirth: string, nationality: string>>>>"
+    spark.createDataFrame(documents, schema).write.parquet(f"{folder}/player_details.parquet")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="replay-"))
+    dim = replay_players(spark, folder, store, loads_per_commit=15)
+    assert [(r.club_id, r.valid_from.day, r.is_current) for r in dim.orderBy("valid_from").collect()] == [(7, 2, False), (8, 22, True)]
+    # The first day, the change on day 20, and the last days of both commits.
+    assert [r.day.day for r in store.read("replay_candidates").orderBy("day").collect()] == [1, 15, 21, 30]
+    assert [r.fetch_id for r in store.read("replay_best").collect()] == [29]
+
+
 def land_in_arrival_order(spark, sample_dir, feed: str, parts: int) -> tuple[str, list[str]]:
     """Split a feed into arrival-ordered files (a landing folder) for a stream to pick up."""
     docs = spark.read.schema(FEED_SCHEMAS[feed]).parquet(feed_path(sample_dir, feed))
