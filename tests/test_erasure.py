@@ -9,6 +9,7 @@ from starloom.plans.erasure import erase_people
 from starloom.plans.gold import Warehouse
 from starloom.plans.reload import load_twice
 from starloom.session import list_folder
+from starloom.sources.tables import TableStore
 
 
 def test_erased_people_leave_every_table(spark, sample_dir):
@@ -58,3 +59,13 @@ def test_erased_people_leave_every_table(spark, sample_dir):
 
     again = erase_people(warehouse, ids).collect()
     assert all(r.deleted == r.changed == 0 for r in again)
+
+
+def test_erasing_few_people_moves_no_table(spark, sample_dir, monkeypatch):
+    warehouse, plans, stage = Warehouse(spark, sample_dir), {}, TableStore.stage
+    load_twice(warehouse)
+    monkeypatch.setattr(TableStore, "stage", lambda store, name, df: (
+        plans.update({name: df._jdf.queryExecution().executedPlan().toString()}), stage(store, name, df))[1])
+    erase_people(warehouse, spark.createDataFrame([(1000,)], "id bigint"))
+    for table in ("players_details", "top_scorers", "managers_info", "gold_fact_league_standing"):
+        assert "BroadcastHashJoin" in plans[table] and "Exchange hashpartitioning" not in plans[table], table
